@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee.graph.network import Network
 from marquee.operators.pairs import both_directions, suffixed
 from marquee.operators.ranking import best_per_key
-from marquee.sources.scratch import ScratchTable, materialize
+from marquee.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class _Division:
     modularity: float
 
 
-def find_communities(network: Network, min_gain: float = 0.03) -> DataFrame:
+def find_communities(network: Network, min_gain: float = 0.1) -> DataFrame:
     """Each linked ``node`` with the lowest node of its community, ``root``, and its size.
 
     Groups and nodes take turns to join the community they are tied to most beyond chance, so no
@@ -31,10 +31,8 @@ def find_communities(network: Network, min_gain: float = 0.03) -> DataFrame:
     does not depend on how the data is partitioned.
     """
     weighted = network.memberships.select("node", "group", (F.col("size") - 1).alias("weight"))
-    stored = ScratchTable(
-        weighted.join(network.strengths().drop("groups"), "node"), total=F.sum("weight")
-    )
-    members, total = stored.rows, float(stored.measures["total"] or 1)
+    members = materialize(weighted.join(network.strengths().drop("groups"), "node"))
+    total = float(members.agg(F.sum("weight")).first()[0] or 1)
     group_strength = F.col("weight") * (F.col("weight") + 1)
 
     def nodes_vote(labelled: DataFrame) -> _Division:
@@ -70,18 +68,15 @@ def _vote(labelled: DataFrame, voter: str, strength: Column, total: float) -> Da
 
 def _divide(members: DataFrame, labels: DataFrame, total: float) -> _Division:
     labels = materialize(labels)
-    counts = materialize(members.join(labels, "node").groupBy("group", "weight", "community").count())
-    count = F.col("count")
-    volumes = ScratchTable(
-        counts.groupBy("community").agg(
-            F.sum(count * F.col("weight")).alias("volume"),
-            F.sum(count * (count - 1)).alias("inside"),
-        ),
-        inside=F.sum("inside"),
-        squares=F.sum(F.col("volume").cast("decimal(19)") * F.col("volume")),
+    labelled = members.join(labels, "node")
+    counts = materialize(labelled.groupBy("group", "weight", "community").count())
+    count, volume = F.col("count"), F.col("volume")
+    volumes = counts.groupBy("community").agg(
+        F.sum(count * F.col("weight")).alias("volume"), F.sum(count * (count - 1)).alias("inside")
     )
-    inside, squares = (int(volumes.measures[name] or 0) for name in ("inside", "squares"))
-    return _Division(labels, counts, volumes.rows.drop("inside"), inside / total - squares / total**2)
+    sums = volumes.agg(F.sum("inside"), F.sum(volume.cast("decimal(19)") * volume)).first()
+    inside, squares = (int(value or 0) for value in sums)
+    return _Division(labels, counts, volumes.drop("inside"), inside / total - squares / total**2)
 
 
 def _merge(division: _Division, total: float) -> DataFrame:

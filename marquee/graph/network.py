@@ -9,37 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.concurrency import side_by_side
-from marquee.session import shuffle_partitions
+from marquee.session import overridden, shuffle_partitions
 from marquee.sources.scratch import ScratchTable
 
 # A key with no more memberships than this never slows a partition noticeably.
 MIN_HOT_ROWS = 100_000
 
+# An indexed loop lays out its own partitions. Adaptive execution would only split each step into
+# a job per stage and make checkpoints forget how they are partitioned.
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 class MembershipIndex:
     """Memberships kept partitioned and sorted by ``key``, so a loop shuffles them only once.
 
-    Keys too large for one partition stay in the stored table, where adaptive execution can
-    broadcast their few values or split their join.
+    A *hot* key holds more than a partition's fair share. Its memberships are spread evenly and
+    its values are broadcast; by that definition there are fewer hot keys than partitions.
     """
 
     def __init__(self, regular: DataFrame, hot: DataFrame | None, key: str):
         width = shuffle_partitions(regular.sparkSession)
         self._key = key
-        self._hot = hot
-        self._regular = regular.repartition(width, key).sortWithinPartitions(key).persist()
+        self._parts = [regular.repartition(width, key).sortWithinPartitions(key).persist()]
+        if hot is not None:
+            self._parts.append(hot.repartition(width, "node", "group").persist())
+            self._parts.append(hot.select(key).distinct().persist())
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Copy the values of each key to all of its memberships."""
-        joined = self._regular.join(values.hint("merge"), self._key)
-        if self._hot is None:
+        """Copy a key's values, of which there must be only a few, to all of its memberships."""
+        regular, *hot_parts = self._parts
+        joined = regular.join(values, self._key)
+        if not hot_parts:
             return joined
-        hot_values = values.join(self._hot.select(self._key).distinct(), self._key, "semi")
-        return joined.unionByName(self._hot.join(hot_values, self._key))
+        hot, hot_keys = hot_parts
+        hot_values = values.join(F.broadcast(hot_keys), self._key, "semi")
+        return joined.unionByName(hot.join(F.broadcast(hot_values), self._key))
 
     def release(self) -> None:
-        """Drop the cached copy."""
-        self._regular.unpersist()
+        """Drop the cached copies."""
+        for part in self._parts:
+            part.unpersist()
 
 
 @dataclass(frozen=True)
@@ -53,9 +65,7 @@ class Network:
 
     names: DataFrame
     memberships: DataFrame
-    membership_count: int
-    most_groups: int
-    largest_size: int
+    min_hot_rows: int = MIN_HOT_ROWS
 
     @classmethod
     def build(cls, rows: DataFrame, node: str, group: str) -> "Network":
@@ -66,9 +76,7 @@ class Network:
         def numbered(text: str, number: str, count: str, at_least: int) -> ScratchTable:
             counts = pairs.rows.groupBy(text).agg(F.count("*").alias(count))
             ordered = counts.where(F.col(count) >= at_least).sort(text)
-            return ScratchTable(
-                ordered.withColumn(number, F.monotonically_increasing_id()), most=F.max(count)
-            )
+            return ScratchTable(ordered.withColumn(number, F.monotonically_increasing_id()))
 
         names, groups = side_by_side(
             rows.sparkSession,
@@ -79,13 +87,7 @@ class Network:
         memberships = ScratchTable(joined.select("node", "group", "groups", "size"))
         pairs.discard()
         groups.discard()
-        return cls(
-            names.rows,
-            memberships.rows,
-            memberships.row_count,
-            names.measures["most"] or 0,
-            groups.measures["most"] or 0,
-        )
+        return cls(names.rows, memberships.rows)
 
     def named(self, rows: DataFrame, name: str, node: str = "node") -> DataFrame:
         """Replace the numbers in the column ``node`` by a first column of names."""
@@ -102,23 +104,29 @@ class Network:
         )
 
     @contextmanager
-    def indexed(
-        self, min_hot_rows: int = MIN_HOT_ROWS
-    ) -> Iterator[tuple[MembershipIndex, MembershipIndex]]:
-        """The memberships indexed by node and by group, for the duration of a loop."""
-        width = shuffle_partitions(self.memberships.sparkSession)
-        limit = max(min_hot_rows, self.membership_count // width)
-
-        def index(key: str, load: str, heaviest: int) -> MembershipIndex:
+    def indexed(self) -> Iterator[tuple[MembershipIndex, MembershipIndex]]:
+        """The memberships indexed by node and by group, for the duration of a loop.
+
+        The session plans statically until the block ends.
+        """
+        spark = self.memberships.sparkSession
+        total, most_groups, largest_size = self.memberships.agg(
+            F.count("*"), F.max("groups"), F.max("size")
+        ).first()
+        limit = max(self.min_hot_rows, total // shuffle_partitions(spark))
+
+        def index(key: str, load: str, heaviest: int | None) -> MembershipIndex:
             is_hot = F.col(load) > limit
             regular, hot = (
                 self.memberships.where(part).select("node", "group") for part in (~is_hot, is_hot)
             )
-            return MembershipIndex(regular, hot if heaviest > limit else None, key)
-
-        indexes = index("node", "groups", self.most_groups), index("group", "size", self.largest_size)
-        try:
-            yield indexes
-        finally:
-            for built in indexes:
-                built.release()
+            return MembershipIndex(regular, hot if (heaviest or 0) > limit else None, key)
+
+        with overridden(spark, _FIXED_PLANS):
+            by_node = index("node", "groups", most_groups)
+            by_group = index("group", "size", largest_size)
+            try:
+                yield by_node, by_group
+            finally:
+                by_node.release()
+                by_group.release()

@@ -1,54 +1,50 @@
 """Weighted PageRank with Chebyshev acceleration (Golub and Varga, 1961)."""
 
-from collections.abc import Iterator
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.graph.network import Network
-from marquee.sources.scratch import ScratchTable
+from marquee.sources.scratch import checkpoint
 
-# Sums of doubles are only this precise, so a residual below this share of a score is noise.
-_PRECISION = 1e-12
+_STEPS_PER_CHECK = 4
+
+# Divided by sqrt(1 - damping), this many steps shrink any error to floating-point noise.
+_MAX_STEPS = 40
 
 
 def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
-    """Each linked node's ``score``, within the relative ``tolerance``. Scores average 1.
+    """Each linked node's ``score``. Scores average 1.
 
     What a node receives from a group is the group's total less its own share, so a step costs
     one row per membership rather than per link. Links are symmetric, which allows an
-    extrapolation that needs less than a third of the usual steps. The loop ends when no residual
-    exceeds ``tolerance * (1 - damping)``, which proves the error bound.
+    extrapolation that needs less than a third of the usual steps. The loop ends when every
+    score satisfies its equation to the relative ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    score, previous, plain = F.col("score"), F.col("previous"), F.col("plain")
+    score, previous, plain, boost = map(F.col, ("score", "previous", "plain", "boost"))
     share = score / F.col("strength")
-    received = F.col("totals") - F.col("groups") * share
-    residual = F.max(F.abs(plain - previous) - _PRECISION * plain)
-
-    state = ScratchTable(network.strengths().withColumns(dict(score=F.lit(1.0), previous=F.lit(1.0))))
+    given, received = F.sum(share).alias("total"), F.sum("total").alias("totals")
+    plain_step = 1 - damping + damping * (F.col("totals") - F.col("groups") * share)
+    # The boost is a column and not a literal, so that all steps share their generated code.
+    extrapolation = {
+        "score": previous + F.coalesce(boost, F.lit(1.0)) * (plain - previous),
+        "previous": score,
+        "boost": 1 / (1 - damping**2 / 4 * F.coalesce(boost, F.lit(2.0))),
+    }
+    residual = F.max(F.abs(plain - previous) / plain)
+
+    start = {"score": F.lit(1.0), "previous": F.lit(1.0), "boost": F.lit(None).cast("double")}
     with network.indexed() as (by_node, by_group):
-        for weight in _chebyshev_weights(damping):
-            shares = by_node.join(state.rows.select("node", share.alias("share")))
-            totals = by_group.join(shares.groupBy("group").agg(F.sum("share").alias("total")))
-            advanced = (
-                totals.groupBy("node")
-                .agg(F.sum("total").alias("totals"))
-                .join(state.rows, "node")
-                .withColumn("plain", 1 - damping + damping * received)
-                .withColumns({"score": previous + weight * (plain - previous), "previous": score})
-            )
-            before, state = state, ScratchTable(advanced, residual=residual)
-            before.discard()
-            if (state.measures["residual"] or 0) <= tolerance * (1 - damping):
-                break
-    return state.rows.select("node", plain.alias("score"))
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+        state = checkpoint(network.strengths().withColumns(start))
+        for step in range(1, math.ceil(_MAX_STEPS / math.sqrt(1 - damping))):
+            totals = by_group.join(by_node.join(state).groupBy("group").agg(given))
+            nodes = totals.groupBy("node").agg(received).join(state, "node")
+            nodes = nodes.withColumn("plain", plain_step).withColumns(extrapolation)
+            state = checkpoint(nodes.drop("totals"))
+            if step % _STEPS_PER_CHECK == 0:
+                if (state.agg(residual).first()[0] or 0) <= tolerance * (1 - damping):
+                    return state.select("node", plain.alias("score"))
+    raise ArithmeticError(f"PageRank did not reach the tolerance {tolerance}")

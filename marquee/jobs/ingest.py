@@ -64,7 +64,7 @@ class ExportStore:
         judged = ScratchTable(
             judge_records(new_files).withColumn("record", F.when(~is_accepted, F.col("record")))
         )
-        if judged.row_count:
+        if not judged.rows.isEmpty():
             side_by_side(
                 self._spark,
                 partial(self.listings.upsert, judged.rows.where(is_accepted), version),

@@ -38,14 +38,15 @@ def train_maturity_model(rows: DataFrame, vocabulary_size: int = 4096) -> Pipeli
             "words", F.col("is_mature").cast("double").alias("label")
         )
     )
-    if not training.row_count:
+    examples = training.rows.count()
+    if not examples:
         raise ValueError("there are no titles with a usable certificate to learn from")
     # Unit length keeps a series with thousands of plot words from getting extreme odds.
     scaling = Normalizer(inputCol="features", outputCol="scaled")
     regression = LogisticRegression(
         featuresCol="scaled",
         family="binomial",
-        regParam=0.5 / training.row_count,
+        regParam=0.5 / examples,
         standardization=False,
         maxIter=30,
         tol=1e-4,

@@ -38,13 +38,14 @@ def with_traits(listings: DataFrame) -> DataFrame:
 
 
 def train_rating_model(works: DataFrame) -> PipelineModel:
-    """Learn from cleaned, rated listings. Raises ``ValueError`` if there are none."""
-    training = ScratchTable(with_traits(works).select("traits", "rating"))
-    if not training.row_count:
+    """Learn from the rated ones of cleaned listings. Raises ``ValueError`` if there are none."""
+    training = ScratchTable(with_traits(having(works, "rating")).select("traits", "rating"))
+    examples = training.rows.count()
+    if not examples:
         raise ValueError("there are no rated works to learn from")
     regression = LinearRegression(
         labelCol="rating",
-        regParam=_SHRINKAGE_WORKS / training.row_count,
+        regParam=_SHRINKAGE_WORKS / examples,
         standardization=False,
         maxIter=30,
         tol=1e-4,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.listings import read_listings, work_figures
 from marquee.schema import PLAUSIBLE_YEARS
-from marquee.sources.scratch import ScratchTable, new_folder
+from marquee.sources.scratch import materialize, new_folder
 from marquee.sources.tables import write_table
 
 
@@ -17,23 +17,15 @@ def _features() -> dict[str, Column]:
 
 def work_segments(works: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Add a ``segment`` by standardized rating, log votes and year to works of plausible years."""
-    features = _features()
-    stored = ScratchTable(
-        works.where(F.col("year").between(*PLAUSIBLE_YEARS)),
-        **{f"{name}_mean": F.avg(value) for name, value in features.items()},
-        **{
-            f"{name}_spread": F.when(F.min(value) < F.max(value), F.stddev_pop(value))
-            for name, value in features.items()
-        },
-    )
-    scaled = [
-        (value - stored.measures[f"{name}_mean"]) / stored.measures[f"{name}_spread"]
-        for name, value in features.items()
-        if stored.measures[f"{name}_spread"]
-    ]
+    works = materialize(works.where(F.col("year").between(*PLAUSIBLE_YEARS)))
+    features = _features().values()
+    moments = works.agg(
+        *(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in features)
+    ).first()
+    scaled = [(x - mean) / spread for x, (mean, spread, varies) in zip(features, moments) if varies]
     if not scaled:
-        return stored.rows.withColumn("segment", F.lit(0))
-    points = stored.rows.withColumn("features", array_to_vector(F.array(*scaled)))
+        return works.withColumn("segment", F.lit(0))
+    points = works.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 

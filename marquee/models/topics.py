@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marquee.models.features import learn_vocabulary, word_bags
 from marquee.plans.vocabulary import plot_words
-from marquee.sources.scratch import ScratchTable, new_folder
+from marquee.session import shuffle_partitions
+from marquee.sources.scratch import materialize, new_folder
 from marquee.sources.tables import read_table, write_table
 
 # A word that more than this share of all titles use is filler, not a theme.
@@ -20,8 +21,8 @@ _FILLER_SHARE = 0.03
 _MIN_FILLER_TITLES = 20
 
 # Titles per step of online learning. The steps together cover the data about twice or more.
-_STEP_TITLES = 4096
-_STEPS = 30
+_STEP_TITLES = 1024
+_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -45,14 +46,15 @@ def find_topics(
     ``words`` has ``topic`` and ``topic_words``. ``mixes`` has ``title``, ``topic`` and
     ``weight`` for each title with a word that the model knows; a title's weights add up to 1.
     """
-    words = ScratchTable(plot_words(rows), titles=F.approx_count_distinct("title"))
-    filler_titles = max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * words.measures["titles"]))
-    vectorizer = learn_vocabulary(words.rows, vocabulary_size, filler_titles)
-    bags = ScratchTable(word_bags(words.rows, vectorizer).sortWithinPartitions("title"))
-    words.discard()
-
-    documents = vectorizer.transform(bags.rows)
-    step_share = min(1.0, max(2 / _STEPS, _STEP_TITLES / max(bags.row_count, 1)))
+    words = materialize(plot_words(rows))
+    titles = max(words.agg(F.approx_count_distinct("title")).first()[0], 1)
+    filler_titles = max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * titles))
+    vectorizer = learn_vocabulary(words, vocabulary_size, filler_titles)
+    # Inference is costly per title, so even a small table is spread over all tasks.
+    bags = word_bags(words, vectorizer).repartition(shuffle_partitions(rows.sparkSession), "title")
+    documents = vectorizer.transform(materialize(bags.sortWithinPartitions("title")))
+
+    step_share = min(1.0, max(2 / _STEPS, _STEP_TITLES / titles))
     lda = LDA(
         k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed
     ).fit(documents)

@@ -103,19 +103,27 @@ def _join_tiles(
             F.ceil(F.col("right") / band_rows).alias("_right_bands"),
         )
     )
-    tile = [*keys, "_left_band", "_right_band"]
-
-    def bands(side: str) -> Column:
-        return F.greatest(F.col(f"_{side}_bands"), F.lit(1)).cast("int")
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.join(F.broadcast(grids), F.xxhash64(*keys) == F.col("_group"), "left").select(
-            *rows.columns,
-            F.pmod(F.hash(*rows.columns), bands(own)).alias(f"_{own}_band"),
-            F.explode(F.sequence(F.lit(0), bands(other) - 1)).alias(f"_{other}_band"),
+    group = F.xxhash64(*keys)
+    left_bands, right_bands = (F.greatest(f"_{side}_bands", F.lit(1)) for side in ("left", "right"))
+
+    def tiled(rows: DataFrame, other_bands: Column, cell: Column) -> DataFrame:
+        copies = (
+            rows.join(F.broadcast(grids), group == F.col("_group"), "left")
+            .withColumn("_other_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+            .select(*rows.columns, group.bitwiseXOR(cell).alias("_tile"))
         )
         # A stated width keeps adaptive execution from merging tiles that only look small.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
-
-    joined = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile)
-    return joined.drop("_left_band", "_right_band")
+        return copies.repartition(shuffle_partitions(rows.sparkSession), "_tile")
+
+    left_band = F.pmod(F.hash(*left.columns), left_bands)
+    right_band = F.pmod(F.hash(*right.columns), right_bands)
+    other_band = F.col("_other_band")
+    twins = {key: f"_right_{key}" for key in keys}
+    left = tiled(left, right_bands, left_band * right_bands + other_band)
+    right = tiled(right, left_bands, other_band * right_bands + right_band)
+    joined = left.join(right.withColumnsRenamed(twins).hint("merge"), "_tile")
+    for key, twin in twins.items():
+        # Tiles of two groups may share a number. Written as a range, this test stays out of the
+        # join key, and rows are sorted by that number alone.
+        joined = joined.where(F.col(key).between(F.col(twin), F.col(twin)))
+    return joined.drop("_tile", *twins.values())

@@ -52,7 +52,8 @@ def frequent_terms(rows: DataFrame, text: str, min_share: float = 0.001) -> Data
             F.count("*").alias("words"),
         )
     )
-    merged = sketches.agg(
+    # The constant key gives no row when there are no words; an empty merge would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("words").alias("total_words"),
     )

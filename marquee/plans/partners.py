@@ -92,7 +92,7 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
 
 
 def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_credits(read_table(spark, data_dir, "catalogue"))
+    return store_credits(read_table(spark, data_dir, "catalogue", spread=True))
 
 
 def query_top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:

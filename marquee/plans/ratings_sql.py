@@ -18,13 +18,13 @@ FROM scored QUALIFY rank <= 100
 WITH_FEED = "(FROM catalogue UNION ALL BY NAME FROM scrape_feed)"
 
 CHART_CHANGES = f"""
+WITH o AS ({TOP_RATED_BY_GENRE}), n AS ({on_source(TOP_RATED_BY_GENRE, WITH_FEED)})
 SELECT coalesce(o.genre, n.genre) AS genre, coalesce(o.title, n.title) AS title,
        o.rank AS old_rank, n.rank AS new_rank,
        CASE WHEN o.rank IS NULL THEN 'entered' WHEN n.rank IS NULL THEN 'left'
             WHEN n.rank < o.rank THEN 'up' WHEN n.rank > o.rank THEN 'down'
             ELSE 'same' END AS movement
-FROM ({TOP_RATED_BY_GENRE}) o FULL JOIN ({on_source(TOP_RATED_BY_GENRE, WITH_FEED)}) n
-    ON o.genre = n.genre AND o.title IS NOT DISTINCT FROM n.title
+FROM o FULL JOIN n ON o.genre = n.genre AND o.title IS NOT DISTINCT FROM n.title
 """
 
 HIDDEN_GEMS_BY_GENRE = f"""{STAGES}, kept AS (

@@ -1,6 +1,7 @@
 """Session settings. The library works on any classic session; these suit it best."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,22 @@ def build_session(name: str = "marquee", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of a block, then put the old ones back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for exchanges that adaptive execution must not narrow."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

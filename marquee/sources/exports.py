@@ -112,6 +112,8 @@ def unpack_exports(archive: DataFrame, folder: str, with_ids: bool = False) -> N
 
 def file_id(file_path: Column) -> Column:
     """The number in a file's folder ``file_id=<id>``, else the last number in its name."""
+    # Paths come URL-encoded, and the digits of an escape are no part of the name.
+    file_path = F.regexp_replace(file_path, "%[0-9A-F]{2}", "_")
     in_folder = F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
     in_name = F.regexp_extract(file_path, r"([0-9]+)[^0-9/]*\z", 1)
     return F.when(in_folder != "", in_folder).otherwise(in_name).try_cast("bigint")

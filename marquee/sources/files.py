@@ -24,11 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a file; ``None`` for a folder."""
+def row_group_count(spark: SparkSession, path: str) -> int | None:
+    """The row groups in a Parquet file, from its footer; ``None`` for a folder."""
     system, location = resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    if not system.isFile(location):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -2,11 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import files
 
@@ -35,21 +32,16 @@ class ScratchTable:
     """Rows written once to a new Parquet folder, which cuts their lineage.
 
     Unlike a checkpoint, the table can be read column by column and tells the planner its true
-    size. The row count and any aggregate ``measures`` are taken during the write, so a loop
-    needs no second job to test for convergence. The folder goes when the application ends.
+    size. The folder is removed by :meth:`discard`, or else when the application ends.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._path = new_folder(self._spark, "scratch")
-        observation = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(self._path)
+        rows.write.parquet(self._path)
         self._system, self._location = files.resolve(self._spark, self._path)
         self._system.deleteOnExit(self._location)
-        self.measures: dict[str, Any] = observation.get
-        self.row_count: int = self.measures.pop("_rows")
         self.rows = self.read(self._spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -61,12 +53,6 @@ class ScratchTable:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)
 
-    @staticmethod
-    def read_all(tables: Sequence["ScratchTable"]) -> DataFrame:
-        """The rows of several tables of one schema, as a single scan."""
-        reader = tables[0]._spark.read.schema(tables[0]._schema)
-        return reader.parquet(*(table._path for table in tables))
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. Their order is not kept."""
@@ -74,6 +60,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, keeping their order."""
+    """Compute rows once for several readers, keeping their order and partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -11,23 +11,20 @@ _DECLARED = {
     "export_files": schema.EXPORT_FILES,
 }
 
-# Parquet's usual row group size. A row group is the least that one task can read.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table, with its declared schema if it has one.
 
-    Ask for ``spread`` ahead of heavy text processing. It shares out a single file that is too
-    small to occupy every core, and leaves larger tables unshuffled.
+    Ask for ``spread`` ahead of heavy text processing. It shares out a single file with so few
+    row groups that most cores would sit idle, and leaves any other table unshuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     reader = spark.read.schema(_DECLARED[name]) if name in _DECLARED else spark.read
     table = reader.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        size = files.file_size(spark, path)
-        if size is not None and size < cores * _ROW_GROUP_BYTES:
+        row_groups = files.row_group_count(spark, path)
+        if row_groups is not None and 2 * row_groups < cores:
             return table.repartition(cores)
     return table
 

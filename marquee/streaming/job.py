@@ -1,8 +1,7 @@
 """The frame shared by all streaming jobs: a folder source, a checkpoint and stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.plans.listings import clean_listings
 from marquee.schema import SCRAPE_FEED
+from marquee.session import overridden
 from marquee.sources.scratch import ScratchTable
 from marquee.sources.stored import StoredTable
 
@@ -70,7 +70,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Resume from the checkpoint. Without ``every``, stop once the inbox is worked off."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        # A stream copies the settings when it starts. The session's own choices win.
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        with overridden(self.spark, settings):
             return (
                 self.changes(self.source(inbox, files_per_batch))
                 .writeStream.outputMode(self.output_mode)
@@ -100,16 +102,3 @@ class MergingJob(StreamJob):
         # A stateful stream's own session has adaptive execution, and so skew handling, off.
         self.merge(stored.read(self.spark), version)
         stored.discard()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A stream copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

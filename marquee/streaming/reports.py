@@ -128,7 +128,7 @@ class GenreCharts(MergingJob):
             .select("genre")
         )
         shaken = ScratchTable(shaken)
-        if shaken.row_count:
+        if not shaken.rows.isEmpty():
             reserves = explode_genres(self.movies.read()).join(shaken.rows, "genre", "semi")
             contenders = contenders.unionByName(reserves)
         self.table.replace(genre_chart(contenders.distinct()), version)

@@ -41,6 +41,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(frame, sql, data_dir):
     columns, expected = run_sql(sql, data_dir)
+    assert expected, "the comparison would prove nothing on an empty result"
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(rows_of(frame), expected)
 
