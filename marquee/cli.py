@@ -60,7 +60,7 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = ingest.NewWorks(spark, options.folder, listings)
     else:
         job = _STREAMS[options.name](spark, options.folder)
-    job.start(options.inbox, options.every).awaitTermination()
+    job.run(options.inbox, options.every)
     job.result().show(truncate=60)
 
 

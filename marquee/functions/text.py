@@ -24,6 +24,11 @@ def is_word(token: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     return ~token.isin("", *stop_words)
 
 
+def word_set(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """The different words of a text, as an array."""
+    return F.array_except(tokens(text), F.split(F.lit(" ".join(["", *stop_words])), " "))
+
+
 def plain_form(text: Column) -> Column:
     """Lower-case text with single spaces between its words and none at its ends."""
     return F.trim(F.regexp_replace(F.lower(text), r"[\s\xA0]+", " "))

@@ -20,6 +20,8 @@ MIN_HOT_ROWS = 100_000
 _FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Carrying a filter on many columns through their renaming takes exponential time.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 

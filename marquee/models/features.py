@@ -23,11 +23,11 @@ def tagged(tag: str, values: Column) -> Column:
 def learn_vocabulary(
     words: DataFrame, size: int, max_titles: int | None = None
 ) -> CountVectorizerModel:
-    """A vectorizer for the ``size`` commonest of the distinct ``title`` and ``word`` pairs.
+    """A vectorizer for the ``size`` words that most titles use, from their pooled sets.
 
     Words that more than ``max_titles`` titles use are passed over.
     """
-    counts = words.groupBy("word").count()
+    counts = words.select(F.explode("items").alias("word")).groupBy("word").count()
     if max_titles is not None:
         counts = counts.where(F.col("count") <= max_titles)
     # MLlib rejects an empty vocabulary. No text has the empty word.
@@ -36,13 +36,21 @@ def learn_vocabulary(
 
 
 def word_bags(words: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
-    """Each ``title`` with the array of its ``words`` that the vectorizer knows, if it has any.
+    """One row of ``title`` and ``words`` for each pooled set, ready for the vectorizer.
 
-    The vocabulary's fixed size bounds both the broadcast and the array of the largest series.
+    A set in several blocks is first cut down to the vocabulary, whose fixed size bounds both the
+    broadcast and the array that is put together.
     """
     vocabulary = words.sparkSession.createDataFrame(pa.table({"word": vectorizer.vocabulary}))
-    known = words.join(F.broadcast(vocabulary), "word", "semi")
-    return known.groupBy("title").agg(F.collect_set("word").alias("words"))
+    is_whole = F.col("block").isNull()
+    joined_up = (
+        words.where(~is_whole)
+        .select("title", F.explode("items").alias("word"))
+        .join(F.broadcast(vocabulary), "word", "semi")
+        .groupBy("title")
+        .agg(F.collect_set("word").alias("words"))
+    )
+    return joined_up.union(words.where(is_whole).select("title", "items"))
 
 
 def with_known_words(

@@ -22,26 +22,24 @@ def train_genre_model(
     A title pools its rows and is an example of each of its genres. The model knows the
     ``max_genres`` commonest genres, so stray values cannot make it grow with the data.
     """
-    labelled = having(rows, "title")
-    genres = materialize(explode_genres(labelled).select("title", "genre").distinct())
+    genres = materialize(explode_genres(having(rows, "title")).select("title", "genre").distinct())
     commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(max_genres)
     if not commonest:
         raise ValueError("there are no titles with a genre to learn from")
     labels = [row.genre for row in commonest]
 
-    words = materialize(plot_words(labelled))
+    words = materialize(plot_words(rows))
     vectorizer = learn_vocabulary(words, vocabulary_size)
-    label = F.array_position(F.lit(labels), F.col("genre")) - 1
-    titles = genres.where(label >= 0).groupBy("title").agg(F.collect_set(label).alias("labels"))
-    examples = vectorizer.transform(with_known_words(titles, words, vectorizer))
-    bayes = NaiveBayes().fit(examples.select("features", F.explode("labels").alias("label")))
+    labelled = genres.withColumn("label", F.array_position(F.lit(labels), F.col("genre")) - 1)
+    examples = with_known_words(labelled.where("label >= 0"), words, vectorizer)
+    bayes = NaiveBayes().fit(vectorizer.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels)
     return PipelineModel([vectorizer, bayes, naming])
 
 
 def predict_genres(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """For each title, whether it ``has_genre`` and the ``predicted_genre`` from its plots."""
-    titles = with_known_words(_titles(rows), plot_words(rows), model.stages[0])
+    titles = with_known_words(_titles(rows), materialize(plot_words(rows)), model.stages[0])
     return model.transform(titles).select("title", "has_genre", "predicted_genre")
 
 
@@ -55,7 +53,8 @@ def query_genre_prediction(
 ) -> DataFrame:
     """Train and save the genre model; propose genres for held-out titles and those without."""
     rows = read_table(spark, data_dir, "catalogue", spread=True)
+    rows = rows.select("title", "genre", "description")
     model = train_genre_model(rows.where(~is_held_out()))
     model.write().overwrite().save(output_dir or new_folder(spark, "genre-model"))
     wanted = _titles(rows).where(is_held_out() | ~F.col("has_genre"))
-    return predict_genres(model, rows.join(wanted, "title", "semi"))
+    return predict_genres(model, materialize(rows.join(wanted, "title", "semi")))

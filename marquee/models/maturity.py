@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.listing import split_genres
-from marquee.functions.text import is_word, tokens
+from marquee.functions.text import word_set
 from marquee.models.features import is_held_out, learn_vocabulary, tagged, with_known_words
+from marquee.operators.pooling import pool_sets
 from marquee.plans.listings import having
 from marquee.sources.scratch import ScratchTable, materialize, new_folder
 from marquee.sources.tables import read_table
@@ -30,7 +31,7 @@ def maturity_labels(rows: DataFrame) -> DataFrame:
 
 def train_maturity_model(rows: DataFrame, vocabulary_size: int = 4096) -> PipelineModel:
     """Learn from the titles with a usable certificate. Raises ``ValueError`` if there are none."""
-    words = materialize(_words_and_genres(rows))
+    words = _words_and_genres(rows)
     vectorizer = learn_vocabulary(words, vocabulary_size)
     labelled = having(maturity_labels(rows), "is_mature")
     training = ScratchTable(
@@ -66,10 +67,9 @@ def predict_maturity(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def _words_and_genres(rows: DataFrame) -> DataFrame:
     """The model's inputs. The type is not among them, since it derives from the certificate."""
-    plot = F.coalesce(tokens(F.col("description")), F.array())
-    found = F.explode(F.concat(plot, tagged("genre", split_genres(F.col("genre")))))
-    words = having(rows, "title").select("title", found.alias("word"))
-    return words.where(is_word(F.col("word"))).distinct()
+    genres = tagged("genre", split_genres(F.col("genre")))
+    items = F.concat(F.coalesce(word_set(F.col("description")), F.array()), genres)
+    return materialize(pool_sets(rows, "title", F.concat_ws("", "description", "genre"), items))
 
 
 def query_mature_content_prediction(
@@ -77,7 +77,8 @@ def query_mature_content_prediction(
 ) -> DataFrame:
     """Train and save the audience model; score held-out titles and those without certificate."""
     rows = read_table(spark, data_dir, "catalogue", spread=True)
+    rows = rows.select("title", "certificate", "genre", "description")
     model = train_maturity_model(rows.where(~is_held_out()))
     model.write().overwrite().save(output_dir or new_folder(spark, "maturity-model"))
     wanted = maturity_labels(rows).where(is_held_out() | F.col("is_mature").isNull())
-    return predict_maturity(model, rows.join(wanted, "title", "semi"))
+    return predict_maturity(model, materialize(rows.join(wanted, "title", "semi")))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.models.features import learn_vocabulary, word_bags
 from marquee.plans.vocabulary import plot_words
 from marquee.session import shuffle_partitions
-from marquee.sources.scratch import materialize, new_folder
+from marquee.sources.scratch import checkpoint, materialize, new_folder
 from marquee.sources.tables import read_table, write_table
 
 # A word that more than this share of all titles use is filler, not a theme.
@@ -20,7 +21,7 @@ _FILLER_SHARE = 0.03
 # In a small catalogue, words in up to this many titles are kept whatever their share.
 _MIN_FILLER_TITLES = 20
 
-# Titles per step of online learning. The steps together cover the data about twice or more.
+# Titles per step of online learning. The steps together cover the data once or more.
 _STEP_TITLES = 1024
 _STEPS = 20
 
@@ -47,28 +48,31 @@ def find_topics(
     ``weight`` for each title with a word that the model knows; a title's weights add up to 1.
     """
     words = materialize(plot_words(rows))
-    titles = max(words.agg(F.approx_count_distinct("title")).first()[0], 1)
+    titles = max(words.count(), 1)
     filler_titles = max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * titles))
     vectorizer = learn_vocabulary(words, vocabulary_size, filler_titles)
     # Inference is costly per title, so even a small table is spread over all tasks.
-    bags = word_bags(words, vectorizer).repartition(shuffle_partitions(rows.sparkSession), "title")
-    documents = vectorizer.transform(materialize(bags.sortWithinPartitions("title")))
+    vectors = vectorizer.transform(word_bags(words, vectorizer)).drop("words")
+    vectors = vectors.repartition(shuffle_partitions(rows.sparkSession), "title")
+    documents = checkpoint(vectors.sortWithinPartitions("title"))
 
-    step_share = min(1.0, max(2 / _STEPS, _STEP_TITLES / titles))
+    step_share = min(1.0, max(1 / _STEPS, _STEP_TITLES / titles))
     lda = LDA(
         k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed
     ).fit(documents)
 
     vocabulary = vectorizer.vocabulary
     leading_words = [
-        (topic.topic, ", ".join(vocabulary[index] for index in topic.termIndices))
-        for topic in lda.describeTopics(words_per_topic).take(topics)
+        {"topic": topic, "topic_words": ", ".join(vocabulary[index] for index in indices)}
+        for topic, indices, _ in lda.describeTopics(words_per_topic).take(topics)
     ]
     weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
     return PlotTopics(
         PipelineModel([vectorizer, lda]),
-        rows.sparkSession.createDataFrame(leading_words, "topic int, topic_words string"),
-        lda.transform(documents).select("title", weights),
+        rows.sparkSession.createDataFrame(
+            pa.Table.from_pylist(leading_words), "topic int, topic_words string"
+        ),
+        lda.transform(documents).select("title", weights).where("weight > 0"),
     )
 
 

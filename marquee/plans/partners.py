@@ -22,22 +22,28 @@ def store_credits(rows: DataFrame) -> DataFrame:
 
 def top_collaborators(credits: DataFrame, limit: int = 3) -> DataFrame:
     """Each person's most frequent partners, and the ``share`` of their titles made with each."""
-    regular = both_directions(overlapping_sets(credits, "actor", "title", 2), "owner1", "owner2")
-    # Partners met only once rank by name, so only the first names of a cast can make the list.
+    count = F.col("collaboration_count")
+    order = [count.desc(), "partner"]
+    pairs = overlapping_sets(credits, "actor", "title", 2).drop("jaccard")
+    pairs = both_directions(pairs, "owner1", "owner2").toDF("actor", "partner", "collaboration_count")
+    regular = materialize(top_per_group(pairs, ["actor"], order, limit))
+
+    # Free places go to partners met once. They rank by name, so only a cast's first names count.
     first_names = top_per_group(credits, ["title"], ["actor"], limit + 1)
     casual = (
-        credits.join(first_names.select("title", F.col("actor").alias("partner")), "title")
+        credits.join(regular.where(F.col("rank") == limit), "actor", "anti")
+        .join(first_names.select("title", F.col("actor").alias("partner")), "title")
         .where(F.col("actor") != F.col("partner"))
-        .select("actor", "partner", F.lit(1).alias("shared"))
+        .select("actor", "partner", F.lit(1))
     )
-    count = F.col("collaboration_count")
     partners = (
-        casual.union(regular.select("owner1", "owner2", "shared"))
+        regular.drop("rank")
+        .union(casual)
         .groupBy("actor", "partner")
-        .agg(F.max("shared").alias("collaboration_count"))
+        .agg(F.max(count).alias("collaboration_count"))
     )
     return (
-        top_per_group(partners, ["actor"], [count.desc(), "partner"], limit)
+        top_per_group(partners, ["actor"], order, limit)
         .join(credits.groupBy("actor").count(), "actor")
         .select("actor", "rank", "partner", count, (count / F.col("count")).alias("share"))
     )

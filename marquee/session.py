@@ -39,6 +39,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many paths with one task per core. Spark's default is one task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for exchanges that adaptive execution must not narrow."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import parse_decimal
 from marquee.schema import CATALOGUE
+from marquee.session import listing_settings, overridden
 from marquee.sources.csv_files import read_csv, write_csv
 from marquee.sources.scratch import materialize, new_folder
 
@@ -48,14 +49,15 @@ def read_records(
     """``file_path``, ``header`` and ``record`` for every data record under ``paths``."""
     file_path = F.col("_metadata.file_path").alias("file_path")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = split_records(texts.select(file_path, F.col("value").alias("content")))
-    records = records.where(F.col("record").isNotNull())
-
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if lines.isEmpty():
-        return records
-    lines = lines.select(
+    with overridden(spark, listing_settings(spark)):
+        files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+        texts = files.where(is_small).select(file_path, F.col("content").cast("string"))
+        records = split_records(texts).where(F.col("record").isNotNull())
+        if files.where(~is_small).isEmpty():
+            return records
+        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+
+    lines = lines.where(~is_small).select(
         file_path,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

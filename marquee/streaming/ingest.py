@@ -90,7 +90,7 @@ class NewWorks(MergingJob):
 def query_stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after the archived CSV exports have arrived in a watched folder."""
     job = ExportIngest(spark, new_folder(spark, "export-ingest"))
-    return replay_exports(job, read_table(spark, data_dir, "export_files", spread=True))
+    return replay_exports(job, read_table(spark, data_dir, "export_files"))
 
 
 def query_stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

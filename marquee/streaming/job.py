@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.plans.listings import clean_listings
 from marquee.schema import SCRAPE_FEED
-from marquee.session import overridden
+from marquee.session import listing_settings, overridden
 from marquee.sources.scratch import ScratchTable
 from marquee.sources.stored import StoredTable
 
@@ -82,6 +82,13 @@ class StreamJob(ABC):
                 .start()
             )
 
+    def run(
+        self, inbox: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> None:
+        """:meth:`start` the stream and wait until it stops."""
+        with overridden(self.spark, listing_settings(self.spark)):
+            self.start(inbox, every, files_per_batch).awaitTermination()
+
     def _write_once(self, batch: DataFrame, version: int) -> None:
         if version < self.table.next_version():
             # Spark's own state only advances if the batch is computed.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shuffle_partitions
 from marquee.sources.arrivals import feed_batches, split_by_range
 from marquee.sources.exports import unpack_exports
 from marquee.sources.tables import read_table
@@ -19,7 +20,7 @@ def replay_feed(job: StreamJob, feed: DataFrame, deliveries: int = DELIVERIES) -
     inbox = f"{job.folder}/inbox"
     for delivery in feed_batches(feed, deliveries):
         delivery.write.parquet(inbox, mode="append")
-        job.start(inbox).awaitTermination()
+        job.run(inbox)
     return job.result()
 
 
@@ -27,8 +28,8 @@ def replay_exports(job: StreamJob, archive: DataFrame, deliveries: int = DELIVER
     """Like :func:`replay_feed`, for the CSV files of an export archive in order of their ids."""
     inbox = f"{job.folder}/inbox"
     for delivery in split_by_range(archive, F.col("file_id"), deliveries):
-        unpack_exports(delivery, inbox, with_ids=True)
-        job.start(inbox).awaitTermination()
+        unpack_exports(delivery.repartition(shuffle_partitions(job.spark)), inbox, with_ids=True)
+        job.run(inbox)
     return job.result()
 
 

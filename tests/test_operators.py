@@ -13,6 +13,7 @@ from marquee.operators.joins import join_matching_nulls
 from marquee.operators.minhash import banding, similar_sets
 from marquee.operators.overlap import overlapping_sets
 from marquee.operators.pairs import changed_pairs, cooccurrence, join_in_tiles, pairs_within
+from marquee.operators.pooling import pool_sets
 from marquee.operators.ranking import top_per_group
 from marquee.operators.runs import runs
 from marquee.operators.statistics import group_profile, interpolated_quantile, value_spans
@@ -79,11 +80,28 @@ def test_overlapping_sets(spark, min_shared, min_jaccard):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_pooling_cuts_heavy_keys_into_disjoint_blocks(spark):
+    rows = [("hot", f"{number} {number + 1} 0") for number in range(2000)]
+    rows += [("light", "a b a"), ("light", "b c"), ("light", None), ("bare", ""), (None, "a")]
+    text = F.col("text")
+    items = F.array_remove(F.split(text, " "), "")
+    found = rows_of(pool_sets(frame(spark, rows, "key string, text string"), "key", text, items, 99))
+
+    assert [(*row[:2], sorted(row[2])) for row in found if row[0] != "hot"] == [
+        ("light", None, ["a", "b", "c"])
+    ]
+    blocks = [row[2] for row in found if row[0] == "hot"]
+    assert sorted(int(item) for block in blocks for item in block) == list(range(2001))
+    assert max(map(len, blocks)) < 50
+
+
 def test_similar_sets_survive_a_flood_of_copies(spark):
     sets = skewed_sets(3)
     sets |= {owner: set(range(500, 510)) for owner in range(200, 500)}
     sets |= {owner: {*range(600, 608), owner + 5000} for owner in range(500, 800)}
-    found = rows_of(similar_sets(members_of(spark, sets), "basket", "item", 0.4, min_size=5))
+    text = F.col("item").cast("string")
+    pooled = pool_sets(members_of(spark, sets), "basket", text, F.array("item"), heavy_bytes=29)
+    found = rows_of(similar_sets(pooled, "basket", 0.4, min_size=5, crowd=8))
 
     sets = {owner: items for owner, items in sets.items() if len(items) >= 5}
     assert len(set(found)) == len(found)

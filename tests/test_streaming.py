@@ -27,9 +27,9 @@ def run_with_two_stops(job, inbox, files_per_batch):
     """Stop the second batch just before its table is complete, then just after, then finish."""
     for after in (False, True):
         with stopping_at("table/_commits/000000000001", after):
-            job.start(str(inbox), files_per_batch=files_per_batch).awaitTermination()
+            job.run(str(inbox), files_per_batch=files_per_batch)
         assert job.table.next_version() == 1 + after
-    job.start(str(inbox), files_per_batch=files_per_batch).awaitTermination()
+    job.run(str(inbox), files_per_batch=files_per_batch)
     assert job.table.next_version() == 3
 
 
