@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.concurrency import side_by_side
-from marquee.session import overridden, shuffle_partitions
+from marquee.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from marquee.sources.scratch import ScratchTable
 
 # A key with no more memberships than this never slows a partition noticeably.
@@ -115,7 +115,8 @@ class Network:
         total, most_groups, largest_size = self.memberships.agg(
             F.count("*"), F.max("groups"), F.max("size")
         ).first()
-        limit = max(self.min_hot_rows, total // shuffle_partitions(spark))
+        width = shuffle_partitions(spark, total)
+        limit = max(self.min_hot_rows, total // width)
 
         def index(key: str, load: str, heaviest: int | None) -> MembershipIndex:
             is_hot = F.col(load) > limit
@@ -124,7 +125,7 @@ class Network:
             )
             return MembershipIndex(regular, hot if (heaviest or 0) > limit else None, key)
 
-        with overridden(spark, _FIXED_PLANS):
+        with overridden(spark, {**_FIXED_PLANS, SHUFFLE_PARTITIONS: str(width)}):
             by_node = index("node", "groups", most_groups)
             by_group = index("group", "size", largest_size)
             try:

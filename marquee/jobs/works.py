@@ -37,9 +37,10 @@ class WorkStore:
 
         Batches can therefore come in any order and more than once.
         """
-        figures = scrapes.select(*WORK_KEY, "rating", "votes", "scraped_at", "scrape_id")
+        rated = having(scrapes, "rating", "votes")
+        figures = rated.select(*WORK_KEY, "rating", "votes", "scraped_at", "scrape_id")
         latest_first = [F.desc("scraped_at"), F.desc("scrape_id")]
-        batch = ScratchTable(best_per_key(having(figures, "rating", "votes"), WORK_KEY, latest_first))
+        batch = ScratchTable(best_per_key(figures, WORK_KEY, latest_first))
 
         age = F.struct("scraped_at", "scrape_id")
         stored = self.table.lookup(batch.rows.select(*WORK_KEY)).select(

@@ -1,7 +1,7 @@
 """What the models share: the held-out titles, and bags of tokens of bounded size."""
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

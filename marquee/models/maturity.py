@@ -69,7 +69,8 @@ def _words_and_genres(rows: DataFrame) -> DataFrame:
     """The model's inputs. The type is not among them, since it derives from the certificate."""
     genres = tagged("genre", split_genres(F.col("genre")))
     items = F.concat(F.coalesce(word_set(F.col("description")), F.array()), genres)
-    return materialize(pool_sets(rows, "title", F.concat_ws("", "description", "genre"), items))
+    weight = F.octet_length(F.concat_ws(",", "description", "genre"))
+    return materialize(pool_sets(rows, "title", items, weight))
 
 
 def query_mature_content_prediction(

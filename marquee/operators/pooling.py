@@ -5,26 +5,24 @@ from pyspark.sql import functions as F
 
 from marquee.sources.scratch import materialize
 
-# A key whose rows hold more text than this is heavy, and its set is cut into this many blocks.
-HEAVY_BYTES = 256 * 1024
+# The weight, usually in bytes of text, beyond which a key's set is cut into this many blocks.
+MAX_WEIGHT = 256 * 1024
 _BLOCKS = 256
 
 
 def pool_sets(
-    rows: DataFrame, key: str, text: Column, items: Column, heavy_bytes: int = HEAVY_BYTES
+    rows: DataFrame, key: str, items: Column, weight: Column, max_weight: int = MAX_WEIGHT
 ) -> DataFrame:
-    """The distinct ``items`` of each non-null key, where items are an array cut from ``text``.
+    """The distinct ``items`` of each non-null key. ``weight`` cheaply bounds a row's items.
 
-    Most keys get one row, whose ``block`` is null. A heavy key gets a row per block of items
-    with like hashes, so no task collects all of it. Keys without items get none. Shuffling whole
-    arrays is several times cheaper than shuffling one row per item.
+    Most keys get one row, whose ``block`` is null. A key heavier than ``max_weight`` gets a row
+    per block of items with like hashes, so no task collects all of it. Keys without items get
+    none. Shuffling whole arrays is much cheaper than shuffling one row per item.
     """
-    rows = rows.where(F.col(key).isNotNull() & text.isNotNull())
-    loads = rows.groupBy(F.xxhash64(key).alias("_heavy")).agg(
-        F.sum(F.octet_length(text)).alias("load")
-    )
+    rows = rows.where(F.col(key).isNotNull())
+    loads = rows.groupBy(F.xxhash64(key).alias("_heavy")).agg(F.sum(weight).alias("load"))
     # Once the list is stored, the planner broadcasts it if its true size allows.
-    heavy = materialize(loads.where(F.col("load") > heavy_bytes).drop("load"))
+    heavy = materialize(loads.where(F.col("load") > max_weight).drop("load"))
 
     is_heavy = F.col("_heavy").isNotNull()
     singly = F.transform("items", lambda item: F.array(item))

@@ -24,8 +24,8 @@ def top_collaborators(credits: DataFrame, limit: int = 3) -> DataFrame:
     """Each person's most frequent partners, and the ``share`` of their titles made with each."""
     count = F.col("collaboration_count")
     order = [count.desc(), "partner"]
-    pairs = overlapping_sets(credits, "actor", "title", 2).drop("jaccard")
-    pairs = both_directions(pairs, "owner1", "owner2").toDF("actor", "partner", "collaboration_count")
+    pairs = both_directions(overlapping_sets(credits, "actor", "title", 2), "owner1", "owner2")
+    pairs = pairs.drop("jaccard").toDF("actor", "partner", "collaboration_count")
     regular = materialize(top_per_group(pairs, ["actor"], order, limit))
 
     # Free places go to partners met once. They rank by name, so only a cast's first names count.

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 250_000
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +48,19 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for exchanges that adaptive execution must not narrow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession, rows: int | None = None) -> int:
+    """The width for exchanges that adaptive execution cannot or must not size.
+
+    That is the session's own, narrowed towards one partition per core if the number of ``rows``
+    is known to be small. A local session that has set no width gets one partition per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    width = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return width if rows is None else min(width, max(cores, rows // _ROWS_PER_PARTITION))

@@ -46,7 +46,7 @@ class StoredTable:
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a new table."""
-        return max((version + 1 for version, _ in self._commits()), default=0)
+        return max(self._commits(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows."""
@@ -83,22 +83,28 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
         version = self.next_version() if version is None else version
+        redone = self._commits().get(version)
+        attempt = int(redone.split("-")[1]) + 1 if redone else 0
+        name = f"{version:012d}-{attempt:04d}-{kind}"
         stamped = rows.withColumn("_version", F.lit(version))
         typed = [F.col(field.name).cast(field.dataType) for field in self._file_schema]
-        stamped.select(*typed).write.parquet(self._folder(version), mode="overwrite")
-        files.touch(self._spark, f"{self.path}/_commits/{version:012d}.{kind}")
+        stamped.select(*typed).write.parquet(f"{self.path}/{name}", mode="overwrite")
+        files.touch(self._spark, f"{self.path}/_commits/{name}")
 
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = files.child_names(self._spark, f"{self.path}/_commits")
-        return [(int(version), kind) for version, kind in (name.split(".") for name in markers)]
+    def _commits(self) -> dict[int, str]:
+        """The folder name of each complete version, from its latest attempt."""
+        names = files.child_names(self._spark, f"{self.path}/_commits")
+        return {int(name.split("-")[0]): name for name in names}
 
     def _live_folders(self, before: int | None) -> list[str]:
-        commits = [commit for commit in self._commits() if before is None or commit[0] < before]
-        base = max((version for version, kind in commits if kind == _WHOLE), default=0)
-        return sorted({self._folder(version) for version, _ in commits if version >= base})
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v{version:012d}"
+        """The folders of the latest whole version and of the parts that follow it."""
+        folders = []
+        for version, name in self._commits().items():
+            if before is None or version < before:
+                if name.endswith(_WHOLE):
+                    folders.clear()
+                folders.append(f"{self.path}/{name}")
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shuffle_partitions
+from marquee.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from marquee.sources.arrivals import feed_batches, split_by_range
 from marquee.sources.exports import unpack_exports
 from marquee.sources.tables import read_table
@@ -18,9 +18,12 @@ def replay_feed(job: StreamJob, feed: DataFrame, deliveries: int = DELIVERIES) -
     The job resumes from its checkpoint for each delivery and then stops, as on a schedule.
     """
     inbox = f"{job.folder}/inbox"
-    for delivery in feed_batches(feed, deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        job.run(inbox)
+    # A stream keeps the width of its state for good. Here its final size is known in advance.
+    width = shuffle_partitions(job.spark, feed.count())
+    with overridden(job.spark, {SHUFFLE_PARTITIONS: str(width)}):
+        for delivery in feed_batches(feed, deliveries):
+            delivery.write.parquet(inbox, mode="append")
+            job.run(inbox)
     return job.result()
 
 

@@ -121,13 +121,13 @@ class GenreCharts(MergingJob):
         contenders = chart.join(batch, "title", "anti").unionByName(arrived)
 
         figures = F.struct("rating", "votes")
-        shaken = (
+        now = arrived.select("genre", "title", figures.alias("now"))
+        shaken = ScratchTable(
             chart.join(batch, "title", "semi")
-            .join(arrived.select("genre", "title", figures.alias("now")), ["genre", "title"], "left")
+            .join(now, ["genre", "title"], "left")
             .where(F.col("now").isNull() | (F.col("now") < figures))
             .select("genre")
         )
-        shaken = ScratchTable(shaken)
         if not shaken.rows.isEmpty():
             reserves = explode_genres(self.movies.read()).join(shaken.rows, "genre", "semi")
             contenders = contenders.unionByName(reserves)

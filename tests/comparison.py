@@ -34,7 +34,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     """Equality as multisets, with floats compared to a relative and absolute ``tolerance``."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
         assert same, f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected)
 

@@ -16,8 +16,8 @@ from marquee.schema import CATALOGUE, EXPORT_FILES, SCRAPE_FEED
 HOT_TITLE = "The Daily Hour"
 
 _TITLES = [
-    None, "", "#1 Story", "Love, Léon", "Love, Léon", "It's Love 2", "Sci-Fi Night",
-    "sci-fi  night", " Sci-Fi Night", "Sci-Fi Nights", "Sci-Fi Might", "Sci-Fi Nigh\U0001f3ac",
+    None, "", "#1 Story", "Love, Léon", "Love, Le\u0301on", "It's Love 2", "Sci-Fi Night",
+    "sci-fi  night", " Sci-Fi\xa0Night", "Sci-Fi Nights", "Sci-Fi Might", "Sci-Fi Nigh\U0001f3ac",
     "Sci-Fi NighＴ", 'The "Red" Gate', "Night\tof\x0bthe Night", "夜の物語",
     *(f"Harbor Tale {number}" for number in range(60)),
 ]
@@ -26,20 +26,25 @@ _YEARS = [
     "(2019– )", "(2015-2022)", "(2015—2022)", "(20190101120000)", "(2147483647)", "(1990)",
     *["(2019)"] * 8,
 ]
-_CERTIFICATES = [None, None, "", "Unknown", "R", "R", "PG", " PG", "12", "TV-MA", "tv-ma", "Unrated"]
+_CERTIFICATES = [
+    None, None, "", "Unknown", "R", "R", "PG", " PG", "12", "TV-MA", "tv-ma", "Unrated",
+]
 _DURATIONS = [None, "", "0 min", "29 min", "30 min", "1,290 min", "1h 39m", "99  min", "123456 min"]
 _GENRES = [
     None, "", "Unknown", "Drama", "Drama", "drama", "Action, Drama", "Action,Drama", "Drama, Drama",
-    "Action ,\tComedy", "Comedy,", "Unknown, Comedy", "Drama, Action",
+    "Action ,\tComedy", "Comedy,", "Unknown, Comedy", "Drama,\xa0Action",
 ]
 _VOTES = [
     None, "", "N/A", "12K", "1.234", "-5", "+7", " 12", "007", "١٢", "0", "9,999", "10,000", "1,,2",
     "2,147,483,647", "2,147,483,648", *map(str, range(100, 3000, 97)),
 ]
 _RATINGS = [None, None, 1.0, 8.0, 8.1, 9.123456789, 10.0, *(tenth / 10 for tenth in range(68, 90))]
-_WORDS = 'The the night "river" it\'s road,\nback\\slash heart winter crown oath tide 42 «»'.split(" ")
+_WORDS = [
+    "The", "the", "night", '"river"', "it's", "road,\nback\\slash", "heart", "winter", "crown",
+    "oath", "tide", "42", "«»",
+]
 _PEOPLE = [
-    "Pat O'Neil", "Starla Reed", "Sam Roe, Jr.", "Ann Lee", "\U00020bb7an Yu", "Ｋim Bo",
+    "Pat O'Neil", "Starla Reed", "Sam Roe, Jr.", "Ann\xa0Lee", "\U00020bb7an Yu", "Ｋim Bo",
     *(f"Player {number}" for number in range(64)),
 ]
 
@@ -56,9 +61,8 @@ def printed(actors, directors=()):
         return [f"{name}, " for name in names[:-1]] + list(names[-1:])
 
     marker = "    Stars:" if len(actors) > 1 else "    Star:"
-    return repr([*entries(directors), "| ", marker] * bool(directors) + entries(actors)).replace(
-        "\\xa0", " "
-    )
+    lead = [*entries(directors), "| ", marker] if directors else []
+    return repr(lead + entries(actors)).replace(r"\xa0", "\xa0")
 
 
 def frame(spark, rows, schema=CATALOGUE):
@@ -124,7 +128,7 @@ def odd_exports(seed):
     draw = random.Random(seed)
     names = CATALOGUE.names
     headers = [names, names[::-1], names[1:], [*names, "colour"], ["Title", "title", "rating"]]
-    texts = ["", "\n\r\n", "﻿", "title,year", '"title",votes\n\n"",\n \n#,"1,000"\r\n\r\n,\n""']
+    texts = ["", "\n\r\n", "\ufeff", "title,year", '"title",votes\n\n"",\n \n#,"1,000"\r\n\r\n,\n""']
     for index, header in enumerate(headers):
         records = []
         for row in odd_listings(40, seed + index):
@@ -132,7 +136,7 @@ def odd_exports(seed):
             record = [dict(row, rating=rating).get(name) for name in header]
             records.append(draw.choice([*[record] * 8, record[:-1], [*record, "surplus"]]))
         text = csv_text(header, records, draw.choice(["\n", "\r\n"]))
-        texts.append(["﻿" + text, text.rstrip("\r\n"), "\n" + text + "\n"][index % 3])
+        texts.append(["\ufeff" + text, text.rstrip("\r\n"), "\n" + text + "\n"][index % 3])
     return [
         {"file_id": 10 * index - 20, "file_name": "same_name.csv", "content": text}
         for index, text in enumerate(texts)
@@ -141,7 +145,8 @@ def odd_exports(seed):
 
 def write_odd_tables(folder):
     """Fill a data folder with odd versions of all tables and return its path."""
-    write_parquet(odd_listings(600, 1), CATALOGUE, folder / "catalogue.parquet")
+    long_plot = listing(HOT_TITLE, description="an endless night on the sea " * 10_000 + "finale")
+    write_parquet([*odd_listings(600, 1), long_plot], CATALOGUE, folder / "catalogue.parquet")
     write_parquet(odd_scrapes(400, 2), SCRAPE_FEED, folder / "scrape_feed.parquet")
     write_parquet(odd_exports(3), EXPORT_FILES, folder / "export_files.parquet")
 
@@ -153,7 +158,10 @@ def write_odd_tables(folder):
     amounts = (None, math.nan, math.inf, -math.inf, -1.5, 0.0, 2.5, 2.5, 7.0, 9.25)
     days = (None, datetime(1995, 1, 1), datetime(1995, 12, 31, 23, 59), datetime(1996, 1, 1))
     tables = {
-        "lineitem": {"l_orderkey": some(*[0] * 20, *range(40)), "l_suppkey": some(None, *range(12))},
+        "lineitem": {
+            "l_orderkey": some(*[0] * 20, *range(40)),
+            "l_suppkey": some(None, *range(12)),
+        },
         "documents": {"doc_id": range(300), "text": some(*_TITLES, *_WORDS)},
         "part": {
             "p_partkey": range(300),

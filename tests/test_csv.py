@@ -16,14 +16,14 @@ from tests.comparison import assert_same_rows, rows_of
 
 AWKWARD_TEXTS = [
     'a "quoted" word', '"', '""', 'ends in "', '",', "back\\slash\\", '\\"', "#hash", "  spaces  ",
-    " ", "\t", "two\nlines", "\n", '\n"\n\n,\n', "nul\0byte", "﻿mark", " ", "\U0001f3ac",
+    " ", "\t", "two\nlines", "\n", '\n"\n\n,\n', "nul\0byte", "\ufeffmark", "\u2028", "\U0001f3ac",
     "null", "x" * 50_000 + '"' * 20_000,
 ]
 
 
 def parsed_by_python(text):
     """Each record's field count and catalogue fields, as the standard library reads them."""
-    lines = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    lines = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
     header = next(lines, [])
     return [
         (len(fields), *(dict(zip(header, fields)).get(name) or None for name in CATALOGUE.names))

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,7 +26,8 @@ def is_held_out(title):
 
 
 def read_works(data_dir):
-    return run_sql(f"SELECT title, type, year, rating, votes FROM ({DEDUPLICATED_WORKS})", data_dir)[1]
+    sql = f"SELECT title, type, year, rating, votes FROM ({DEDUPLICATED_WORKS})"
+    return run_sql(sql, data_dir)[1]
 
 
 def test_rating_model_beats_the_mean(spark, medium_dir, tmp_path):
@@ -50,15 +51,16 @@ def test_genre_model_beats_the_commonest_genre(spark, medium_dir, tmp_path):
     wanted = [(title, bool(own)) for title, own in genres.items() if is_held_out(title) or not own]
     assert_same_rows([row[:2] for row in found], wanted)
 
-    trained = Counter(name for title, own in genres.items() if not is_held_out(title) for name in own)
+    trained = Counter(name for title in genres if not is_held_out(title) for name in genres[title])
     assert {row.predicted_genre for row in found} <= trained.keys()
     tested = [row for row in found if row.has_genre]
     hit_rate = np.mean([row.predicted_genre in genres[row.title] for row in tested])
     baseline = np.mean([max(trained, key=trained.get) in genres[row.title] for row in tested])
     assert hit_rate >= baseline + 0.2
 
-    scored = genre.predict_genres(PipelineModel.load(str(tmp_path / "model")), frame(spark, NEW_ROWS))
-    assert sorted(row.title for row in scored.collect() if row.predicted_genre in trained) == NEW_TITLES
+    model = PipelineModel.load(str(tmp_path / "model"))
+    scored = genre.predict_genres(model, frame(spark, NEW_ROWS)).collect()
+    assert sorted(row.title for row in scored if row.predicted_genre in trained) == NEW_TITLES
 
 
 def test_maturity_model_ranks_adult_titles_first(spark, medium_dir, tmp_path):

@@ -58,7 +58,8 @@ def test_a_tiled_join_equals_a_plain_one(spark):
     left = [("both", n) for n in range(30)] + [("left", n) for n in range(30)] + [(None, 1)] * 2
     right = [("both", n % 20) for n in range(25)] + [("left", 1), ("right", 1), (None, 1)]
     left, right = frame(spark, left, "key string, a int"), frame(spark, right, "key string, b int")
-    assert_same_rows(rows_of(join_in_tiles(left, right, ["key"], 4)), rows_of(left.join(right, "key")))
+    tiled = join_in_tiles(left, right, ["key"], band_rows=4)
+    assert_same_rows(rows_of(tiled), rows_of(left.join(right, "key")))
 
 
 def test_changed_pairs_come_once(spark):
@@ -83,9 +84,9 @@ def test_overlapping_sets(spark, min_shared, min_jaccard):
 def test_pooling_cuts_heavy_keys_into_disjoint_blocks(spark):
     rows = [("hot", f"{number} {number + 1} 0") for number in range(2000)]
     rows += [("light", "a b a"), ("light", "b c"), ("light", None), ("bare", ""), (None, "a")]
-    text = F.col("text")
-    items = F.array_remove(F.split(text, " "), "")
-    found = rows_of(pool_sets(frame(spark, rows, "key string, text string"), "key", text, items, 99))
+    table = frame(spark, rows, "key string, text string")
+    items = F.array_remove(F.split("text", " "), "")
+    found = rows_of(pool_sets(table, "key", items, F.length("text"), max_weight=99))
 
     assert [(*row[:2], sorted(row[2])) for row in found if row[0] != "hot"] == [
         ("light", None, ["a", "b", "c"])
@@ -99,8 +100,7 @@ def test_similar_sets_survive_a_flood_of_copies(spark):
     sets = skewed_sets(3)
     sets |= {owner: set(range(500, 510)) for owner in range(200, 500)}
     sets |= {owner: {*range(600, 608), owner + 5000} for owner in range(500, 800)}
-    text = F.col("item").cast("string")
-    pooled = pool_sets(members_of(spark, sets), "basket", text, F.array("item"), heavy_bytes=29)
+    pooled = pool_sets(members_of(spark, sets), "basket", F.array("item"), F.lit(1), max_weight=9)
     found = rows_of(similar_sets(pooled, "basket", 0.4, min_size=5, crowd=8))
 
     sets = {owner: items for owner, items in sets.items() if len(items) >= 5}
@@ -161,7 +161,8 @@ def test_runs_are_stitched_across_slices(spark, slice_length):
 
 def test_exact_quantiles(spark):
     draw = random.Random(6)
-    groups = {None: [draw.randint(-20, 20) / 4 for _ in range(203)], "one": [3.0], "two": [1.0, 2.0]}
+    many = [draw.randint(-20, 20) / 4 for _ in range(203)]
+    groups = {None: many, "one": [3.0], "two": [1.0, 2.0]}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = [0.0, 0.1, 0.5, 0.75, 1.0]
     spans = value_spans(frame(spark, rows, "key string, x double"), ["key"], "x", 2.0)

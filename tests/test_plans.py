@@ -27,7 +27,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_python_cross_join_or_collected_group(spark, small_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_dir))
-    for node in ("EvalPython", "InPandas", "Cartesian", "NestedLoop", "collect_list", "collect_set"):
+    for node in ("EvalPython", "InPandas", "Cartesian", "NestedLoop", "collect_"):
         assert node not in plan
 
 

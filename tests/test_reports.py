@@ -49,8 +49,10 @@ def listings(spark, export_path):
 def test_cleaning(listings):
     rows = listings.collect()
     assert len(rows) == 13
-    assert [row.title for row in rows if row.type == "TV Show"] == ["The Red Gate", "Mini", "Long Run"]
-    assert [row.title for row in rows if row.votes is None] == ["No Votes", "Overflow", "Untitled Love"]
+    shows = [row.title for row in rows if row.type == "TV Show"]
+    assert shows == ["The Red Gate", "Mini", "Long Run"]
+    without_votes = [row.title for row in rows if row.votes is None]
+    assert without_votes == ["No Votes", "Overflow", "Untitled Love"]
     assert [row.title for row in rows if row.year is None] == ["No Year", "Untitled Love"]
     assert rows[0].description == 'A "quoted" word,\nsecond line'
     assert (rows[4].year, rows[4].certificate, rows[4].duration) == (2015, "Unknown", "Unknown")

@@ -17,7 +17,7 @@ from marquee.schema import CATALOGUE
 from marquee.sources.arrivals import feed_batches
 from marquee.sources.stored import StoredTable
 from marquee.sources.tables import read_table
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import stopping_at
 from tests.samples import frame
 
@@ -31,13 +31,21 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, tmp_path):
         table.upsert(frame(spark, change.items(), schema))
         states.append(states[-1] | change)
 
-    assert list(tmp_path.glob("_commits/*.whole"))
+    assert list(tmp_path.glob("_commits/*-whole"))
     for version, state in enumerate(states):
-        assert sorted(rows_of(table.read(before=version)), key=str) == sorted(state.items(), key=str)
+        assert_same_rows(rows_of(table.read(before=version)), state.items())
     wanted = frame(spark, [(None,), (1,), (1,), (99,)], "key int")
     assert sorted(rows_of(table.lookup(wanted)), key=str) == [(1, -3), (None, 5)]
 
 
+def test_a_redone_version_supersedes_its_first_attempt(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(2))
+    table.replace(spark.range(7, 9), version=1)
+    table.upsert(spark.range(2, 3), version=1)
+    assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
+
+
 def test_exports_load_once(spark, odd_dir, tmp_path):
     archive = read_table(spark, odd_dir, "export_files")
     store = ExportStore(spark, str(tmp_path))
