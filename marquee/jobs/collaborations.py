@@ -42,7 +42,7 @@ class CollaborationStore:
         """
         version = self.pairs.next_version()
         arrived = materialize(title_actors(having(rows, "title")))
-        known = self.credits.lookup(arrived.select("title"), before=version)
+        known = self.credits.lookup(arrived.select("title").distinct(), before=version)
         casts = materialize(
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(known.withColumn("is_new", F.lit(False)))

@@ -1,92 +1,149 @@
-"""Themes that run through plots, by latent Dirichlet allocation."""
+"""Themes that run through plots, as a mixture of word distributions (Nigam et al., 2000).
 
+A plot line has too few words for latent Dirichlet allocation to find structure. Here all words
+of a title speak for one theme together, and its mix is how probable each theme is.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.models.features import learn_vocabulary, word_bags
 from marquee.plans.vocabulary import plot_words
-from marquee.session import shuffle_partitions
-from marquee.sources.scratch import checkpoint, materialize, new_folder
+from marquee.sources.scratch import materialize, new_folder
 from marquee.sources.tables import read_table, write_table
 
-# A word that more than this share of all titles use is filler, not a theme.
-_FILLER_SHARE = 0.03
+Batches = Iterator[pa.RecordBatch]
 
-# In a small catalogue, words in up to this many titles are kept whatever their share.
+# A word is filler if more than this share of all titles, and more than this number, use it.
+_FILLER_SHARE = 0.1
 _MIN_FILLER_TITLES = 20
 
-# Titles per step of online learning. The steps together cover the data once or more.
-_STEP_TITLES = 1024
-_STEPS = 20
+# The vocabulary gets a word for every six titles, within these bounds.
+_TITLES_PER_WORD = 6
+_VOCABULARY_BOUNDS = (256, 2048)
+
+# The words of a longer plot together weigh only this much, so that no series owns a theme.
+_FULL_WEIGHT_WORDS = 20
+
+_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class PlotTopics:
-    """The ``model``, each topic's leading ``words`` and every title's ``mixes`` of topics."""
+    """The ``themes`` and every title's ``mixes`` of them.
+
+    ``themes`` has ``topic``, its ``share`` of the titles and its most telling ``topic_words``.
+    ``mixes`` has ``title``, ``topic`` and ``weight``; the weights of a title add up to 1.
+    """
 
-    model: PipelineModel
-    words: DataFrame
+    themes: DataFrame
     mixes: DataFrame
 
 
 def find_topics(
-    rows: DataFrame,
-    topics: int = 20,
-    vocabulary_size: int = 4096,
-    words_per_topic: int = 10,
-    seed: int = 1,
+    rows: DataFrame, topics: int = 16, words_per_topic: int = 10, steps: int = 20, seed: int = 1
 ) -> PlotTopics:
-    """Learn topics from the titles' sets of plot words, so that episodes carry no extra weight.
+    """Fit themes to the titles' sets of plot words by expectation maximization.
 
-    ``words`` has ``topic`` and ``topic_words``. ``mixes`` has ``title``, ``topic`` and
-    ``weight`` for each title with a word that the model knows; a title's weights add up to 1.
+    Every step reads all titles and adds up a table of words by topics, whose size is fixed.
+    A title with no word of the vocabulary gets the overall shares as its mix.
     """
     words = materialize(plot_words(rows))
-    titles = max(words.count(), 1)
-    filler_titles = max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * titles))
-    vectorizer = learn_vocabulary(words, vocabulary_size, filler_titles)
-    # Inference is costly per title, so even a small table is spread over all tasks.
-    vectors = vectorizer.transform(word_bags(words, vectorizer)).drop("words")
-    vectors = vectors.repartition(shuffle_partitions(rows.sparkSession), "title")
-    documents = checkpoint(vectors.sortWithinPartitions("title"))
-
-    step_share = min(1.0, max(1 / _STEPS, _STEP_TITLES / titles))
-    lda = LDA(
-        k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed
-    ).fit(documents)
-
-    vocabulary = vectorizer.vocabulary
-    leading_words = [
-        {"topic": topic, "topic_words": ", ".join(vocabulary[index] for index in indices)}
-        for topic, indices, _ in lda.describeTopics(words_per_topic).take(topics)
-    ]
-    weights = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    return PlotTopics(
-        PipelineModel([vectorizer, lda]),
-        rows.sparkSession.createDataFrame(
-            pa.Table.from_pylist(leading_words), "topic int, topic_words string"
-        ),
-        lda.transform(documents).select("title", weights).where("weight > 0"),
+    titles = words.count()
+    size = int(np.clip(titles // _TITLES_PER_WORD, *_VOCABULARY_BOUNDS))
+    vectorizer = learn_vocabulary(words, size, max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * titles)))
+    vocabulary = np.array(vectorizer.vocabulary, dtype=object)
+    terms = F.unwrap_udt("features")["indices"].alias("terms")
+    vectors = vectorizer.transform(word_bags(words, vectorizer))
+    documents = materialize(vectors.select("title", terms))
+
+    # One row per word, and a last one that counts titles.
+    counts = np.random.default_rng(seed).gamma(100, size=(len(vocabulary) + 1, topics))
+    for _ in range(steps):
+        counts = _expected_counts(documents, counts)
+
+    themes = rows.sparkSession.createDataFrame(_describe(counts, vocabulary, words_per_topic))
+    return PlotTopics(themes, _mixes(documents, counts))
+
+
+def _mixer(counts: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
+    """A function from lists of terms to their mixes of topics and the weight of their words."""
+    smoothed = counts + _SMOOTHING
+    log_words, log_shares = np.log(smoothed[:-1] / smoothed[:-1].sum(axis=0)), np.log(smoothed[-1])
+
+    def mix(terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        lengths, flat = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(terms)), lengths)
+        weight = _FULL_WEIGHT_WORDS / np.maximum(lengths, _FULL_WEIGHT_WORDS)
+        evidence = [np.bincount(owner, column[flat], len(terms)) for column in log_words.T]
+        scores = np.column_stack(evidence) * weight[:, None] + log_shares
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True), weight
+
+    return mix
+
+
+def _expected_counts(documents: DataFrame, counts: np.ndarray) -> np.ndarray:
+    mix, shape = _mixer(counts), counts.shape
+
+    def count(batches: Batches) -> Batches:
+        found = np.zeros(shape)
+        for batch in batches:
+            terms = batch["terms"]
+            mixes, weight = mix(terms)
+            lengths, flat = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
+            for topic, column in enumerate(mixes.T):
+                found[:, topic] += np.bincount(flat, np.repeat(column * weight, lengths), shape[0])
+            found[-1] += mixes.sum(axis=0)
+        yield pa.record_batch({"cell": np.arange(found.size), "mass": found.ravel()})
+
+    cells = documents.select("terms").mapInArrow(count, "cell bigint, mass double")
+    cell, mass = cells.groupBy("cell").sum("mass").toArrow().columns
+    return np.bincount(cell.to_numpy(), mass.to_numpy(), counts.size).reshape(shape)
+
+
+def _mixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
+    mix = _mixer(counts)
+
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            mixes, _ = mix(batch["terms"])
+            row, topic = np.indices(mixes.shape, dtype=np.int32).reshape(2, -1)
+            title = batch["title"].take(row)
+            yield pa.record_batch({"title": title, "topic": topic, "weight": mixes.ravel()})
+
+    return documents.mapInArrow(assign, "title string, topic int, weight double")
+
+
+def _describe(counts: np.ndarray, vocabulary: np.ndarray, words_per_topic: int) -> pa.Table:
+    """Name each topic by the words that add most to its divergence from all plots together."""
+    smoothed = counts + _SMOOTHING
+    words, titles = smoothed[:-1], smoothed[-1]
+    own, overall = words / words.sum(axis=0), words.sum(axis=1, keepdims=True) / words.sum()
+    telling = np.argsort(-own * np.log(own / overall), axis=0)[:words_per_topic].T
+    return pa.table(
+        {
+            "topic": np.arange(len(titles), dtype=np.int32),
+            "share": titles / titles.sum(),
+            "topic_words": [", ".join(vocabulary[indices]) for indices in telling],
+        }
     )
 
 
 def query_plot_topics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 20
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 16
 ) -> DataFrame:
-    """The themes that make up more than an even share of each title, with their words.
+    """The themes that make up at least an even share of each title, with their words.
 
-    The model and the table of themes are saved under ``output_dir``.
+    The table of themes is saved to ``output_dir``.
     """
-    output_dir = output_dir or new_folder(spark, "topics")
     found = find_topics(read_table(spark, data_dir, "catalogue", spread=True), topics)
-    found.model.write().overwrite().save(f"{output_dir}/model")
     # One row per topic.
-    words = F.broadcast(write_table(found.words, f"{output_dir}/topics"))
+    themes = F.broadcast(write_table(found.themes, output_dir or new_folder(spark, "topics")))
     leading = found.mixes.where(F.col("weight") >= 1 / topics)
-    return leading.join(words, "topic").select("title", "topic", "weight", "topic_words")
+    return leading.join(themes, "topic").select("title", "topic", "weight", "topic_words")

@@ -21,7 +21,8 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], label: str, text: str)
     texts share their keys or a long prefix.
     """
     rows = rows.select(*keys, F.col(label).alias("label"), F.col(text).alias("text"))
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *keys, "label").distinct()
+    # Each row is about to become one per letter, which adaptive execution cannot foresee.
+    rows = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), *keys, "label")
     gap = F.col("gap")
     remainder = F.concat(F.left("text", gap - 1), F.substr("text", gap + 1))
     # Gap 0 deletes nothing. Deleting any letter of a repeated run gives the same remainder.

@@ -63,7 +63,9 @@ def hidden_gems(
 ) -> DataFrame:
     """Movie listings with a high rating and few votes, best first."""
     is_gem = is_hidden_gem(F.col("rating"), F.col("votes"), above_rating, below_votes)
-    return movies_only(listings).where(is_gem).sort(F.desc("rating"), F.desc("votes"), "title")
+    # The last key lets the sort share a flood of copies of one listing between its partitions.
+    order = [F.desc("rating"), F.desc("votes"), "title", F.spark_partition_id()]
+    return movies_only(listings).where(is_gem).sort(*order)
 
 
 def title_word_frequency(listings: DataFrame, limit: int = 20) -> DataFrame:

@@ -37,7 +37,7 @@ class Collaborations(MergingJob):
         return explode_actors(having(stream, "title")).select(*_CREDIT_KEY, "scraped_at")
 
     def merge(self, batch: DataFrame, version: int) -> None:
-        known = self.credits.lookup(batch.select("title"), before=version)
+        known = self.credits.lookup(batch.select("title").distinct(), before=version)
         earlier, now = F.min("joined"), F.least(F.min("joined"), F.min("scraped_at"))
         casts = ScratchTable(
             known.unionByName(batch, allowMissingColumns=True)

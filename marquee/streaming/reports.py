@@ -54,7 +54,7 @@ class TypeTrends(MergingJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         figures = F.struct("rating", "votes")
-        stored = self.works.lookup(batch.select(*WORK_KEY), before=version)
+        stored = self.works.lookup(batch.select(*WORK_KEY).distinct(), before=version)
         best = best_per_key(batch, WORK_KEY, [F.desc("rating"), F.desc("votes")])
         compared = join_matching_nulls(
             best, stored.select(*WORK_KEY, figures.alias("old")), WORK_KEY, "left"
@@ -179,7 +179,7 @@ class GemChanges(MergingJob):
 
     def merge(self, batch: DataFrame, version: int) -> None:
         movie = ["title", "year"]
-        stored = self.table.lookup(batch.select(*movie), before=version)
+        stored = self.table.lookup(batch.select(*movie).distinct(), before=version)
         history = ScratchTable(
             stored.withColumn("is_stored", F.lit(True))
             .unionByName(batch, allowMissingColumns=True)
