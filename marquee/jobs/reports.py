@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,16 +146,24 @@ def summarize_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read the outputs back: ``row_count``, ``check_total`` and ``written_in_run`` for each."""
     log = _RunLog(spark, output_dir)
 
-    def summary(output: Output) -> DataFrame:
-        return read_csv(spark, f"{output_dir}/{output.name}").agg(
+    def checked_values(output: Output) -> DataFrame:
+        return read_csv(spark, f"{output_dir}/{output.name}").select(
             F.lit(output.name).alias("output_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(F.col(output.checked).cast("bigint")), F.lit(0)).alias("check_total"),
-            F.lit(log.written_in(output)).cast("int").alias("written_in_run"),
+            F.col(output.checked).cast("bigint").alias("value"),
         )
 
-    lines = side_by_side(spark, *(partial(summary, output) for output in OUTPUTS))
-    return reduce(lambda lines_so_far, line: lines_so_far.union(line), lines)
+    values = side_by_side(spark, *(partial(checked_values, output) for output in OUTPUTS))
+    totals = (
+        reduce(lambda earlier, later: earlier.union(later), values)
+        .groupBy("output_name")
+        .agg(F.count("*").alias("row_count"), F.sum("value").alias("check_total"))
+    )
+    runs = {
+        "output_name": [output.name for output in OUTPUTS],
+        "written_in_run": pa.array(map(log.written_in, OUTPUTS), pa.int32()),
+    }
+    summary = totals.join(spark.createDataFrame(pa.table(runs)), "output_name", "right")
+    return summary.fillna(0, ["row_count", "check_total"])
 
 
 def query_report_job(

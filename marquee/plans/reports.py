@@ -156,7 +156,7 @@ def query_actor_collaborations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """How many titles each pair of people shares."""
-    network = actor_collaborations(read_table(spark, data_dir, "catalogue"))
+    network = actor_collaborations(read_table(spark, data_dir, "catalogue", spread=True))
     return _publish(network, output_dir, single_file)
 
 

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs gain nothing from the optimizing compiler or large pages.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
