@@ -128,7 +128,8 @@ def odd_exports(seed):
     draw = random.Random(seed)
     names = CATALOGUE.names
     headers = [names, names[::-1], names[1:], [*names, "colour"], ["Title", "title", "rating"]]
-    texts = ["", "\n\r\n", "\ufeff", "title,year", '"title",votes\n\n"",\n \n#,"1,000"\r\n\r\n,\n""']
+    texts = ["", "\n\r\n", "\ufeff", "title,year"]
+    texts.append('"title",votes\n\n"",\n \n#,"1,000"\r\n\r\n,\n""')
     for index, header in enumerate(headers):
         records = []
         for row in odd_listings(40, seed + index):
