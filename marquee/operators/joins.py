@@ -1,10 +1,16 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or that may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shuffle_partitions
+from marquee.sources.scratch import materialize
+
+# A key with no more rows than this is not worth splitting.
+_MIN_SPLIT_ROWS = 5_000
+
 
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,3 +25,57 @@ def join_matching_nulls(
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def join_hot_keys(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None,
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Like ``rows.join(values, keys, how)``, with each key of :func:`hot_keys` split over tasks.
+
+    The rows of a hot key are dealt out by a hash of ``spread_by``, by default of all columns, and
+    its ``values`` are copied to every part. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    Unlike adaptive skew handling, this holds whatever precedes or follows the join.
+    """
+    if hot is None:
+        return rows.join(values, list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(F.broadcast(hot), list(keys), "left")
+        return side.withColumn("_salt", salt).drop("_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), parts))
+    copied = salted(values, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame | None:
+    """The keys whose ``count`` of rows exceeds a partition's fair share; ``None`` if none does.
+
+    By that definition there are fewer hot keys than partitions, so they can be broadcast.
+    ``counts`` has one row per key and is read more than once.
+    """
+    total, largest = counts.agg(F.sum(count), F.max(count)).first()
+    share = max(_MIN_SPLIT_ROWS, (total or 0) // shuffle_partitions(counts.sparkSession))
+    if (largest or 0) <= share:
+        return None
+    parts = F.ceil(F.col(count) / share).alias("_parts")
+    return counts.where(F.col(count) > share).select(*keys, parts)
+
+
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    count: str,
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join rows to their own aggregate by ``keys``, whose column ``count`` reveals hot keys."""
+    summary = materialize(summary)
+    return join_hot_keys(rows, summary, keys, hot_keys(summary, keys, count), how, spread_by)

@@ -29,6 +29,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/marquee/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 class ScratchTable:
     """Rows written once to a new Parquet folder, which cuts their lineage.
 
@@ -36,13 +45,12 @@ class ScratchTable:
     size. The folder is removed by :meth:`discard`, or else when the application ends.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, compression: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._path = new_folder(self._spark, "scratch")
-        rows.write.parquet(self._path)
-        self._system, self._location = files.resolve(self._spark, self._path)
-        self._system.deleteOnExit(self._location)
+        self._folder = scratch_folder(self._spark, "scratch")
+        self._path = f"{self._folder}/rows"
+        rows.write.parquet(self._path, compression=compression)
         self.rows = self.read(self._spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -51,13 +59,14 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the space early. Plans that read the rows can no longer run."""
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+        system, location = files.resolve(self._spark, self._folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once for several readers. Their order is not kept."""
-    return ScratchTable(rows).rows
+    return ScratchTable(rows, compression).rows
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
