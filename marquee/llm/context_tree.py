@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import bytes_of, offsets_of, ranges
 from marquee.llm.lookups import Lookup, count_items, sum_per_document
+from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
 # This byte never occurs in UTF-8. It ends each text and fills the context before its start.
@@ -29,6 +30,7 @@ BOUNDARY = 0xFF
 # Tasks weigh the subtrees from this depth down. The levels above hold 257 * 255 nodes at most.
 _SUBTREE_DEPTH = 2
 _MAX_DEPTH = 6
+_DECISIONS_AT_ONCE = 1 << 21
 
 
 def score_texts(
@@ -63,10 +65,11 @@ def fit_context_tree(documents: DataFrame, training: Column, depth: int) -> Look
     split = partial(_grams, depth=depth)
     grams = count_items(documents, training, split, "long")
     subtree = F.shiftright("item", 8) % (1 << 8 * _SUBTREE_DEPTH)
-    subtrees = grams.withColumn("subtree", subtree).groupBy("subtree")
+    width = shuffle_partitions(documents.sparkSession)
+    subtrees = grams.withColumn("subtree", subtree).repartition(width, "subtree").groupBy("subtree")
 
     def summarize(table: pa.Table) -> pa.Table:
-        roots = [_subtree(table, bit, depth)[-1] for bit in range(8)]
+        roots = [_subtree(table, bits, depth)[-1] for bits in _bit_groups(table)]
         counts = np.concatenate([root.counts for root in roots], axis=1)
         return pa.table(
             {
@@ -86,9 +89,9 @@ def fit_context_tree(documents: DataFrame, training: Column, depth: int) -> Look
 
     def predict(table: pa.Table) -> pa.Table:
         score = np.zeros(len(table))
-        for bit in range(8):
-            levels = [*_subtree(table, bit, depth), *top]
-            score += np.log10(_mixture(levels, *_decisions(table["item"].to_numpy(), bit)))
+        for bits in _bit_groups(table):
+            chances = _mixture([*_subtree(table, bits, depth), *top], *_decisions(table, bits))
+            score += np.log10(chances).reshape(len(bits), -1).sum(axis=0)
         return table.select(["item", "occurrences"]).append_column("score", [score])
 
     table = materialize(subtrees.applyInArrow(predict, "item long, occurrences long, score double"))
@@ -122,15 +125,21 @@ def _within(keys: np.ndarray, depth: int) -> np.ndarray:
     return keys & ((1 << 8 * (depth + 1)) - 1)
 
 
-def _decisions(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each gram, the deepest node that predicts this bit of its byte, and the bit's value."""
-    byte = grams & 0xFF
-    return grams - byte + ((0x100 | byte) >> (8 - bit)), (byte >> (7 - bit)) & 1
+def _bit_groups(grams: pa.Table) -> list[np.ndarray]:
+    """The eight places in a byte, whose trees are independent, in groups of bounded work."""
+    return np.array_split(np.arange(8), min(8, 8 * len(grams) // _DECISIONS_AT_ONCE + 1))
 
 
-def _subtree(grams: pa.Table, bit: int, depth: int) -> list[_Level]:
-    keys, outcomes = _decisions(grams["item"].to_numpy(), bit)
-    counts = np.stack([1 - outcomes, outcomes]) * grams["trained"].to_numpy()
+def _decisions(grams: pa.Table, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of these bits of each gram's byte, the deepest node that predicts it, and its value."""
+    gram, bit = grams["item"].to_numpy(), bits[:, None]
+    byte = gram & 0xFF
+    return (gram - byte + ((0x100 | byte) >> (8 - bit))).ravel(), ((byte >> (7 - bit)) & 1).ravel()
+
+
+def _subtree(grams: pa.Table, bits: np.ndarray, depth: int) -> list[_Level]:
+    keys, outcomes = _decisions(grams, bits)
+    counts = np.stack([1 - outcomes, outcomes]) * np.tile(grams["trained"].to_numpy(), len(bits))
     return _weigh_upwards(keys, counts, None, depth, _SUBTREE_DEPTH)
 
 

@@ -5,7 +5,10 @@ The work depends on the sequence length alone, not on how many pieces there are.
 
 import numpy as np
 
+Plan = list[tuple[np.ndarray, int]]
+
 _EPSILON = 1e-9
+_DAMPING = 0.9
 
 
 def length_classes(lengths: np.ndarray, counts: np.ndarray, limit: int) -> np.ndarray:
@@ -18,51 +21,58 @@ def length_classes(lengths: np.ndarray, counts: np.ndarray, limit: int) -> np.nd
     return lengths
 
 
-def plan_patterns(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 1e-4
-) -> list[tuple[np.ndarray, int]]:
+def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float = 2e-4) -> Plan:
     """Patterns, as copies of each ascending size, and uses of them that meet the demand exactly.
 
-    The uses of the linear program are rounded down, and then up where enough pieces remain. The
-    last few pieces are packed first fit by decreasing size.
+    The uses of the linear program are rounded to whole numbers as far as the pieces last. The few
+    pieces that remain are packed greedily.
     """
     patterns, uses = solve_relaxation(sizes, demand, capacity, gap)
-    left = demand.copy()
-    plan = []
-
-    def use(pattern: np.ndarray, wanted: float) -> None:
-        times = int(min(wanted, (left[pattern > 0] // pattern[pattern > 0]).min()))
-        if times > 0:
-            left[:] -= times * pattern
+    whole, fractions = np.divmod(uses + _EPSILON, 1)
+    order = np.argsort(-fractions, kind="stable")
+    left, plan = demand.copy(), []
+    for pattern, wanted in [*zip(patterns, whole), *zip(patterns[order], fractions[order].round())]:
+        if times := min(int(wanted), _possible_uses(pattern, left)):
+            left -= times * pattern
             plan.append((pattern, times))
+    return plan + first_fit_decreasing(sizes, left, capacity)
+
 
-    for pattern, wanted in zip(patterns, uses + _EPSILON):
-        use(pattern, wanted)
-    fractions = (uses + _EPSILON) % 1
-    for index in np.argsort(-fractions, kind="stable"):
-        use(patterns[index], round(fractions[index]))
+def first_fit_decreasing(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Plan:
+    """Fill one sequence after the other with the largest pieces that still fit."""
+    left, plan = demand.copy(), []
     while left.any():
-        use(_greedy_pattern(sizes, left, capacity), np.inf)
+        pattern, room = np.zeros_like(left), capacity
+        for item in np.flatnonzero(left)[::-1]:
+            pattern[item] = min(left[item], room // sizes[item])
+            room -= pattern[item] * sizes[item]
+        plan.append((pattern, _possible_uses(pattern, left)))
+        left -= plan[-1][1] * pattern
     return plan
 
 
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and fractional uses whose total is within a relative ``gap`` of the least possible.
+    """Patterns and fractional uses that exceed the least total by one plus a share ``gap`` at most.
 
-    This is the revised simplex method with generated columns. The dual prices value each size, a
-    knapsack finds the patterns worth more than the one sequence that they cost, and those enter
-    the basis. The best pattern's worth also gives Farley's lower bound, which ends the search.
+    This is the revised simplex method with generated columns, of which the first are greedy. The
+    dual prices value each size, a knapsack finds the patterns worth more than the one sequence
+    that they cost, and those enter the basis. The best pattern's worth also gives Farley's lower
+    bound, which ends the search.
     """
     basis = np.diag(np.minimum(capacity // sizes, demand))
     inverse = np.diag(1 / basis.diagonal())
     uses = inverse @ demand
     lower_bound = sizes @ demand / capacity
-    while uses.sum() > lower_bound * (1 + gap):
+    greedy = [pattern for pattern, _ in first_fit_decreasing(sizes, demand, capacity)]
+    while uses.sum() > lower_bound * (1 + gap) + 1:
         prices = inverse.sum(axis=0)
-        offers = _best_patterns(sizes, prices, capacity)
-        lower_bound = max(lower_bound, uses.sum() / (offers @ prices).max())
+        best = _best_patterns(sizes, prices, capacity)
+        lower_bound = max(lower_bound, uses.sum() / (best @ prices).max())
+        # Prices swing widely between steps. Damped ones yield columns that stay useful for longer.
+        damped = _DAMPING * sizes / capacity + (1 - _DAMPING) * prices
+        offers = np.vstack([best, _best_patterns(sizes, damped, capacity), *greedy])
         while (worth := offers @ inverse.sum(axis=0)).max() > 1 + gap / 2:
             entering = offers[worth.argmax()]
             direction = inverse @ entering
@@ -94,9 +104,5 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return patterns
 
 
-def _greedy_pattern(sizes: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:
-    pattern = np.zeros_like(left)
-    for item in np.flatnonzero(left)[::-1]:
-        pattern[item] = min(left[item], capacity // sizes[item])
-        capacity -= pattern[item] * sizes[item]
-    return pattern
+def _possible_uses(pattern: np.ndarray, left: np.ndarray) -> int:
+    return int((left[pattern > 0] // pattern[pattern > 0]).min())
