@@ -152,5 +152,7 @@ def _compare(tile: pa.Table, threshold: float, block_rows: int) -> tuple[np.ndar
         meet = (position[one] <= last[other]) & (position[other] <= last[one])
         met_in[waiting[meet]] = number
         waiting = waiting[~meet]
-    new = met_in == tile["pass"].to_numpy()[first]
+    # A block may hold the end of one pass and the start of the next.
+    passes = tile["pass"].to_numpy()
+    new = (met_in == passes[first]) & (met_in == passes[second])
     return first[new], second[new]
