@@ -47,6 +47,7 @@ _HARMLESS = (
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~-~-~-20##", "~/~/~#/~", "~_~_~_#", "~~~#"),
     *("^^##^^^^^^^^^^", "AB## #### #### ##", "~ at #.##", "~ @ #.##", "~@#.#.#", "a::b"),
 )
+_CHANCE_OF_ANOTHER = 0.2
 _SYMBOLS = {
     "#": string.digits,
     "%": "0123456789abcdef",
@@ -56,7 +57,7 @@ _SYMBOLS = {
 
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
-    """Sentences with one value each, as ``text`` and the ``spans`` of its personal data."""
+    """Short sentences, as ``text`` and the ``spans`` of its personal data."""
 
     def write(numbers: pa.Array) -> list[pa.Array]:
         randoms = (Random(f"{seed}/{number}") for number in numbers.to_pylist())
@@ -68,21 +69,29 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:
-    kind, personal, announced = random.choice(KINDS), random.random() < 0.55, random.random() < 0.5
+    kind, personal, announced = random.choice(KINDS), random.random() < 0.5, random.random() < 0.5
+    text = _fill(random.choice(("", "~ ", "~ ~ ~ ", "~ ~, ", "~ ~.\n", "~ | ", "~ ~: ")), random)
+    if announced:
+        text += random.choice(PERSONAL_CUES[kind] if personal else HARMLESS_CUES)
+        text += _fill(random.choice((" ", ": ", ". ", "=", ' = "', " ~ ", " ~ ~ ")), random)
+
+    spans = []
     if personal:
         formats = _EVIDENT[kind] + (_AMBIGUOUS.get(kind, ()) if announced else ())
-        value = _with_check_digits(kind, _fill(random.choice(formats), random), random)
+        while True:
+            value = _with_check_digits(kind, _fill(random.choice(formats), random), random)
+            spans.append(Span(kind, len(text), len(text) + len(value)))
+            text += value
+            if random.random() > _CHANCE_OF_ANOTHER:
+                break
+            text += random.choice((" ", " ", ", ", "\n"))
+            kind = random.choice((kind, random.choice(KINDS)))
+            formats = _EVIDENT[kind]
     else:
         formats = sum(_AMBIGUOUS.values(), _HARMLESS + (_EXCUSABLE * 2 if announced else ()))
-        value = _fill(random.choice(formats), random)
-
-    before = _fill(random.choice(("", "~ ", "~ ~ ~ ", "~ ~, ", "~ ~.\n", "~ | ", "~ ~: ")), random)
-    if announced:
-        before += random.choice(PERSONAL_CUES[kind] if personal else HARMLESS_CUES)
-        before += _fill(random.choice((" ", ": ", ". ", "=", ' = "', " ~ ", " ~ ~ ")), random)
-    after = _fill(random.choice(("", ".", " ~ ~", " ~", ", ~", ".\n~", '" ~', "!! ~")), random)
-    spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
-    return before + value + after, spans
+        text += _fill(random.choice(formats), random)
+    ending = random.choice(("", ".", " ~ ~", " ~", ", ~", ".\n~", '" ~', "!! ~"))
+    return text + _fill(ending, random), spans
 
 
 def _fill(template: str, random: Random) -> str:
