@@ -1,3 +1,10 @@
 """Marquee: cleaning, reports, network analysis and streams for scraped film and TV listings."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
