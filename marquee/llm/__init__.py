@@ -4,10 +4,3 @@
 ``vec_id`` and an array ``embedding``. Any value may be null and any row may repeat. Where an
 operator passes other columns through, its own outputs replace those of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
