@@ -68,6 +68,17 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame |
     return counts.where(F.col(count) > share).select(*keys, parts)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The stored :func:`hot_keys` of rows that have not been counted yet."""
+    hot = hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+    return None if hot is None else materialize(hot)
+
+
+def join_evenly(rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_hot_keys` for stored rows, which are first counted by their one ``key``."""
+    return join_hot_keys(rows, values, [key], crowded_keys(rows, [key]), how)
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
