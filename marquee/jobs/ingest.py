@@ -9,7 +9,7 @@ from marquee.concurrency import side_by_side
 from marquee.functions.numbers import parse_decimal
 from marquee.schema import CATALOGUE, RATING_SCALE
 from marquee.sources import exports
-from marquee.sources.scratch import ScratchTable, new_folder
+from marquee.sources.scratch import ScratchTable, new_folder, scratch_folder
 from marquee.sources.stored import StoredTable
 from marquee.sources.tables import read_table
 
@@ -80,7 +80,7 @@ class ExportStore:
 
 def query_csv_scan(spark: SparkSession, data_dir: str, infer_types: bool = False) -> DataFrame:
     """Unpack the archived CSV exports into a folder and read that as a raw catalogue."""
-    folder = new_folder(spark, "exports")
+    folder = scratch_folder(spark, "exports")
     exports.unpack_exports(read_table(spark, data_dir, "export_files", spread=True), folder)
     return exports.read_exports(spark, folder, infer_types)
 

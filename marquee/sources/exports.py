@@ -3,75 +3,92 @@
 Spark's CSV reader binds all files to one column order, cannot say how many fields a record
 had, and reads a file with quoted line breaks in a single task. Exports need all three, so they
 are read as text and cut into *records*: rows with the file's ``header`` and the raw ``record``.
+
+A quote opens a field only at the field's start, and only if it is closed again. Any other quote
+is text, so a stray one costs no records. Size and compression never change what a file yields.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import parse_decimal
+from marquee.operators.joins import join_summary
 from marquee.schema import CATALOGUE
 from marquee.session import listing_settings, overridden
 from marquee.sources.csv_files import read_csv, write_csv
-from marquee.sources.scratch import materialize, new_folder
+from marquee.sources.record_blocks import assemble_records
+from marquee.sources.scratch import scratch_folder
 
-# Files up to this size are cut up within one task, with no shuffle.
+# Plain files up to this size are cut up within one task, in a single pass.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# A quote that is still open after this many line breaks is taken to be a stray one.
+MAX_FIELD_BREAKS = 100_000
+
 _BYTE_ORDER_MARK = r"\x{FEFF}"
+_COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 # The quantifiers are possessive, so matching never backtracks or deepens the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD_IN_FILE = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_FIELD_IN_RECORD = rf"((?:{_QUOTED})?+[^,]*+),"
+_QUOTED_LINE = r'(?:[^"\n]++|"")*+'
+_FIELD_IN_RECORD = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+
+# With this setting, the blocks of a file do not depend on how many executors are alive.
+_STEADY_BLOCKS = {"spark.sql.files.minPartitionNum": "1"}
 
 
 def read_exports(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """Read a CSV export, or a folder of them, as a raw catalogue.
 
-    Fields bind by name to their own file's header. Unknown columns and surplus fields are
-    dropped; absent and empty ones are null, and so is a rating that is no plain decimal. With
-    ``infer_types``, Spark chooses each column's type from its values instead.
+    Files are decompressed as their extension says. Fields bind by name to their own file's
+    header. Unknown columns and surplus fields are dropped; absent and empty ones are null, and so
+    is a rating that is no plain decimal. With ``infer_types``, Spark chooses each column's type
+    from its values instead.
     """
     fields = bind_fields(read_records(spark, [path])).select(*CATALOGUE.names)
     if not infer_types:
         return with_declared_types(fields)
-    aligned = new_folder(spark, "aligned-exports")
+    aligned = scratch_folder(spark, "aligned-exports")
     write_csv(fields, aligned)
     return read_csv(spark, aligned, infer_types=True)
 
 
 def read_records(
-    spark: SparkSession, paths: Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    paths: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_breaks: int = MAX_FIELD_BREAKS,
 ) -> DataFrame:
     """``file_path``, ``header`` and ``record`` for every data record under ``paths``."""
     file_path = F.col("_metadata.file_path").alias("file_path")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
     with overridden(spark, listing_settings(spark)):
         files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
         texts = files.where(is_small).select(file_path, F.col("content").cast("string"))
-        records = split_records(texts).where(F.col("record").isNotNull())
+        records = split_records(texts, max_breaks).where(F.col("record").isNotNull())
         if files.where(~is_small).isEmpty():
             return records
         lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
 
     lines = lines.where(~is_small).select(
-        file_path,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+        file_path, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
-    return records.unionByName(_attach_headers(materialize(_assemble_records(lines))))
+    with overridden(spark, _STEADY_BLOCKS):
+        assembled = assemble_records(lines, max_breaks)
+    return records.unionByName(_attach_headers(assembled))
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, max_breaks: int = MAX_FIELD_BREAKS) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` and one row per ``record``.
 
     A file without records keeps one row, whose record is null.
     """
-    found = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD_IN_FILE)), "")
+    quoted = rf'"{_QUOTED_LINE}(?:\n{_QUOTED_LINE}){{0,{max_breaks}}}+"'
+    field = rf"(?:{quoted})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+    record = rf"(?:\A{_BYTE_ORDER_MARK})?+({field}(?:,{field})*+)\r?(?:\n|\z)"
+    found = F.array_remove(F.regexp_extract_all("content", F.lit(record)), "")
     header = F.transform(_raw_fields(F.get("_records", 0)), _unquote)
     return (
         files.withColumn("_records", found)
@@ -131,54 +148,14 @@ def _unquote(field: Column) -> Column:
     return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
 
 
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of large files into numbered records, one task per block of a file.
-
-    A line starts a record if an even number of quotes precedes it in its file. A block cannot
-    know whether it begins inside quotes, so it counts its records both ways, and a pass over
-    one row per block settles which count holds.
-    """
-    in_block = Window.partitionBy("file_path", "block").orderBy("position")
-    quotes = F.regexp_count("line", F.lit('"'))
-    counted = lines.withColumns(
-        {"quotes": quotes, "odd": (F.sum(quotes).over(in_block) - quotes) % 2}
-    ).withColumns(
-        {
-            "if_outside": F.sum(1 - F.col("odd")).over(in_block),
-            "if_inside": F.sum("odd").over(in_block),
-        }
-    )
-
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    started = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    blocks = (
-        counted.groupBy("file_path", "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("if_outside").alias("if_outside"),
-            F.max("if_inside").alias("if_inside"),
-        )
-        .withColumn("inside", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
-        .withColumn("earlier", F.sum(started).over(in_file) - started)
-        .select("file_path", "block", "inside", "earlier")
-    )
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
-    return (
-        counted.join(blocks, ["file_path", "block"])
-        .groupBy("file_path", (F.col("earlier") + started).alias("number"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
-
-
 def _attach_headers(records: DataFrame) -> DataFrame:
     headers = records.groupBy("file_path").agg(
-        F.min("number").alias("header_number"),
-        F.transform(_raw_fields(F.min_by("record", "number")), _unquote).alias("header"),
+        F.min("place").alias("header_place"),
+        F.transform(_raw_fields(F.min_by("record", "place")), _unquote).alias("header"),
+        F.count("*").alias("records"),
     )
     return (
-        records.join(headers, "file_path")
-        .where(F.col("number") > F.col("header_number"))
+        join_summary(records, headers, ["file_path"], "records", spread_by=["place"])
+        .where(F.col("place") > F.col("header_place"))
         .select("file_path", "header", "record")
     )

@@ -1,7 +1,10 @@
 """Reading exports and writing CSV. All malformed text here is made up for the tests."""
 
+import bz2
 import csv
+import gzip
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -20,6 +23,9 @@ AWKWARD_TEXTS = [
     "null", "x" * 50_000 + '"' * 20_000,
 ]
 
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
+PACKERS = {"csv": bytes, "csv.gz": gzip.compress, "csv.bz2": bz2.compress}
+
 
 def parsed_by_python(text):
     """Each record's field count and catalogue fields, as the standard library reads them."""
@@ -37,17 +43,35 @@ def test_exports_read_like_the_standard_library(spark, tmp_path, whole_file_byte
     awkward.append(["spans blocks", 'many "short" lines\n' * 400, "1"])
     texts = [file["content"] for file in samples.odd_exports(5)]
     texts += [samples.csv_text(["title", "stars", "votes"], awkward, end) for end in ("\n", "\r\n")]
+    texts.append('title,votes\n5" disk,1\n' + '"a, b",2\nplain,3\n' * 300)
+    expected = [row for text in texts for row in parsed_by_python(text)]
+    # The standard library would read all that follows an unclosed quote as one field.
+    texts.append('title\n"open\n' + "after\n" * 900)
+    expected += parsed_by_python(texts[-1].replace('"open', '"""open"'))
     for index, text in enumerate(texts):
-        (tmp_path / f"{index}.csv").write_bytes(text.encode())
+        for extension, pack in PACKERS.items():
+            (tmp_path / f"{index}.{extension}").write_bytes(pack(text.encode()))
 
-    tiny_splits = {
-        "spark.sql.files.maxPartitionBytes": "1500",
-        "spark.sql.files.openCostInBytes": "1",
-    }
-    with overridden(spark, tiny_splits):
+    with overridden(spark, TINY_BLOCKS):
         records = exports.read_records(spark, [str(tmp_path)], whole_file_bytes)
         actual = rows_of(exports.bind_fields(records).select("field_count", *CATALOGUE.names))
-    assert_same_rows(actual, [row for text in texts for row in parsed_by_python(text)])
+    assert_same_rows(actual, expected * len(PACKERS))
+
+
+@pytest.mark.parametrize("max_breaks", [3, 400])
+def test_any_quoting_gives_the_same_records_at_every_size(spark, tmp_path, max_breaks):
+    draw = random.Random(max_breaks)
+    fragments = ['"', ',"', '\n"', '""', ",", "\n", "\r\n", "\r", "some text"]
+    for index, quotes in enumerate([1, 0.3, 0.1, 0.01, 0.003, 0.001]):
+        text = "".join(draw.choices(fragments, [quotes] * 3 + [1] * 6, k=6000))
+        (tmp_path / f"{index}.csv").write_bytes(text.encode())
+    with overridden(spark, TINY_BLOCKS):
+        whole, in_blocks = (
+            rows_of(exports.read_records(spark, [str(tmp_path)], size, max_breaks))
+            for size in (exports.WHOLE_FILE_BYTES, 0)
+        )
+    assert len(whole) > 2000
+    assert_same_rows(in_blocks, whole)
 
 
 def test_a_huge_field_and_stray_quotes_do_not_stop_the_read(spark, tmp_path):
