@@ -1,10 +1,13 @@
 """What the models share: the held-out titles, and bags of tokens of bounded size."""
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# All words are hashed into this many slots, which fixes the size of a model.
+WORD_SLOTS = 2**16
+
 
 def is_held_out() -> Column:
     """Whether a title belongs to the fifth that is kept from training to measure accuracy.
@@ -20,42 +23,41 @@ def tagged(tag: str, values: Column) -> Column:
     return F.coalesce(tokens, F.array())
 
 
-def learn_vocabulary(
-    words: DataFrame, size: int, max_titles: int | None = None
-) -> CountVectorizerModel:
-    """A vectorizer for the ``size`` words that most titles use, from their pooled sets.
+def constant_model(value: str, column: str) -> PipelineModel:
+    """A model that can be saved and always answers with the same SQL literal."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {value} AS {column} FROM __THIS__")])
 
-    Words that more than ``max_titles`` titles use are passed over.
-    """
-    counts = words.select(F.explode("items").alias("word")).groupBy("word").count()
-    if max_titles is not None:
-        counts = counts.where(F.col("count") <= max_titles)
-    # MLlib rejects an empty vocabulary. No text has the empty word.
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+
+def word_vectorizer() -> HashingTF:
+    """Turns a bag of ``words`` into ``features``: a one in the :func:`slot_of` each word."""
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
+
+
+def slot_of(word_hash: Column) -> Column:
+    """The feature that stands for a word of a bag."""
+    return F.pmod(F.hash(word_hash), F.lit(WORD_SLOTS))
 
 
-def word_bags(words: DataFrame, vectorizer: CountVectorizerModel) -> DataFrame:
-    """One row of ``title`` and ``words`` for each pooled set, ready for the vectorizer.
+def word_bags(words: DataFrame) -> DataFrame:
+    """One row for each pooled set: its ``title`` and the 64-bit hashes of its ``words``.
 
-    A set in several blocks is first cut down to the vocabulary, whose fixed size bounds both the
-    broadcast and the array that is put together.
+    A set in several blocks needs only one word for each slot that it fills, which bounds the
+    array that is put together and gives the same features.
     """
-    vocabulary = words.sparkSession.createDataFrame(pa.table({"word": vectorizer.vocabulary}))
+    hashed = words.withColumn("words", F.transform("items", lambda word: F.xxhash64(word)))
     is_whole = F.col("block").isNull()
     joined_up = (
-        words.where(~is_whole)
-        .select("title", F.explode("items").alias("word"))
-        .join(F.broadcast(vocabulary), "word", "semi")
+        hashed.where(~is_whole)
+        .select("title", F.explode("words").alias("word"))
+        .groupBy("title", slot_of(F.col("word")))
+        .agg(F.min("word").alias("word"))
         .groupBy("title")
-        .agg(F.collect_set("word").alias("words"))
+        .agg(F.collect_list("word").alias("words"))
     )
-    return joined_up.union(words.where(is_whole).select("title", "items"))
+    return joined_up.union(hashed.where(is_whole).select("title", "words"))
 
 
-def with_known_words(
-    titles: DataFrame, words: DataFrame, vectorizer: CountVectorizerModel
-) -> DataFrame:
+def with_words(titles: DataFrame, words: DataFrame) -> DataFrame:
     """Add each title's bag of ``words``, which may be empty."""
-    joined = titles.join(word_bags(words, vectorizer), "title", "left")
+    joined = titles.join(word_bags(words), "title", "left")
     return joined.withColumn("words", F.coalesce("words", F.array()))

@@ -1,23 +1,29 @@
-"""Propose a genre from a title's plots, by naive Bayes."""
+"""Propose a genre from a title's plots, by complement naive Bayes (Rennie et al., ICML 2003)."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import ElementwiseProduct, IndexToString
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.listing import split_genres
-from marquee.models.features import is_held_out, learn_vocabulary, with_known_words
+from marquee.models.features import constant_model, is_held_out, with_words, word_vectorizer
 from marquee.plans.listings import explode_genres, having
 from marquee.plans.vocabulary import plot_words
+from marquee.schema import UNKNOWN
 from marquee.sources.scratch import materialize, new_folder
 from marquee.sources.tables import read_table
 
+# Most slots are empty for most genres. Adding a whole count to each would drown the rare genres.
+_SMOOTHING = 0.1
 
-def train_genre_model(
-    rows: DataFrame, vocabulary_size: int = 4096, max_genres: int = 256
-) -> PipelineModel:
-    """Learn from the titles that have a genre. Raises ``ValueError`` if there are none.
+# A word in this many examples counts half, so that chance meetings of rare words do not decide.
+_HALF_WEIGHT_EXAMPLES = 20
+
+
+def train_genre_model(rows: DataFrame, max_genres: int = 256) -> PipelineModel:
+    """Learn from all words of the titles that have a genre; without any, answer ``Unknown``.
 
     A title pools its rows and is an example of each of its genres. The model knows the
     ``max_genres`` commonest genres, so stray values cannot make it grow with the data.
@@ -25,21 +31,25 @@ def train_genre_model(
     genres = materialize(explode_genres(having(rows, "title")).select("title", "genre").distinct())
     commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(max_genres)
     if not commonest:
-        raise ValueError("there are no titles with a genre to learn from")
+        return constant_model(f"'{UNKNOWN}'", "predicted_genre")
     labels = [row.genre for row in commonest]
 
-    words = materialize(plot_words(rows))
-    vectorizer = learn_vocabulary(words, vocabulary_size)
+    vectorizer = word_vectorizer()
     labelled = genres.withColumn("label", F.array_position(F.lit(labels), F.col("genre")) - 1)
-    examples = with_known_words(labelled.where("label >= 0"), words, vectorizer)
-    bayes = NaiveBayes().fit(vectorizer.transform(examples))
+    examples = with_words(labelled.where("label >= 0"), materialize(plot_words(rows)))
+    examples = vectorizer.transform(examples)
+    uses = examples.select(Summarizer.sum(F.col("features"))).first()[0].toArray()
+    weighting = ElementwiseProduct(
+        scalingVec=uses / (uses + _HALF_WEIGHT_EXAMPLES), inputCol="features", outputCol="weighted"
+    )
+    bayes = NaiveBayes(featuresCol="weighted", smoothing=_SMOOTHING, modelType="complement")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels)
-    return PipelineModel([vectorizer, bayes, naming])
+    return PipelineModel([vectorizer, weighting, bayes.fit(weighting.transform(examples)), naming])
 
 
 def predict_genres(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """For each title, whether it ``has_genre`` and the ``predicted_genre`` from its plots."""
-    titles = with_known_words(_titles(rows), materialize(plot_words(rows)), model.stages[0])
+    titles = with_words(_titles(rows), materialize(plot_words(rows)))
     return model.transform(titles).select("title", "has_genre", "predicted_genre")
 
 

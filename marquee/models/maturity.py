@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.listing import split_genres
 from marquee.functions.text import word_set
-from marquee.models.features import is_held_out, learn_vocabulary, tagged, with_known_words
+from marquee.models.features import constant_model, is_held_out, tagged, with_words, word_vectorizer
 from marquee.operators.pooling import pool_sets
 from marquee.plans.listings import having
 from marquee.sources.scratch import ScratchTable, materialize, new_folder
@@ -29,19 +29,18 @@ def maturity_labels(rows: DataFrame) -> DataFrame:
     return having(rows, "title").groupBy("title").agg(F.max(verdict).alias("is_mature"))
 
 
-def train_maturity_model(rows: DataFrame, vocabulary_size: int = 4096) -> PipelineModel:
-    """Learn from the titles with a usable certificate. Raises ``ValueError`` if there are none."""
-    words = _words_and_genres(rows)
-    vectorizer = learn_vocabulary(words, vocabulary_size)
+def train_maturity_model(rows: DataFrame) -> PipelineModel:
+    """Learn from all words of the titles with a usable certificate; without any, answer 0.5."""
+    vectorizer = word_vectorizer()
     labelled = having(maturity_labels(rows), "is_mature")
     training = ScratchTable(
-        with_known_words(labelled, words, vectorizer).select(
+        with_words(labelled, _words_and_genres(rows)).select(
             "words", F.col("is_mature").cast("double").alias("label")
         )
     )
     examples = training.rows.count()
     if not examples:
-        raise ValueError("there are no titles with a usable certificate to learn from")
+        return constant_model("0.5D", "mature_probability")
     # Unit length keeps a series with thousands of plot words from getting extreme odds.
     scaling = Normalizer(inputCol="features", outputCol="scaled")
     regression = LogisticRegression(
@@ -58,11 +57,10 @@ def train_maturity_model(rows: DataFrame, vocabulary_size: int = 4096) -> Pipeli
 
 def predict_maturity(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """For each title, its known ``is_mature`` and the model's ``mature_probability``."""
-    titles = with_known_words(maturity_labels(rows), _words_and_genres(rows), model.stages[0])
-    probability = 1 - vector_to_array("probability")[0]
-    return model.transform(titles).select(
-        "title", "is_mature", probability.alias("mature_probability")
-    )
+    scored = model.transform(with_words(maturity_labels(rows), _words_and_genres(rows)))
+    if "mature_probability" not in scored.columns:
+        scored = scored.withColumn("mature_probability", 1 - vector_to_array("probability")[0])
+    return scored.select("title", "is_mature", "mature_probability")
 
 
 def _words_and_genres(rows: DataFrame) -> DataFrame:

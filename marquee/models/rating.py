@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.credits import is_loose_name, loose_tokens
 from marquee.functions.listing import split_genres
 from marquee.functions.numbers import floor_to_multiple, parse_minutes
-from marquee.models.features import is_held_out, tagged
+from marquee.models.features import constant_model, is_held_out, tagged
 from marquee.plans.listings import deduplicated_works, having, read_listings
 from marquee.schema import PLAUSIBLE_YEARS, RATING_SCALE, WORK_KEY
 from marquee.sources.scratch import ScratchTable, materialize, new_folder
@@ -38,11 +38,11 @@ def with_traits(listings: DataFrame) -> DataFrame:
 
 
 def train_rating_model(works: DataFrame) -> PipelineModel:
-    """Learn from the rated ones of cleaned listings. Raises ``ValueError`` if there are none."""
+    """Learn from the rated ones of cleaned listings; without any, answer the scale's middle."""
     training = ScratchTable(with_traits(having(works, "rating")).select("traits", "rating"))
     examples = training.rows.count()
     if not examples:
-        raise ValueError("there are no rated works to learn from")
+        return constant_model(f"{sum(RATING_SCALE) / 2}D", "prediction")
     regression = LinearRegression(
         labelCol="rating",
         regParam=_SHRINKAGE_WORKS / examples,

@@ -4,7 +4,8 @@ A plot line has too few words for latent Dirichlet allocation to find structure.
 of a title speak for one theme together, and its mix is how probable each theme is.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,25 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.models.features import learn_vocabulary, word_bags
+from marquee.models.features import slot_of, word_bags
 from marquee.plans.vocabulary import plot_words
 from marquee.sources.scratch import materialize, new_folder
 from marquee.sources.tables import read_table, write_table
 
 Batches = Iterator[pa.RecordBatch]
 
-# A word is filler if more than this share of all titles, and more than this number, use it.
-_FILLER_SHARE = 0.1
-_MIN_FILLER_TITLES = 20
-
-# The vocabulary gets a word for every six titles, within these bounds.
-_TITLES_PER_WORD = 6
-_VOCABULARY_BOUNDS = (256, 2048)
-
 # The words of a longer plot together weigh only this much, so that no series owns a theme.
 _FULL_WEIGHT_WORDS = 20
 
-_SMOOTHING = 0.1
+# A word that this many titles use counts half. At full weight, rare words would tie each title to
+# whichever theme it happened to start in.
+_HALF_WEIGHT_TITLES = 10
+
+_SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
@@ -46,104 +43,122 @@ class PlotTopics:
 
 
 def find_topics(
-    rows: DataFrame, topics: int = 16, words_per_topic: int = 10, steps: int = 20, seed: int = 1
+    rows: DataFrame,
+    topics: int = 16,
+    words_per_topic: int = 10,
+    tolerance: float = 0.01,
+    seed: int = 1,
 ) -> PlotTopics:
     """Fit themes to the titles' sets of plot words by expectation maximization.
 
-    Every step reads all titles and adds up a table of words by topics, whose size is fixed.
-    A title with no word of the vocabulary gets the overall shares as its mix.
+    Every word counts. Words are hashed into slots, so the table that each step adds up over all
+    titles has a fixed greatest size. The steps end once the gain in log likelihood per title is
+    falling and below ``tolerance``. Titles without plot words have no mix.
     """
     words = materialize(plot_words(rows))
-    titles = words.count()
-    size = int(np.clip(titles // _TITLES_PER_WORD, *_VOCABULARY_BOUNDS))
-    vectorizer = learn_vocabulary(words, size, max(_MIN_FILLER_TITLES, int(_FILLER_SHARE * titles)))
-    vocabulary = np.array(vectorizer.vocabulary, dtype=object)
-    terms = F.unwrap_udt("features")["indices"].alias("terms")
-    vectors = vectorizer.transform(word_bags(words, vectorizer))
-    documents = materialize(vectors.select("title", terms))
-
-    # One row per word, and a last one that counts titles.
-    counts = np.random.default_rng(seed).gamma(100, size=(len(vocabulary) + 1, topics))
-    for _ in range(steps):
-        counts = _expected_counts(documents, counts)
-
-    themes = rows.sparkSession.createDataFrame(_describe(counts, vocabulary, words_per_topic))
-    return PlotTopics(themes, _mixes(documents, counts))
-
-
-def _mixer(counts: np.ndarray) -> Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]:
-    """A function from lists of terms to their mixes of topics and the weight of their words."""
-    smoothed = counts + _SMOOTHING
-    log_words, log_shares = np.log(smoothed[:-1] / smoothed[:-1].sum(axis=0)), np.log(smoothed[-1])
-
-    def mix(terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        lengths, flat = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
-        owner = np.repeat(np.arange(len(terms)), lengths)
-        weight = _FULL_WEIGHT_WORDS / np.maximum(lengths, _FULL_WEIGHT_WORDS)
-        evidence = [np.bincount(owner, column[flat], len(terms)) for column in log_words.T]
-        scores = np.column_stack(evidence) * weight[:, None] + log_shares
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True), weight
-
-    return mix
+    slots, names, users = _vocabulary(words)
+    terms = F.array_distinct(F.transform("words", slot_of)).alias("terms")
+    documents = materialize(word_bags(words).select("title", terms))
+
+    trust = users / (users + _HALF_WEIGHT_TITLES)
+    noise = np.random.default_rng(seed).gamma(10, 0.1, size=(topics, len(slots)))
+    model = _Mixture(slots, trust, noise * users * trust / topics, np.ones(topics))
+    fits = []
+    while len(fits) < 4 or fits[-1] - fits[-2] > max(min(tolerance, fits[-2] - fits[-3]), 1e-9):
+        model, fit = _improved(documents, model)
+        fits.append(fit)
+
+    themes = rows.sparkSession.createDataFrame(model.describe(names, words_per_topic))
+    return PlotTopics(themes, _mixes(documents, model))
+
+
+class _Mixture:
+    """The model that the weighted counts of each topic's ``words`` and ``titles`` imply."""
+
+    def __init__(self, slots: np.ndarray, trust: np.ndarray, words: np.ndarray, titles: np.ndarray):
+        self.slots, self.trust = slots, trust
+        words, titles = words + _SMOOTHING * trust, titles + _SMOOTHING
+        self.log_words = np.log(words / words.sum(axis=1, keepdims=True))
+        self.log_shares = np.log(titles / titles.sum())
+
+    def weighted(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word of every title, the title's row, the word's column and its weight."""
+        row = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
+        column = np.searchsorted(self.slots, terms.flatten().to_numpy())
+        excess = np.maximum(np.bincount(row, self.trust[column]) / _FULL_WEIGHT_WORDS, 1)
+        return row, column, self.trust[column] / excess[row]
+
+    def mix(self, row: np.ndarray, column: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+        """The probability of each topic for each title, and the titles' log likelihood."""
+        evidence = [np.bincount(row, own[column] * weight) for own in self.log_words]
+        scores = np.array(evidence) + self.log_shares[:, None]
+        likelihoods = np.logaddexp.reduce(scores)
+        return np.exp(scores - likelihoods), likelihoods.sum()
+
+    def describe(self, names: np.ndarray, words_per_topic: int) -> pa.Table:
+        """Name each topic by the words that add most to its divergence from all plots together."""
+        shares, own = np.exp(self.log_shares), np.exp(self.log_words)
+        telling = np.argsort(-own * np.log(own / (shares @ own)))[:, :words_per_topic]
+        return pa.table(
+            {
+                "topic": np.arange(len(shares), dtype=np.int32),
+                "share": shares,
+                "topic_words": [", ".join(names[columns]) for columns in telling],
+            }
+        )
+
+
+def _vocabulary(words: DataFrame) -> list[np.ndarray]:
+    """The slots in use, in order, each with its commonest word and how many titles use it."""
+    counts = words.select(F.explode("items").alias("word")).groupBy("word").count()
+    slots = counts.groupBy(slot_of(F.xxhash64("word")).alias("slot")).agg(
+        F.max(F.struct("count", "word"))["word"], F.sum("count")
+    )
+    return [values.to_numpy() for values in slots.toArrow().sort_by("slot")]
 
 
-def _expected_counts(documents: DataFrame, counts: np.ndarray) -> np.ndarray:
-    mix, shape = _mixer(counts), counts.shape
+def _improved(documents: DataFrame, model: _Mixture) -> tuple[_Mixture, float]:
+    """The model after one step, and the log likelihood per title before it."""
+    shape = model.log_words.shape
+    cells = math.prod(shape)
 
     def count(batches: Batches) -> Batches:
-        found = np.zeros(shape)
+        words, titles, fit = np.zeros(shape), np.zeros(shape[0]), 0.0
         for batch in batches:
-            terms = batch["terms"]
-            mixes, weight = mix(terms)
-            lengths, flat = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
-            for topic, column in enumerate(mixes.T):
-                found[:, topic] += np.bincount(flat, np.repeat(column * weight, lengths), shape[0])
-            found[-1] += mixes.sum(axis=0)
-        yield pa.record_batch({"cell": np.arange(found.size), "mass": found.ravel()})
-
-    cells = documents.select("terms").mapInArrow(count, "cell bigint, mass double")
-    cell, mass = cells.groupBy("cell").sum("mass").toArrow().columns
-    return np.bincount(cell.to_numpy(), mass.to_numpy(), counts.size).reshape(shape)
-
-
-def _mixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    mix = _mixer(counts)
-
+            row, column, weight = model.weighted(batch["terms"])
+            mixes, likelihood = model.mix(row, column, weight)
+            words += [np.bincount(column, own[row] * weight, shape[1]) for own in mixes]
+            titles += mixes.sum(axis=1)
+            fit += likelihood
+        sums = np.concatenate([words.ravel(), titles, [fit]])
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "mass": sums[sums != 0]})
+
+    parts = documents.select("terms").mapInArrow(count, "cell bigint, mass double")
+    cell, mass = parts.groupBy("cell").sum("mass").toArrow().columns
+    sums = np.bincount(cell.to_numpy(), mass.to_numpy(), cells + shape[0] + 1)
+    words, titles = sums[:cells].reshape(shape), sums[cells:-1]
+    return _Mixture(model.slots, model.trust, words, titles), sums[-1] / max(titles.sum(), 1)
+
+
+def _mixes(documents: DataFrame, model: _Mixture) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in batches:
-            mixes, _ = mix(batch["terms"])
-            row, topic = np.indices(mixes.shape, dtype=np.int32).reshape(2, -1)
+            mixes, _ = model.mix(*model.weighted(batch["terms"]))
+            topic, row = np.indices(mixes.shape, dtype=np.int32).reshape(2, -1)
             title = batch["title"].take(row)
             yield pa.record_batch({"title": title, "topic": topic, "weight": mixes.ravel()})
 
     return documents.mapInArrow(assign, "title string, topic int, weight double")
 
 
-def _describe(counts: np.ndarray, vocabulary: np.ndarray, words_per_topic: int) -> pa.Table:
-    """Name each topic by the words that add most to its divergence from all plots together."""
-    smoothed = counts + _SMOOTHING
-    words, titles = smoothed[:-1], smoothed[-1]
-    own, overall = words / words.sum(axis=0), words.sum(axis=1, keepdims=True) / words.sum()
-    telling = np.argsort(-own * np.log(own / overall), axis=0)[:words_per_topic].T
-    return pa.table(
-        {
-            "topic": np.arange(len(titles), dtype=np.int32),
-            "share": titles / titles.sum(),
-            "topic_words": [", ".join(vocabulary[indices]) for indices in telling],
-        }
-    )
-
-
 def query_plot_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 16
 ) -> DataFrame:
-    """The themes that make up at least an even share of each title, with their words.
+    """Each title's whole mix of themes, with their words.
 
     The table of themes is saved to ``output_dir``.
     """
     found = find_topics(read_table(spark, data_dir, "catalogue", spread=True), topics)
     # One row per topic.
     themes = F.broadcast(write_table(found.themes, output_dir or new_folder(spark, "topics")))
-    leading = found.mixes.where(F.col("weight") >= 1 / topics)
-    return leading.join(themes, "topic").select("title", "topic", "weight", "topic_words")
+    return found.mixes.join(themes, "topic").select("title", "topic", "weight", "topic_words")

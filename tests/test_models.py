@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -85,12 +86,42 @@ def test_maturity_model_ranks_adult_titles_first(spark, medium_dir, tmp_path):
     assert sorted(row.title for row in scored if 0 <= row.mature_probability <= 1) == NEW_TITLES
 
 
-@pytest.mark.parametrize(
-    "train", [rating.train_rating_model, genre.train_genre_model, maturity.train_maturity_model]
-)
-def test_training_needs_examples(spark, train):
-    with pytest.raises(ValueError, match="to learn from"):
-        train(clean_listings(frame(spark, [listing("Nothing Known")])))
+def test_without_examples_a_saved_model_gives_a_neutral_answer(spark, tmp_path):
+    title = next(name for name in map(str, range(99)) if is_held_out(name))
+    rows = [listing(title, rating=7.0, votes="5", description="a plot")]
+    write_parquet(rows, CATALOGUE, tmp_path / "catalogue.parquet")
+    new = clean_listings(frame(spark, NEW_ROWS))
+    for query, predict, answer in (
+        (rating.query_rating_prediction, rating.predict_ratings, 5.5),
+        (genre.query_genre_prediction, genre.predict_genres, "Unknown"),
+        (maturity.query_mature_content_prediction, maturity.predict_maturity, 0.5),
+    ):
+        found = query(spark, str(tmp_path), str(tmp_path / "model")).collect()
+        assert [(row.title, row[-1]) for row in found] == [(title, answer)]
+        scored = predict(PipelineModel.load(str(tmp_path / "model")), new)
+        assert {row[-1] for row in scored.collect()} == {answer}
+
+
+def test_rare_words_count(spark):
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrsvwxz", repeat=3)]
+    common, telling = words[:5000], {"R": words[5000:5100], "G": words[5100:5200]}
+    plots = {
+        (kind, n): " ".join([word for index, word in enumerate(common) if index % 5 != n] + own)
+        for kind, own in telling.items()
+        for n in range(5)
+    }
+    rows = [
+        listing(f"{kind}{n}", genre=kind, certificate=kind, description=plot)
+        for (kind, n), plot in plots.items()
+    ]
+    # These rows make one title heavy enough for its words to be pooled in blocks.
+    rows += [rows[0]] * 20
+    new = frame(spark, [listing(kind, description=" ".join(own)) for kind, own in telling.items()])
+    genres = genre.predict_genres(genre.train_genre_model(frame(spark, rows)), new)
+    assert {row.title: row.predicted_genre for row in genres.collect()} == {"R": "R", "G": "G"}
+    odds = maturity.predict_maturity(maturity.train_maturity_model(frame(spark, rows)), new)
+    general, adult = (row.mature_probability for row in odds.sort("title").collect())
+    assert general < 0.4 < 0.6 < adult
 
 
 def test_segments_explain_most_of_the_variance(spark, small_dir, tmp_path):
@@ -131,7 +162,12 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     write_parquet(rows, CATALOGUE, tmp_path / "catalogue.parquet")
     found = topics.query_plot_topics(spark, str(tmp_path), topics=2).collect()
 
-    assert len(found) == 60
-    for row in found:
-        assert 0.8 < row.weight <= 1
+    leading = [row for row in found if row.weight > 0.8]
+    assert len(found) == 120 and len(leading) == 60
+    for row in leading:
+        assert sum(other.weight for other in found if other.title == row.title) == pytest.approx(1)
         assert all(word in themes[row.title[:3]] for word in row.topic_words.split(", "))
+
+
+def test_no_plots_give_no_topics(spark):
+    assert topics.find_topics(frame(spark, [listing("Silent")])).mixes.collect() == []
