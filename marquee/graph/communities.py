@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.graph.network import Network
+from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
 from marquee.operators.pairs import both_directions, suffixed
 from marquee.operators.ranking import best_per_key
 from marquee.sources.scratch import materialize
@@ -22,7 +23,7 @@ class _Division:
 
 
 def find_communities(network: Network, min_gain: float = 0.1) -> DataFrame:
-    """Each linked ``node`` with the lowest node of its community, ``root``, and its size.
+    """Each linked ``node`` with the first name in its ``community``, and the ``community_size``.
 
     Groups and nodes take turns to join the community they are tied to most beyond chance, so no
     two neighbours ever move at once (Barber and Clark, 2009). Between votes, communities merge
@@ -31,44 +32,37 @@ def find_communities(network: Network, min_gain: float = 0.1) -> DataFrame:
     does not depend on how the data is partitioned.
     """
     weighted = network.memberships.select("node", "group", (F.col("size") - 1).alias("weight"))
-    members = materialize(weighted.join(network.strengths().drop("groups"), "node"))
+    members = materialize(network.join(weighted, network.strengths().drop("groups"), "node"))
     total = float(members.agg(F.sum("weight")).first()[0] or 1)
     group_strength = F.col("weight") * (F.col("weight") + 1)
 
     def nodes_vote(labelled: DataFrame) -> _Division:
-        return _divide(members, _vote(labelled, "node", F.col("strength"), total), total)
+        labels = materialize(_vote(labelled, "node", F.col("strength"), total))
+        return _divide(labels, network.join(members, labels, "node"), total)
 
     best = nodes_vote(members.withColumn("community", F.col("group")))
     while True:
-        merged = members.join(_merge(best, total), "node")
+        merged = network.join(members, _merge(best, total), "node")
         groups = _vote(merged, "group", group_strength, total)
-        division = nodes_vote(members.join(groups, "group"))
+        division = nodes_vote(network.join(members, groups, "group"))
         gain = division.modularity - best.modularity
         if gain > 0:
             best = division
         if gain <= min_gain * abs(best.modularity):
-            break
-
-    communities = best.labels.groupBy("community").agg(
-        F.min("node").alias("root"), F.count("*").alias("community_size")
-    )
-    return best.labels.join(communities, "community").drop("community")
+            return network.with_leaders(best.labels, "community")
 
 
 def _vote(labelled: DataFrame, voter: str, strength: Column, total: float) -> DataFrame:
     """The community that each voter's memberships favour most beyond chance."""
-    ties = labelled.groupBy(voter, strength.alias("own"), "community").agg(
-        F.sum("weight").alias("tie")
-    )
-    volumes = ties.groupBy("community").agg(F.sum("tie").alias("volume"))
-    gain = F.col("tie") - F.col("own") * (F.col("volume") / total)
-    options = ties.join(volumes, "community").select(voter, "community", gain.alias("gain"))
+    votes = labelled.groupBy(voter, strength.alias("own"), "community")
+    ties = materialize(votes.agg(F.sum("weight").alias("tie")))
+    volumes = ties.groupBy("community").agg(F.sum("tie").alias("volume"), F.count("*").alias("ties"))
+    gain = (F.col("tie") - F.col("own") * (F.col("volume") / total)).alias("gain")
+    options = join_summary(ties, volumes, ["community"], "ties").select(voter, "community", gain)
     return best_per_key(options, [voter], [F.desc("gain"), "community"]).drop("gain")
 
 
-def _divide(members: DataFrame, labels: DataFrame, total: float) -> _Division:
-    labels = materialize(labels)
-    labelled = members.join(labels, "node")
+def _divide(labels: DataFrame, labelled: DataFrame, total: float) -> _Division:
     counts = materialize(labelled.groupBy("group", "weight", "community").count())
     count, volume = F.col("count"), F.col("volume")
     volumes = counts.groupBy("community").agg(
@@ -87,26 +81,26 @@ def _merge(division: _Division, total: float) -> DataFrame:
     """
     counts = division.counts.drop("weight")
     leaders = best_per_key(counts, ["group"], [F.desc("count"), "community"])
-    contacts = (
-        suffixed(counts, ["group"], "1")
-        .join(suffixed(leaders, ["group"], "2"), "group")
-        .where("community1 != community2")
-    )
-    options = (
-        both_directions(contacts, "community1", "community2")
+    sides = suffixed(counts, ["group"], "1"), suffixed(leaders, ["group"], "2")
+    contacts = join_evenly(*sides, "group")
+    ties = materialize(
+        both_directions(contacts.where("community1 != community2"), "community1", "community2")
         .groupBy("community1", "community2")
         .agg(F.sum(F.col("count1") * F.col("count2")).alias("tie"))
-        .join(suffixed(division.volumes, [], "1"), "community1")
-        .join(suffixed(division.volumes, [], "2"), "community2")
-        .withColumn("gain", F.col("tie") - F.col("volume1") * (F.col("volume2") / total))
-        .where("gain > 0")
     )
+    options = ties
+    for side in "12":
+        key = [f"community{side}"]
+        volumes = suffixed(division.volumes, [], side)
+        options = join_hot_keys(options, volumes, key, crowded_keys(ties, key))
+    gain = F.col("tie") - F.col("volume1") * (F.col("volume2") / total)
+    options = options.withColumn("gain", gain).where("gain > 0")
     wishes = materialize(
         best_per_key(options, ["community1"], [F.desc("gain"), "community2"])
         .where("volume1 < volume2 OR (volume1 = volume2 AND community2 < community1)")
         .select(F.col("community1").alias("community"), F.col("community2").alias("target"))
     )
-    moves = wishes.join(wishes.select(F.col("community").alias("target")), "target", "anti")
-    return division.labels.join(moves, "community", "left").select(
+    moves = join_evenly(wishes, wishes.select(F.col("community").alias("target")), "target", "anti")
+    return join_evenly(division.labels, moves, "community", "left").select(
         "node", F.coalesce("target", "community").alias("community")
     )

@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.concurrency import side_by_side
+from marquee.operators.joins import crowded_keys, hot_keys, join_hot_keys, join_summary
 from marquee.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from marquee.sources.scratch import ScratchTable
 
@@ -85,17 +86,37 @@ class Network:
             partial(numbered, "name", "node", "groups", 1),
             partial(numbered, "label", "group", "size", 2),
         )
-        joined = pairs.rows.join(names.rows, "name").join(groups.rows, "label")
+        joined = pairs.rows
+        for numbers, key, count in ((names.rows, "name", "groups"), (groups.rows, "label", "size")):
+            joined = join_hot_keys(joined, numbers, [key], hot_keys(numbers, [key], count))
         memberships = ScratchTable(joined.select("node", "group", "groups", "size"))
         pairs.discard()
         groups.discard()
         return cls(names.rows, memberships.rows)
 
+    def join(self, rows: DataFrame, values: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join memberships to values by ``node`` or ``group``, splitting hubs and giant groups."""
+        return join_hot_keys(rows, values, [key], self._hot_keys[key], how, ["node", "group"])
+
+    @cached_property
+    def _hot_keys(self) -> dict[str, DataFrame | None]:
+        return {key: crowded_keys(self.memberships, [key]) for key in ("node", "group")}
+
     def named(self, rows: DataFrame, name: str, node: str = "node") -> DataFrame:
         """Replace the numbers in the column ``node`` by a first column of names."""
         names = self.names.select(F.col("name").alias(name), F.col("node").alias(node))
         return names.join(rows, node).drop(node)
 
+    def with_leaders(self, labels: DataFrame, label: str) -> DataFrame:
+        """Replace each node's ``label`` by the first name among the nodes that share it.
+
+        Their number is added as ``<label>_size``.
+        """
+        size = f"{label}_size"
+        labels = labels.select("node", F.col(label).alias("label"))
+        sets = labels.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias(size))
+        return join_summary(labels, self.named(sets, label, "first"), ["label"], size).drop("label")
+
     def strengths(self) -> DataFrame:
         """Each linked node's ``strength``, the sum of its link weights, and its ``groups``.
 

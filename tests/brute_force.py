@@ -93,6 +93,29 @@ def betweenness(graph):
     return scores
 
 
+def brandes(graph):
+    """Exact betweenness by one accumulation per source, for graphs of a few thousand names."""
+    linked = {name: index for index, name in enumerate(filter(graph.get, graph))}
+    edges = [(linked[a], linked[b], titles) for a in linked for b, titles in graph[a].items()]
+    tail, head, titles = np.array(edges).T
+    degrees = np.bincount(tail)
+    ends, scores = np.cumsum(degrees), np.zeros(len(linked))
+    for source in linked.values():
+        paths, owed = np.zeros((2, len(linked)))
+        paths[source], level, steps = 1, [source], []
+        while len(level):
+            own = degrees[level]
+            step = np.repeat(ends[level] - np.cumsum(own), own) + np.arange(own.sum())
+            steps.append(step := step[paths[head[step]] == 0])
+            arriving = np.bincount(head[step], paths[tail[step]] * titles[step], len(linked))
+            paths, level = paths + arriving, np.flatnonzero(arriving)
+        for step in steps[:0:-1]:
+            part = titles[step] * paths[tail[step]] / paths[head[step]]
+            owed += np.bincount(tail[step], part * (1 + owed[head[step]]), len(linked))
+        scores += owed / 2
+    return dict(zip(linked, scores.tolist()))
+
+
 def modularity(graph, community):
     volumes, inside = Counter(), 0
     for name, label in community.items():
