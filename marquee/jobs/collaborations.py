@@ -21,12 +21,15 @@ class CollaborationStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.credits = StoredTable(spark, f"{folder}/credits", "title string, actor string")
+        self.credits = StoredTable(
+            spark, f"{folder}/credits", "title string, actor string", found_by=["title"]
+        )
         self.pairs = StoredTable(
             spark,
             f"{folder}/pairs",
             "Actor1 string, Actor2 string, collaboration_count bigint",
             PAIR_KEY,
+            found_by=["Actor1"],
         )
 
     def rebuild(self, rows: DataFrame) -> None:

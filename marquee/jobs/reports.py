@@ -2,7 +2,8 @@
 
 Every run leaves a numbered marker in ``<output_dir>/_runs``, and stamps each output with its
 number once the output is whole. That is how a resumed run tells finished outputs from
-half-written ones, and from whole but stale ones that an earlier edition left behind.
+half-written ones, and from whole but stale ones that an earlier edition left behind. The marker
+also holds a digest of the cleaned rows, so outputs of different inputs are never mixed.
 """
 
 from collections import defaultdict
@@ -20,7 +21,7 @@ from marquee.plans.listings import clean_listings, movie_figures, work_figures
 from marquee.sources import files
 from marquee.sources.csv_files import read_csv, write_csv
 from marquee.sources.exports import read_exports, unpack_exports
-from marquee.sources.scratch import ScratchTable, checkpoint, new_folder
+from marquee.sources.scratch import ScratchTable, checkpoint, new_folder, scratch_folder
 from marquee.sources.tables import read_table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -70,16 +71,18 @@ class _RunLog:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._output_dir = output_dir
-        runs = [name.split(".") for name in files.child_names(spark, f"{output_dir}/_runs")]
-        self._last = max((int(number) for number, _ in runs), default=0)
-        self._edition = max((int(number) for number, kind in runs if kind == "fresh"), default=0)
+        names = [name.split(".") for name in files.child_names(spark, f"{output_dir}/_runs")]
+        runs = [(int(number), kind, "".join(digest)) for number, kind, *digest in names]
+        self._last = max((number for number, _, _ in runs), default=0)
+        fresh = ((number, digest) for number, kind, digest in runs if kind == "fresh")
+        self._edition, self._digest = max(fresh, default=(0, None))
 
-    def begin(self, resume: bool) -> None:
+    def begin(self, resume: bool, digest: str) -> None:
         self._last += 1
-        if not (resume and self._edition):
+        if not resume or digest != self._digest:
             self._edition = self._last
         kind = "fresh" if self._edition == self._last else "resumed"
-        files.touch(self._spark, f"{self._output_dir}/_runs/{self._last}.{kind}")
+        files.touch(self._spark, f"{self._output_dir}/_runs/{self._last}.{kind}.{digest}")
 
     def stamp(self, output: Output) -> None:
         files.touch(self._spark, self._stamp_path(output, self._last))
@@ -115,19 +118,18 @@ def write_reports(
 ) -> None:
     """Write the reports of a raw catalogue, replacing earlier ones.
 
-    With ``resume``, outputs that the interrupted run completed are left untouched.
+    With ``resume``, outputs that the interrupted run completed are left untouched, unless the
+    catalogue has changed since; then all are written afresh.
     ``single_files`` makes one file even of the outputs that grow with the catalogue.
     """
     spark = raw.sparkSession
+    cleaned = ScratchTable(clean_listings(raw))
     log = _RunLog(spark, output_dir)
-    log.begin(resume)
+    log.begin(resume, _digest(cleaned.rows))
     pending = defaultdict(list)
     for output in outputs:
         if log.written_in(output) is None:
             pending[output.stage].append(output)
-    if not pending:
-        return
-    cleaned = ScratchTable(clean_listings(raw))
 
     def write_stage(stage: Step) -> None:
         rows = stage(cleaned.rows)
@@ -142,6 +144,13 @@ def write_reports(
     cleaned.discard()
 
 
+def _digest(rows: DataFrame) -> str:
+    """A checksum of all rows that does not depend on their order."""
+    # JSON keeps the place of a null, which a hash of the bare columns would skip.
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
+
+
 def summarize_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """Read the outputs back: ``row_count``, ``check_total`` and ``written_in_run`` for each."""
     log = _RunLog(spark, output_dir)
@@ -170,7 +179,7 @@ def query_report_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack the archived CSV exports, write all ten reports for them and sum up the files."""
-    exports = new_folder(spark, "exports")
+    exports = scratch_folder(spark, "exports")
     output_dir = output_dir or new_folder(spark, "reports")
     unpack_exports(read_table(spark, data_dir, "export_files", spread=True), exports)
     run_report_job(spark, exports, output_dir)

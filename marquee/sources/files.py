@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def row_group_count(spark: SparkSession, path: str) -> int | None:
     """The row groups in a Parquet file, from its footer; ``None`` for a folder."""
     system, location = resolve(spark, path)

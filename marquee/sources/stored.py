@@ -1,26 +1,31 @@
 """Parquet tables that change in numbered, all-or-nothing versions.
 
 A version is a folder that is written once and counts when its marker appears in ``_commits``,
-so a stop at any moment leaves the last complete table readable. It holds either the whole
-table or only new and changed rows. One writer at a time is assumed. Nothing is ever deleted:
-versions before the latest whole one can go to whatever retention rule the storage has.
+so a stop at any moment leaves the last complete table readable. It holds new and changed rows,
+and may take the place of the latest versions before it, or of all. One writer at a time is
+assumed. Nothing is ever deleted: replaced versions can go to the storage's retention rule.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from marquee.operators.joins import join_matching_nulls
 from marquee.operators.ranking import best_per_key
 from marquee.sources import files
 
-# After this many partial versions, an upsert writes the whole table to keep reads short.
+# Beyond this many live versions, an upsert merges the latest ones to keep reads short.
 COMPACT_AFTER = 32
 
 _WHOLE = "whole"
-_PART = "part"
+
+# Rows that are looked up lie sorted by a hash bucket, in row groups that a scan can skip. A lookup
+# of more buckets than are listed would touch most row groups, and simply scans.
+_BUCKETS = 2**20
+_MAX_LISTED_BUCKETS = 2**14
+_ROW_GROUP_BYTES = 2**20
 
 
 class StoredTable:
@@ -28,6 +33,7 @@ class StoredTable:
 
     Reads take ``before`` to see the table as it was ahead of a version. A job that updates
     several tables uses this to redo an interrupted update from the same starting point.
+    ``found_by`` names columns that every :meth:`lookup` has, and lets it skip unrelated rows.
     """
 
     def __init__(
@@ -36,13 +42,16 @@ class StoredTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
+        found_by: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
     ):
         self.path = path
         self.keys = list(keys)
         self._spark = spark
         self._file_schema = StructType.fromDDL(schema).add("_version", LongType())
+        self._found_by = list(found_by)
         self._compact_after = compact_after
+        self._own_commits: dict[int, str] | None = None
 
     def next_version(self) -> int:
         """One more than the latest complete version; 0 for a new table."""
@@ -50,69 +59,113 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders(before)
-        if not self.keys or len(folders) < 2:
-            return self._scan(folders).drop("_version")
-        # The bulk of the table is only filtered; just the later changes are ranked.
-        changes = self._scan(folders[1:])
-        kept = join_matching_nulls(
-            self._scan(folders[:1]), changes.select(*self.keys), self.keys, "anti"
-        )
-        return kept.unionByName(self._newest(changes, len(folders) - 1)).drop("_version")
+        return self._current(self._live_versions(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in all of its columns.
 
         Those columns must never change for a key. Rows are matched before they are ranked.
         """
-        folders = self._live_folders(before)
-        found = join_matching_nulls(self._scan(folders), wanted, wanted.columns, "semi")
-        return self._newest(found, len(folders)).drop("_version")
+        names = self._live_versions(before)
+        nearby = self._scan(names, self._in_buckets_of(wanted) if names else None)
+        found = join_matching_nulls(nearby, wanted, wanted.columns, "semi")
+        return self._newest(found, len(names)).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, version, _WHOLE)
+        self._commit(rows, self.next_version() if version is None else version, since=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, each replacing the stored row of its key. No key may come twice."""
-        if self.keys and len(self._live_folders(version)) > self._compact_after:
-            kept = join_matching_nulls(self.read(version), rows, self.keys, "anti")
-            self._commit(kept.unionByName(rows.select(*kept.columns)), version, _WHOLE)
-        else:
-            self._commit(rows, version, _PART)
-
-    def _commit(self, rows: DataFrame, version: int | None, kind: str) -> None:
         version = self.next_version() if version is None else version
-        redone = self._commits().get(version)
-        attempt = int(redone.split("-")[1]) + 1 if redone else 0
-        name = f"{version:012d}-{attempt:04d}-{kind}"
-        stamped = rows.withColumn("_version", F.lit(version))
+        names, since = self._live_versions(version), version
+        if len(names) > self._compact_after:
+            names = self._worth_merging(names)
+            kept, since = self._current(names), _span(names[0])[0]
+            if self.keys:
+                kept = join_matching_nulls(kept, rows, self.keys, "anti")
+            rows = kept.unionByName(rows.select(*kept.columns))
+        self._commit(rows, version, since)
+
+    def _worth_merging(self, names: list[str]) -> list[str]:
+        """The latest versions, back to the oldest that is no larger than all after it together.
+
+        A row is thus rewritten only when the data around it has doubled.
+        """
+        sizes = [files.total_bytes(self._spark, f"{self.path}/{name}") for name in names]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        return names[next(outgrown, -1) :]
+
+    def _commit(self, rows: DataFrame, version: int, since: int) -> None:
+        """Write the version that takes the place of all from ``since`` on."""
+        commits = self._commits()
+        attempt = int(commits[version].split("-")[1]) + 1 if version in commits else 0
+        name = f"{version:012d}-{attempt:04d}-{since or _WHOLE}"
         typed = [F.col(field.name).cast(field.dataType) for field in self._file_schema]
-        stamped.select(*typed).write.parquet(f"{self.path}/{name}", mode="overwrite")
+        rows, options = rows.withColumn("_version", F.lit(version)).select(*typed), {}
+        if self._found_by:
+            rows = rows.withColumn("_bucket", self._bucket()).sort("_bucket", *rows.columns)
+            options = {"parquet.block.size": _ROW_GROUP_BYTES}
+        rows.write.options(**options).parquet(f"{self.path}/{name}", mode="overwrite")
+        # The only writer knows its commits without listing them, unless this one fails halfway.
+        self._own_commits = None
         files.touch(self._spark, f"{self.path}/_commits/{name}")
+        self._own_commits = dict(sorted({**commits, version: name}.items()))
 
     def _commits(self) -> dict[int, str]:
         """The folder name of each complete version, from its latest attempt."""
+        if self._own_commits is not None:
+            return self._own_commits
         names = files.child_names(self._spark, f"{self.path}/_commits")
-        return {int(name.split("-")[0]): name for name in names}
+        return {_span(name)[1]: name for name in names}
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The folders of the latest whole version and of the parts that follow it."""
-        folders = []
+    def _live_versions(self, before: int | None) -> list[str]:
+        """The folder names of the versions that no later one has taken the place of."""
+        names = []
         for version, name in self._commits().items():
             if before is None or version < before:
-                if name.endswith(_WHOLE):
-                    folders.clear()
-                folders.append(f"{self.path}/{name}")
-        return folders
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+                while names and _span(names[-1])[1] >= _span(name)[0]:
+                    names.pop()
+                names.append(name)
+        return names
+
+    def _current(self, names: Sequence[str]) -> DataFrame:
+        if not self.keys or len(names) < 2:
+            return self._scan(names).drop("_version")
+        # The bulk of the table is only filtered; just the later changes are ranked.
+        changes = self._scan(names[1:])
+        kept = join_matching_nulls(
+            self._scan(names[:1]), changes.select(*self.keys), self.keys, "anti"
+        )
+        return kept.unionByName(self._newest(changes, len(names) - 1)).drop("_version")
+
+    def _bucket(self) -> Column:
+        typed = (F.col(name).cast(self._file_schema[name].dataType) for name in self._found_by)
+        return F.pmod(F.hash(*typed), F.lit(_BUCKETS))
+
+    def _in_buckets_of(self, wanted: DataFrame) -> str | None:
+        if not self._found_by:
+            return None
+        buckets = wanted.select(self._bucket()).distinct().take(_MAX_LISTED_BUCKETS + 1)
+        if len(buckets) > _MAX_LISTED_BUCKETS:
+            return None
+        return f"_bucket IN ({', '.join(str(row[0]) for row in buckets) or 'NULL'})"
+
+    def _scan(self, names: Sequence[str], buckets: str | None = None) -> DataFrame:
+        if not names:
             # The limit lets the optimizer see that the table is empty.
             return self._spark.createDataFrame([], self._file_schema).limit(0)
-        return self._spark.read.schema(self._file_schema).parquet(*folders)
+        schema = StructType([*self._file_schema]).add("_bucket", IntegerType())
+        rows = self._spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        return rows.where(buckets or "true").drop("_bucket")
 
     def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
         if not self.keys or versions < 2:
             return rows
         return best_per_key(rows, self.keys, [F.desc("_version")])
+
+
+def _span(name: str) -> tuple[int, int]:
+    """The first and the last version whose rows a folder stands for."""
+    version, _, since = name.split("-")
+    return 0 if since == _WHOLE else int(since if since.isdigit() else version), int(version)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.plans.listings import clean_listings
 from marquee.schema import SCRAPE_FEED
 from marquee.session import listing_settings, overridden
+from marquee.sources import files
 from marquee.sources.scratch import ScratchTable
 from marquee.sources.stored import StoredTable
 
@@ -34,7 +35,8 @@ class StreamJob(ABC):
 
     Batch n writes version n of each table and reads them only as they were before n, and
     ``table`` is written last. A batch that is repeated after a stop therefore either finds its
-    work done or does the same work again, so every row counts exactly once.
+    work done or does the same work again, so every row counts exactly once. That holds only for
+    the checkpoint that filled the tables, so a stream with any other refuses to touch them.
 
     No watermark is set: a scrape, or a repeat of one, may come arbitrarily late.
     """
@@ -42,11 +44,12 @@ class StreamJob(ABC):
     output_mode = "update"
     schema: str
     keys: Sequence[str] = ()
+    found_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = StoredTable(spark, f"{folder}/table", self.schema, self.keys, self.found_by)
 
     def source(self, inbox: str, files_per_batch: int) -> DataFrame:
         """The input stream: by default, cleaned scrapes from Parquet files."""
@@ -89,7 +92,20 @@ class StreamJob(ABC):
         with overridden(self.spark, listing_settings(self.spark)):
             self.start(inbox, every, files_per_batch).awaitTermination()
 
+    def _claim_table(self) -> None:
+        """Note the id of the stream that writes first. Each checkpoint has an id of its own."""
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owners = files.child_names(self.spark, f"{self.table.path}/_stream")
+        if not owners:
+            files.touch(self.spark, f"{self.table.path}/_stream/{stream}")
+        elif owners != [stream]:
+            raise RuntimeError(
+                f"{self.table.path} was filled from another checkpoint: "
+                "restore that one, or start again in a new folder"
+            )
+
     def _write_once(self, batch: DataFrame, version: int) -> None:
+        self._claim_table()
         if version < self.table.next_version():
             # Spark's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()

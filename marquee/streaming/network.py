@@ -23,6 +23,7 @@ class Collaborations(MergingJob):
     output_mode = "append"
     schema = "Actor1 string, Actor2 string, collaboration_count bigint, first_met timestamp_ntz"
     keys = PAIR_KEY
+    found_by = ("Actor1",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -31,6 +32,7 @@ class Collaborations(MergingJob):
             f"{folder}/credits",
             "title string, actor string, joined timestamp_ntz",
             _CREDIT_KEY,
+            found_by=["title"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:

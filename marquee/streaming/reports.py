@@ -47,6 +47,7 @@ class TypeTrends(MergingJob):
             f"{folder}/works",
             "title string, type string, year int, rating double, votes int",
             WORK_KEY,
+            found_by=WORK_KEY,
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -172,6 +173,7 @@ class GemChanges(MergingJob):
         "rating double, votes int, change string"
     )
     keys = ("scrape_id",)
+    found_by = ("title", "year")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         movies = having(movies_only(stream), "title", "rating", "votes")

@@ -88,3 +88,11 @@ def test_a_resumed_run_replaces_torn_and_stale_outputs_only(spark, odd_dir, tmp_
     summary = summarize_reports(spark, folder).checkpoint()
     assert {row.output_name for row in summary.collect() if row.written_in_run == 2} == redone
     assert_matches_sql(summary.drop("written_in_run"), output_totals("catalogue"), odd_dir)
+
+
+def test_a_resumed_run_on_changed_input_starts_afresh(spark, odd_dir, tmp_path):
+    catalogue = read_table(spark, odd_dir, "catalogue")
+    write_reports(catalogue.where("rating > 5"), str(tmp_path), outputs=OUTPUTS[:2])
+    write_reports(catalogue, str(tmp_path), resume=True)
+    summary = summarize_reports(spark, str(tmp_path)).drop("written_in_run")
+    assert_matches_sql(summary, output_totals("catalogue"), odd_dir)

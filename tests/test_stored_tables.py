@@ -38,6 +38,17 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, tmp_path):
     assert sorted(rows_of(table.lookup(wanted)), key=str) == [(1, -3), (None, 5)]
 
 
+def test_compaction_merges_small_versions_and_leaves_a_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", compact_after=3)
+    table.replace(spark.range(100_000))
+    for number in range(1, 9):
+        table.upsert(spark.range(-number, 1 - number, numPartitions=1))
+    rows = StoredTable(spark, str(tmp_path), "id bigint").read()
+    assert rows.agg(F.count("*"), F.min("id")).first() == (100_008, -8)
+    folders = sorted({path.split("/")[-2] for path in rows.inputFiles()})
+    assert len(folders) <= 4 and folders[0].startswith("0" * 12)
+
+
 def test_a_redone_version_supersedes_its_first_attempt(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2))

@@ -1,8 +1,10 @@
 """Streams reach the batch result whatever the arrival order and wherever they are stopped."""
 
 import random
+import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marquee.plans.listings import read_listings
 from marquee.schema import SCRAPE_FEED
@@ -61,3 +63,13 @@ def test_each_export_loads_once(spark, odd_dir, tmp_path):
     job = ingest.ExportIngest(spark, str(tmp_path / "job"))
     run_with_two_stops(job, inbox, 4)
     assert_matches_sql(job.result(), results_sql.STREAM_CSV_FOLDER, odd_dir)
+
+
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, odd_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{odd_dir}/scrape_feed.parquet", inbox)
+    ingest.ScrapeIngest(spark, str(tmp_path / "job")).run(str(inbox))
+    shutil.copytree(tmp_path / "job" / "table", tmp_path / "restored" / "table")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        ingest.ScrapeIngest(spark, str(tmp_path / "restored")).run(str(inbox))
