@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
 from marquee.operators.pairs import pairs_within
 from marquee.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def overlapping_sets(
 ) -> DataFrame:
     """All pairs of owners whose sets share ``min_shared`` elements and reach ``min_jaccard``.
 
-    ``members`` holds distinct non-null pairs and is read twice. The result has ``owner1``,
+    ``members`` holds distinct non-null pairs and should be stored. The result has ``owner1``,
     ``owner2``, ``shared`` and ``jaccard``. Side 1 is the smaller set, or else the lesser owner.
 
     Two sets that share k elements share one outside the k - 1 commonest of each. Owners
@@ -54,7 +55,7 @@ def overlapping_sets(
     tails = placed.where(~in_prefix).select(F.col("owner").alias("owner1"), "element")
     holders = placed.select(F.col("owner").alias("owner2"), "element", F.lit(True).alias("held"))
     return (
-        candidates.join(tails, "owner1", "left")
+        join_evenly(materialize(candidates), tails, "owner1", "left")
         .join(holders, ["owner2", "element"], "left")
         .groupBy(*pair, "in_prefixes")
         .agg((F.col("in_prefixes") + F.count("held")).alias("shared"))
@@ -71,7 +72,8 @@ def overlapping_sets(
 def shared_elements(pairs: DataFrame, members: DataFrame, owner: str, element: str) -> DataFrame:
     """One row per pair of ``owner1`` and ``owner2`` and ``element`` that both of them have."""
     first, second = (members.select(F.col(owner).alias(f"owner{side}"), element) for side in "12")
-    return pairs.join(first, "owner1").join(second, ["owner2", element], "semi")
+    offered = join_evenly(materialize(pairs), first, "owner1")
+    return offered.join(second, ["owner2", element], "semi")
 
 
 def _mark_prefixes(members: DataFrame, needed: Column) -> DataFrame:
@@ -82,8 +84,8 @@ def _mark_prefixes(members: DataFrame, needed: Column) -> DataFrame:
     Sets that are too small and elements with a single owner are left out.
     """
     tie_place = F.pmod(F.hash("element"), F.lit(_TIE_PLACES))
-    places = members.groupBy("element").agg((F.count("*") * _TIE_PLACES + tie_place).alias("place"))
-    placed = members.join(places, "element")
+    counted = join_summary(members, members.groupBy("element").count(), ["element"], "count")
+    placed = counted.withColumn("place", F.col("count") * _TIE_PLACES + tie_place).drop("count")
 
     own = Window.partitionBy("owner")
     from_commonest = F.sum("count").over(own.orderBy(F.desc("place")))
@@ -94,4 +96,5 @@ def _mark_prefixes(members: DataFrame, needed: Column) -> DataFrame:
         .where((F.col("tail") < needed) & (F.col("tail") + F.col("count") >= needed))
         .select("owner", "size", "tail", F.col("place").alias("cutoff"))
     )
-    return placed.where(F.col("place") >= 2 * _TIE_PLACES).join(cutoffs, "owner")
+    shared = placed.where(F.col("place") >= 2 * _TIE_PLACES)
+    return join_hot_keys(shared, cutoffs, ["owner"], crowded_keys(members, ["owner"]))

@@ -35,7 +35,7 @@ def join_in_tiles(
     sizes = sides.groupBy("_group").agg(
         F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
     )
-    return _join_tiles(left, right, keys, sizes, band_rows)
+    return _join_tiles(left, right, keys, sizes, band_rows).drop("_diagonal")
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], band_rows: int = BAND_ROWS) -> DataFrame:
@@ -43,10 +43,8 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], band_rows: int = BAND_ROW
 
     A filter on the result, such as ``member1 < member2``, becomes part of the join.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(
-        F.count("*").alias("left"), F.count("*").alias("right")
-    )
-    return _join_tiles(suffixed(rows, keys, "1"), suffixed(rows, keys, "2"), keys, sizes, band_rows)
+    sides = suffixed(rows, keys, "1"), suffixed(rows, keys, "2")
+    return _join_tiles(*sides, keys, _own_sizes(rows, keys), band_rows).drop("_diagonal")
 
 
 def cooccurrence(
@@ -58,10 +56,12 @@ def cooccurrence(
     """
     members = rows.select(F.col(group).alias("group"), F.col(member).alias("member"))
     members = members.where(F.col("group").isNotNull() & F.col("member").isNotNull()).distinct()
+    keys, ends = ["group"], ("member1", "member2")
+    sides = suffixed(members, keys, "1"), suffixed(members, keys, "2")
     return (
-        pairs_within(members, ["group"], band_rows)
-        .where(F.col("member1") < F.col("member2"))
-        .groupBy("member1", "member2")
+        _join_tiles(*sides, keys, _own_sizes(members, keys), band_rows, triangle=True)
+        .where(~F.col("_diagonal") | (F.col("member1") < F.col("member2")))
+        .groupBy(F.least(*ends).alias("member1"), F.greatest(*ends).alias("member2"))
         .agg(F.count("*").alias("shared_groups"))
     )
 
@@ -89,9 +89,23 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *others)
 
 
+def _own_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_group"))
+    return groups.agg(F.count("*").alias("left"), F.count("*").alias("right"))
+
+
 def _join_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sizes: DataFrame, band_rows: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    band_rows: int,
+    triangle: bool = False,
 ) -> DataFrame:
+    """The joined rows, and whether their tile lies on the ``_diagonal`` of its group's grid.
+
+    With ``triangle``, the tiles below the diagonal are left out; in a self-join they are mirrors.
+    """
     size = F.greatest("left", "right")
     grids = (
         sizes.where(size > band_rows)
@@ -106,11 +120,11 @@ def _join_tiles(
     group = F.xxhash64(*keys)
     left_bands, right_bands = (F.greatest(f"_{side}_bands", F.lit(1)) for side in ("left", "right"))
 
-    def tiled(rows: DataFrame, other_bands: Column, cell: Column) -> DataFrame:
+    def tiled(rows: DataFrame, other_bands: Column, cell: Column, *extra: Column) -> DataFrame:
         copies = (
             rows.join(F.broadcast(grids), group == F.col("_group"), "left")
-            .withColumn("_other_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
-            .select(*rows.columns, group.bitwiseXOR(cell).alias("_tile"))
+            .withColumn("_other_band", F.explode(other_bands))
+            .select(*rows.columns, group.bitwiseXOR(cell).alias("_tile"), *extra)
         )
         # A stated width keeps adaptive execution from merging tiles that only look small.
         return copies.repartition(shuffle_partitions(rows.sparkSession), "_tile")
@@ -119,8 +133,11 @@ def _join_tiles(
     right_band = F.pmod(F.hash(*right.columns), right_bands)
     other_band = F.col("_other_band")
     twins = {key: f"_right_{key}" for key in keys}
-    left = tiled(left, right_bands, left_band * right_bands + other_band)
-    right = tiled(right, left_bands, other_band * right_bands + right_band)
+    met_by_left = F.sequence(left_band if triangle else F.lit(0), right_bands - 1)
+    met_by_right = F.sequence(F.lit(0), right_band if triangle else left_bands - 1)
+    diagonal = (left_band == other_band).alias("_diagonal")
+    left = tiled(left, met_by_left, left_band * right_bands + other_band, diagonal)
+    right = tiled(right, met_by_right, other_band * right_bands + right_band)
     joined = left.join(right.withColumnsRenamed(twins).hint("merge"), "_tile")
     for key, twin in twins.items():
         # Tiles of two groups may share a number. Written as a range, this test stays out of the

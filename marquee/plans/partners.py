@@ -1,54 +1,99 @@
 """Who works with whom again and again.
 
 These analyses take *credits*: the stored, distinct pairs of ``title`` and ``actor``. They need
-only pairs that meet more than once, so none of them lists all pairs of the largest cast.
+only pairs that meet more than once, so none of them lists all pairs of the largest cast. The
+rankings also treat people with the same titles as one *team*, for casts that titles share.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_evenly, join_summary
 from marquee.operators.overlap import overlapping_sets, shared_elements
-from marquee.operators.pairs import both_directions, pairs_within
+from marquee.operators.pairs import both_directions, cooccurrence, pairs_within
 from marquee.operators.ranking import top_per_group
+from marquee.operators.twins import find_twins
 from marquee.plans.listings import having, title_actors
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import read_table
 
+# The pairs of a cast up to this size are cheap enough to list.
+SMALL_CAST = 64
+
 
 def store_credits(rows: DataFrame) -> DataFrame:
     """The credits of all listings that have a title, computed once."""
     return materialize(title_actors(having(rows, "title")))
 
 
-def top_collaborators(credits: DataFrame, limit: int = 3) -> DataFrame:
-    """Each person's most frequent partners, and the ``share`` of their titles made with each."""
+def top_collaborators(
+    credits: DataFrame, limit: int = 3, small_cast: int = SMALL_CAST
+) -> DataFrame:
+    """Each person's most frequent partners, and the ``share`` of their titles made with each.
+
+    People with the same large titles form a team. A partner who is met in no small title can only
+    place by being among the team's best by large titles alone, so only those are looked at.
+    """
     count = F.col("collaboration_count")
-    order = [count.desc(), "partner"]
-    pairs = both_directions(overlapping_sets(credits, "actor", "title", 2), "owner1", "owner2")
-    pairs = pairs.drop("jaccard").toDF("actor", "partner", "collaboration_count")
-    regular = materialize(top_per_group(pairs, ["actor"], order, limit))
-
-    # Free places go to partners met once. They rank by name, so only a cast's first names count.
-    first_names = top_per_group(credits, ["title"], ["actor"], limit + 1)
-    casual = (
-        credits.join(regular.where(F.col("rank") == limit), "actor", "anti")
-        .join(first_names.select("title", F.col("actor").alias("partner")), "title")
-        .where(F.col("actor") != F.col("partner"))
-        .select("actor", "partner", F.lit(1))
-    )
+    sized = materialize(join_summary(credits, credits.groupBy("title").count(), ["title"], "count"))
+    large = sized.where(F.col("count") > small_cast).drop("count")
+    teams = find_twins(large, "actor", "title").drop("weight")
+    titles = _titles_of_teams(large, teams)
+
+    met = materialize(cooccurrence(sized.where(F.col("count") <= small_cast), "title", "actor"))
+    in_teams = met
+    for side in "12":
+        own = teams.toDF(f"member{side}", f"owner{side}")
+        in_teams = materialize(join_evenly(in_teams, own, f"member{side}"))
+    in_large = shared_elements(in_teams, titles, "team", "title")
+    meetings = met.union(in_large.select("member1", "member2", F.lit(1)))
+    known = meetings.groupBy("member1", "member2").sum("shared_groups")
+
+    best = _best_of_teams(large, teams, titles, limit + 1)
+    offered = join_evenly(teams, best, "team").select("actor", "partner", count)
     partners = (
-        regular.drop("rank")
-        .union(casual)
+        offered.where(F.col("actor") != F.col("partner"))
+        .union(both_directions(known.toDF("one", "other", "titles"), "one", "other"))
         .groupBy("actor", "partner")
         .agg(F.max(count).alias("collaboration_count"))
     )
     return (
-        top_per_group(partners, ["actor"], order, limit)
+        top_per_group(partners, ["actor"], [count.desc(), "partner"], limit)
         .join(credits.groupBy("actor").count(), "actor")
         .select("actor", "rank", "partner", count, (count / F.col("count")).alias("share"))
     )
 
 
+def _titles_of_teams(credits: DataFrame, teams: DataFrame) -> DataFrame:
+    """The stored ``team`` and ``title`` of the credits of each team's first member."""
+    leaders = teams.where("actor = team").select("actor", "team")
+    return materialize(join_evenly(credits, leaders, "actor").select("team", "title"))
+
+
+def _first_names(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """Each group with its first few names as ``partner``."""
+    first = top_per_group(rows, [group], ["actor"], limit)
+    return first.select(group, F.col("actor").alias("partner"))
+
+
+def _best_of_teams(credits: DataFrame, teams: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
+    """For each ``team``, the people who have most of its titles, its own members included."""
+    others = both_directions(overlapping_sets(titles, "team", "title", 2), "owner1", "owner2")
+    itself = titles.groupBy("team").count().select("team", "team", "count")
+    pairs = materialize(others.drop("jaccard").union(itself).toDF("team", "other", "shared"))
+    regular = join_evenly(pairs, _first_names(teams, "team", limit).toDF("other", "partner"), "other")
+    # People met once rank by name, so only a cast's first names count.
+    casual = join_evenly(titles, _first_names(credits, "title", limit), "title")
+    counts = (
+        regular.select("team", "partner", "shared")
+        .union(casual.select("team", "partner", F.lit(1)))
+        .groupBy("team", "partner")
+        .agg(F.max("shared").alias("collaboration_count"))
+    )
+    order = [F.desc("collaboration_count"), "partner"]
+    return top_per_group(counts, ["team"], order, limit).drop("rank")
+
+
 def recurring_trios(credits: DataFrame, min_titles: int = 3) -> DataFrame:
     """Every three people who appear together in at least ``min_titles`` titles.
 
@@ -88,13 +133,26 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     Regular partners share at least two titles; strangers share none.
     """
     ends = ["owner1", "owner2"]
-    regular = overlapping_sets(credits, "actor", "title", 2).select(*ends)
-    partners = materialize(both_directions(regular, *ends).toDF("actor", "partner"))
-    close = materialize(overlapping_sets(partners, "actor", "partner", min_common).drop("jaccard"))
-    strangers = close.join(shared_elements(close, credits, "actor", "title"), ends, "anti")
-    candidates = both_directions(strangers, *ends).toDF("actor", "candidate", "common_partners")
-    ranked = top_per_group(candidates, ["actor"], [F.desc("common_partners"), "candidate"], limit)
-    return ranked.select("actor", "rank", "candidate", "common_partners")
+    teams = find_twins(credits, "actor", "title")
+    titles = _titles_of_teams(credits, teams)
+    regular = both_directions(overlapping_sets(titles, "team", "title", 2).select(*ends), *ends)
+    weights = teams.where("actor = team").select(F.col("team").alias("partner"), "weight")
+    regular = materialize(regular.toDF("team", "partner"))
+    partners = materialize(join_evenly(regular, weights, "partner"))
+
+    # To find who has enough in common, a team need not count as more than ``min_common`` people.
+    seat = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(min_common))))
+    seats = partners.withColumn("seat", seat).withColumn("seat", F.struct("partner", "seat"))
+    close = materialize(overlapping_sets(seats, "team", "seat", min_common).select(*ends))
+    strangers = close.join(shared_elements(close, titles, "team", "title"), ends, "anti")
+    weighted = partners.select("team", F.struct("partner", "weight").alias("via"))
+    common = shared_elements(strangers, weighted, "team", "via").groupBy(*ends)
+    common = both_directions(common.agg(F.sum("via.weight").alias("common_partners")), *ends)
+
+    names = _first_names(teams, "team", limit).toDF("owner2", "candidate")
+    offers = join_evenly(materialize(common), names, "owner2").withColumnRenamed("owner1", "team")
+    ranked = top_per_group(offers, ["team"], [F.desc("common_partners"), "candidate"], limit)
+    return join_evenly(teams, ranked, "team").select("actor", "rank", "candidate", "common_partners")
 
 
 def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from marquee.plans.listings import (
     work_figures,
 )
 from marquee.schema import UNKNOWN
-from marquee.sources.csv_files import write_csv
+from marquee.sources.csv_files import read_written_csv, write_csv
 from marquee.sources.scratch import checkpoint, new_folder
 from marquee.sources.tables import read_table
 
@@ -157,7 +157,9 @@ def query_actor_collaborations(
 ) -> DataFrame:
     """How many titles each pair of people shares."""
     network = actor_collaborations(read_table(spark, data_dir, "catalogue", spread=True))
-    return _publish(network, output_dir, single_file)
+    output_dir = output_dir or new_folder(spark, "report")
+    write_csv(network, output_dir, single_file)
+    return read_written_csv(spark, output_dir, network.schema)
 
 
 def query_hidden_gems(

@@ -31,6 +31,11 @@ def read_csv(
     )
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote. Knowing its line ends keeps carriage returns in values."""
+    return spark.read.csv(path, schema=schema, multiLine=True, lineSep="\n", **_DIALECT)
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a folder with CSV. The files, taken by name, hold the rows in their order.
 

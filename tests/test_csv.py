@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.schema import CATALOGUE
 from marquee.session import overridden
 from marquee.sources import exports
-from marquee.sources.csv_files import read_csv, write_csv
+from marquee.sources.csv_files import read_csv, read_written_csv, write_csv
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of
 
@@ -112,6 +112,13 @@ def test_written_csv_reads_back_undamaged(spark, tmp_path, single_file):
     assert len(list(Path(folder).glob("*.csv"))) == (1 if single_file else 3)
 
 
+def test_own_files_keep_carriage_returns(spark, tmp_path):
+    rows = [(text, text) for text in ("a\rb", "c\r\nd", "\r", *AWKWARD_TEXTS)]
+    table = samples.frame(spark, rows, "one string, other string")
+    write_csv(table, str(tmp_path / "out"))
+    assert_same_rows(rows_of(read_written_csv(spark, str(tmp_path / "out"), table.schema)), rows)
+
+
 def test_a_single_file_keeps_the_order(spark, tmp_path):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(spark.range(1000).sort(F.desc("id")), str(tmp_path / "out"), single_file=True)
