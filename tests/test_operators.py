@@ -96,12 +96,16 @@ def test_pooling_cuts_heavy_keys_into_disjoint_blocks(spark):
     assert max(map(len, blocks)) < 50
 
 
-def test_similar_sets_survive_a_flood_of_copies(spark):
+@pytest.mark.parametrize("recall", [0.98, 0.99999])
+def test_similar_sets_survive_a_flood_of_copies(spark, monkeypatch, recall):
+    if recall > 0.98:
+        # As on a large table, bands get longer and need several rounds.
+        monkeypatch.setattr("marquee.operators.minhash._CHANCE_MEETINGS", 4)
     sets = skewed_sets(3)
     sets |= {owner: set(range(500, 510)) for owner in range(200, 500)}
     sets |= {owner: {*range(600, 608), owner + 5000} for owner in range(500, 800)}
     pooled = pool_sets(members_of(spark, sets), "basket", F.array("item"), F.lit(1), max_weight=9)
-    found = rows_of(similar_sets(pooled, "basket", 0.4, min_size=5, crowd=8))
+    found = rows_of(similar_sets(pooled, "basket", 0.4, min_size=5, recall=recall, crowd=8))
 
     sets = {owner: items for owner, items in sets.items() if len(items) >= 5}
     assert len(set(found)) == len(found)
