@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import scrambled
-from marquee.operators.joins import hot_keys, join_hot_keys, join_summary
+from marquee.operators.joins import hot_keys, join_evenly, join_hot_keys, join_summary
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
@@ -114,8 +114,7 @@ def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
 
 def _renamed(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their roots, if they have any."""
-    hot = hot_keys(materialize(rows.groupBy(name).count()), [name], "count")
-    joined = join_hot_keys(rows, roots.select("node", "root").toDF(name, "new"), [name], hot, "left")
+    joined = join_evenly(rows, roots.select("node", "root").toDF(name, "new"), name, "left")
     return joined.withColumn(name, F.coalesce("new", name)).select(rows.columns)
 
 

@@ -79,7 +79,7 @@ def resample_by_quality(
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows that :func:`resample_by_quality` keeps with these options, with their own columns."""
+    """The rows that :func:`resample_by_quality` keeps with these options, with no new columns."""
     wrapped = documents.select(packed(documents), "doc_id", "text")
     return unpacked(resample_by_quality(wrapped, labels, keep=["row"], **options).where("kept"))
 

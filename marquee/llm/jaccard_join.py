@@ -78,7 +78,7 @@ def drop_near_duplicates(
 
 
 def band_count(threshold: float, tolerance: float) -> int:
-    """How many bands it takes to miss a pair at the threshold with no more than this probability."""
+    """How many bands it takes to miss a pair at the threshold with this probability at most."""
     if threshold == 1:
         return 1
     return math.ceil(math.log(tolerance) / math.log1p(-(threshold**BAND_HASHES)))
@@ -88,7 +88,7 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     """The fewest agreeing values at which a pair's chance to reach the threshold is tolerable.
 
     Under a uniform prior, ``m`` matches of ``n`` give the posterior ``Beta(m + 1, n - m + 1)``.
-    Its mass above ``t`` is the chance of at most ``m`` successes in ``n + 1`` trials of chance ``t``.
+    Its mass above ``t`` is the chance of at most ``m`` hits in ``n + 1`` trials of chance ``t``.
     """
     if threshold == 1:
         return compared
@@ -106,7 +106,7 @@ def _classify(
     documents: DataFrame, threshold: float, width: int, tolerance: float, seed: int
 ) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < tolerance < 1 and width > 0):
-        raise ValueError("threshold and tolerance must lie between 0 and 1, and shingles have words")
+        raise ValueError("threshold and tolerance must be from 0 to 1, and shingles have words")
     bands = band_count(threshold, tolerance)
     hashes = bands * BAND_HASHES
     texts = documents.select(document_key(), whole_text().alias("text"))
@@ -139,7 +139,9 @@ def _shared_buckets(nodes: DataFrame, bands: int) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * size + 1, size))
     entries = nodes.select("node", "signature", band).select("node", bucket.alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("anchor"), F.count("*").alias("size")
+    )
     shared = join_summary(entries, buckets.where(F.col("size") > 1), ["bucket"], "size")
     return materialize(shared.drop("size"))
 

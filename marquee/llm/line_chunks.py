@@ -41,7 +41,7 @@ def drop_repeated_chunks(documents: DataFrame, window: int = 2, radius: int = 1)
 
 
 def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int) -> DataFrame:
-    """Each cleaned ``row``, the ``chunks`` and ``lines`` that it lost, and if it was ``emptied``."""
+    """Each cleaned ``row``, the ``chunks`` and ``lines`` it lost, and if it was ``emptied``."""
     if min(window, radius) < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("window and radius must be positive, and fingerprint_bits 1 to 64")
     keyed = documents.select(document_key(), packed(documents))

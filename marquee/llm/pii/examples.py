@@ -18,7 +18,10 @@ from marquee.llm.pii.strict import KINDS, Span, passes_luhn
 
 # Formats that are personal data even where nothing announces them.
 _EVIDENT = {
-    "email": ("~@~.~", "~.##@~#.~.~", "~_~+~@~-~.~", "~ [at] ~ [dot] ~", "~(at)~.~", "~ at ~ dot ~"),
+    "email": (
+        *("~@~.~", "~.##@~#.~.~", "~_~+~@~-~.~"),
+        *("~ [at] ~ [dot] ~", "~(at)~.~", "~ at ~ dot ~"),
+    ),
     "ip": ("&.&.&.&", ":".join(["%%%%"] * 8), "2%%%:%%%::%%%%:%%", "fe80::%%%:%%%%:%%%%:%%%%"),
     "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"),
     "phone": (

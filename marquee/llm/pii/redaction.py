@@ -97,7 +97,7 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         _, found = _find_spans(texts.fill_null(""), model)
-        tagged = [_tagged(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+        tagged = [_tagged(text.as_py(), own) if own else None for text, own in zip(texts, found)]
         return [pc.coalesce(pa.array(tagged, texts.type), texts)]
 
     redacted = map_column(documents, F.make_valid_utf8("text"), compute, "text string")

@@ -60,7 +60,7 @@ def near_duplicate_vectors(
 
 
 def plan_passes(vectors: int, threshold: float, window: int, recall: float) -> tuple[int, int]:
-    """The leading bits that about a window of vectors share, and the passes that give the recall."""
+    """The leading bits that about a window of vectors share, and the passes for the recall."""
     bits = min(_KEY_BITS, math.ceil(math.log2(max(vectors / window, 1))))
     if bits == 0:
         return 0, 1

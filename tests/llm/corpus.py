@@ -50,7 +50,8 @@ def documents(spark, rows):
 def write_table(folder, name, rows, ddl):
     """Store tuples as a table of a data folder, and return that folder."""
     schema = StructType.fromDDL(ddl)
-    write_parquet([dict(zip(schema.names, row)) for row in rows], schema, folder / f"{name}.parquet")
+    named = [dict(zip(schema.names, row)) for row in rows]
+    write_parquet(named, schema, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -20,7 +20,8 @@ def brute_force(queries, candidates, k):
             for vec_id, vector in candidates
             if vec_id != query_id
         )
-        yield from ((query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scores[:k], 1))
+        for rank, (score, vec_id) in enumerate(scores[:k], 1):
+            yield query_id, rank, vec_id, -score
 
 
 def test_the_query_matches_its_sql(spark, small_dir):

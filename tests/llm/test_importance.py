@@ -59,7 +59,8 @@ def test_features_are_unigrams_and_bigrams_within_each_text():
 
 def test_the_noise_is_gumbel(spark):
     table = corpus.documents(spark, [(n, "") for n in range(4000)])
-    keys = [row.sample_key for row in resample_by_quality(table, frame(spark, [], LABELS)).collect()]
+    scored = resample_by_quality(table, frame(spark, [], LABELS))
+    keys = [row.sample_key for row in scored.collect()]
     for level in (-1, 0, 2):
         below = sum(key < level for key in keys) / len(keys)
         assert below == pytest.approx(math.exp(-math.exp(-level)), abs=0.03)

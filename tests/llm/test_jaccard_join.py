@@ -74,7 +74,8 @@ def test_one_row_of_each_class_stays(spark):
     text = corpus.prose(random.Random(12), 80)
     staying = [(1, text), (4, "twice"), (None, "alone"), (5, ""), (6, ""), (7, None), (2, "other")]
     rows = [*staying, (2, text + " more"), (None, text), (4, "twice"), (8, "TWICE")]
-    kept = drop_near_duplicates(corpus.with_clashing_columns(corpus.documents(spark, rows))).collect()
+    table = corpus.with_clashing_columns(corpus.documents(spark, rows))
+    kept = drop_near_duplicates(table).collect()
     corpus.assert_clashing_columns_kept(kept)
     assert_same_rows([row[:2] for row in kept], staying)
 

@@ -45,7 +45,8 @@ def model(spark):
 
 def test_strict_spans_equal_the_plain_patterns():
     draw = random.Random(13)
-    fragments = [*"@@...-+ (_é", "a", "b.c", "1.", "0255", "256", "7", "4111", "1111 1111", "+44 20"]
+    fragments = [*"@@...-+ (_é", "a", "b.c", "1.", "0255", "256", "7"]
+    fragments += ["4111", "1111 1111", "+44 20"]
     kinds = set()
     for _ in range(20_000):
         text = "".join(draw.choices(fragments, k=draw.randrange(25)))

@@ -26,7 +26,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, to
     draw = random.Random(15)
     texts = {n: "\n".join(corpus.prose(draw, 30) for _ in range(6)) for n in range(40)}
     texts |= {n: corpus.prose(draw, 150).replace(" ", "### ") for n in range(40, 46)}
-    texts |= {50: texts[0], 51: texts[1].replace("\n", " ") + " more", 2: texts[2] + " jo@example.org"}
+    texts |= {50: texts[0], 51: texts[1].replace("\n", " ") + " more"}
+    texts[2] += " jo@example.org"
     folder = data_folder(tmp_path, texts.items(), [(n, int(n < 40)) for n in range(0, 46, 2)])
 
     docs = raw = read_table(spark, folder, "documents")

@@ -62,5 +62,6 @@ def test_odd_vectors(spark):
 def test_components_span_many_tasks(spark):
     edges = [(n, n + 1) for n in range(120)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2)]
     roots = component_roots(frame(spark, edges, "node long, other long"), edges_per_task=50)
-    classes = [sorted(row[1]) for row in roots.groupBy("root").agg({"node": "collect_list"}).collect()]
+    grouped = roots.groupBy("root").agg({"node": "collect_list"})
+    classes = [sorted(nodes) for _, nodes in grouped.collect()]
     assert sorted(classes) == [[-2, -1], list(range(121)), list(range(1000, 1100))]
