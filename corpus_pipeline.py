@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of the documents, with ``n_chars`` following the text.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from marquee.llm.packing import cut_pieces, pack_pieces
 from marquee.llm.pii.examples import made_up_examples
 from marquee.llm.pii.redaction import fit_span_model, redact
 from marquee.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE, tokenizer_file
+from marquee.session import build_session
 from marquee.sources.scratch import ScratchTable
 from marquee.sources.tables import read_table
 
@@ -71,3 +76,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
