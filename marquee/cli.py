@@ -11,7 +11,7 @@ from marquee.queries import all_queries
 from marquee.session import build_session
 from marquee.sources.csv_files import write_csv
 from marquee.sources.tables import write_table
-from marquee.streaming import ingest, network, reports
+from marquee.streaming import ingest, network, reports, trending
 
 _STREAMS = {
     "exports": ingest.ExportIngest,
@@ -23,6 +23,7 @@ _STREAMS = {
     "daily-words": reports.DailyTitleWords,
     "gems": reports.GemChanges,
     "collaborations": network.Collaborations,
+    "trending": trending.TrendingWorks,
 }
 
 

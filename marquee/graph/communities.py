@@ -56,7 +56,9 @@ def _vote(labelled: DataFrame, voter: str, strength: Column, total: float) -> Da
     """The community that each voter's memberships favour most beyond chance."""
     votes = labelled.groupBy(voter, strength.alias("own"), "community")
     ties = materialize(votes.agg(F.sum("weight").alias("tie")))
-    volumes = ties.groupBy("community").agg(F.sum("tie").alias("volume"), F.count("*").alias("ties"))
+    volumes = ties.groupBy("community").agg(
+        F.sum("tie").alias("volume"), F.count("*").alias("ties")
+    )
     gain = (F.col("tie") - F.col("own") * (F.col("volume") / total)).alias("gain")
     options = join_summary(ties, volumes, ["community"], "ties").select(voter, "community", gain)
     return best_per_key(options, [voter], [F.desc("gain"), "community"]).drop("gain")

@@ -88,7 +88,9 @@ class _Mixture:
         excess = np.maximum(np.bincount(row, self.trust[column]) / _FULL_WEIGHT_WORDS, 1)
         return row, column, self.trust[column] / excess[row]
 
-    def mix(self, row: np.ndarray, column: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
+    def mix(
+        self, row: np.ndarray, column: np.ndarray, weight: np.ndarray
+    ) -> tuple[np.ndarray, float]:
         """The probability of each topic for each title, and the titles' log likelihood."""
         evidence = [np.bincount(row, own[column] * weight) for own in self.log_words]
         scores = np.array(evidence) + self.log_shares[:, None]

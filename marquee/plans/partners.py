@@ -76,12 +76,15 @@ def _first_names(rows: DataFrame, group: str, limit: int) -> DataFrame:
     return first.select(group, F.col("actor").alias("partner"))
 
 
-def _best_of_teams(credits: DataFrame, teams: DataFrame, titles: DataFrame, limit: int) -> DataFrame:
+def _best_of_teams(
+    credits: DataFrame, teams: DataFrame, titles: DataFrame, limit: int
+) -> DataFrame:
     """For each ``team``, the people who have most of its titles, its own members included."""
     others = both_directions(overlapping_sets(titles, "team", "title", 2), "owner1", "owner2")
     itself = titles.groupBy("team").count().select("team", "team", "count")
     pairs = materialize(others.drop("jaccard").union(itself).toDF("team", "other", "shared"))
-    regular = join_evenly(pairs, _first_names(teams, "team", limit).toDF("other", "partner"), "other")
+    names = _first_names(teams, "team", limit).toDF("other", "partner")
+    regular = join_evenly(pairs, names, "other")
     # People met once rank by name, so only a cast's first names count.
     casual = join_evenly(titles, _first_names(credits, "title", limit), "title")
     counts = (
@@ -152,7 +155,8 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     names = _first_names(teams, "team", limit).toDF("owner2", "candidate")
     offers = join_evenly(materialize(common), names, "owner2").withColumnRenamed("owner1", "team")
     ranked = top_per_group(offers, ["team"], [F.desc("common_partners"), "candidate"], limit)
-    return join_evenly(teams, ranked, "team").select("actor", "rank", "candidate", "common_partners")
+    suggestions = join_evenly(teams, ranked, "team")
+    return suggestions.select("actor", "rank", "candidate", "common_partners")
 
 
 def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:

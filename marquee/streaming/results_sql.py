@@ -66,3 +66,19 @@ SELECT a.actor AS Actor1, b.actor AS Actor2, count(*) AS collaboration_count,
        min(greatest(a.joined, b.joined)) AS first_met
 FROM joinings a JOIN joinings b ON a.title = b.title AND a.actor < b.actor GROUP BY ALL
 """
+
+STREAM_TRENDING_WORKS = f"""{_STAGES}, gains AS (
+    SELECT scraped_at::DATE - back::INT AS window_start, title, type, year,
+           last(votes ORDER BY scraped_at, scrape_id) AS latest,
+           first(votes ORDER BY scraped_at, scrape_id) AS earliest
+    FROM (SELECT *, unnest(range(7)) AS back FROM listings)
+    WHERE title IS NOT NULL AND votes IS NOT NULL
+      AND received_at BETWEEN scraped_at AND scraped_at + INTERVAL 24 HOURS
+    GROUP BY ALL
+)
+SELECT window_start, (row_number() OVER best)::INT AS rank, title, type, year,
+       latest AS votes, latest - earliest AS votes_gained
+FROM gains WHERE latest > earliest
+WINDOW best AS (PARTITION BY window_start ORDER BY latest - earliest DESC, title, type, year)
+QUALIFY rank <= 10
+"""

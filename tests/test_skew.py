@@ -1,4 +1,4 @@
-"""Work stays spread out and in proportion, without help from broadcasts or adaptive skew handling."""
+"""Work stays spread out and in proportion, without broadcasts or adaptive skew handling."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def test_casts_that_titles_share_cost_linear_work(spark, tmp_path, analysis):
 
 
 def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), "key bigint, value bigint", ["key"], ["key"])
+    table = StoredTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], ["key"])
     table.replace(spark.range(1_000_000).selectExpr("id AS key", "id AS value"))
     table.upsert(spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value"))
     with logged_tasks(spark, tmp_path) as log:

@@ -2,13 +2,14 @@
 
 import random
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marquee.plans.listings import read_listings
 from marquee.schema import SCRAPE_FEED
-from marquee.streaming import ingest, network, reports, results_sql
+from marquee.streaming import ingest, network, reports, results_sql, trending
 from tests.comparison import assert_matches_sql
 from tests.faults import stopping_at
 from tests.samples import read_parquet, write_parquet
@@ -50,6 +51,20 @@ def test_a_shuffled_feed_with_stops(spark, odd_dir, tmp_path, kind):
     assert_matches_sql(job.result(), JOBS[kind], odd_dir)
 
 
+def test_trending_works_survive_stops_and_forget_final_weeks(spark, medium_dir, tmp_path):
+    scrapes = sorted(read_parquet(medium_dir, "scrape_feed"), key=lambda row: row["received_at"])
+    inbox, size = tmp_path / "inbox", len(scrapes) // 3 + 1
+    inbox.mkdir()
+    for part in range(3):
+        write_parquet(scrapes[part * size :][:size], SCRAPE_FEED, inbox / f"{part}.parquet")
+
+    job = trending.TrendingWorks(spark, str(tmp_path / "job"))
+    run_with_two_stops(job, inbox, 1)
+    assert_matches_sql(job.result(), results_sql.STREAM_TRENDING_WORKS, medium_dir)
+    days = [row.day for row in job.days.read().collect()]
+    assert max(days) - min(days) <= timedelta(days=7)
+
+
 def test_each_export_loads_once(spark, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -107,7 +107,8 @@ def test_hidden_gems_by_genre(expect):
 def test_genre_rating_outliers(expect):
     # One of n titles that differs from all others has the z-score (n - 1) / sqrt(n).
     rows = [film(str(n), 5.0, genre="Nine, Eight") for n in range(7)]
-    rows += [film("7", 5.0, genre="Nine"), *(film(None, x, genre="Nine, Eight") for x in (1.0, 2.0))]
+    rows += [film(None, rating, genre="Nine, Eight") for rating in (1.0, 2.0)]
+    rows.append(film("7", 5.0, genre="Nine"))
     expect("genre_rating_outliers", rows, [("Nine", None, 2.0, -8 / 3)])
 
 
@@ -119,7 +120,8 @@ def test_genre_trends(expect):
 
 
 def test_type_trends_rolling(expect):
-    works = [("A", 2.0, 1880), ("B", 4.0, 1880), ("C", 9.0, 1881), ("D", 7.0, 1887), ("E", 1.0, 1879)]
+    works = [("A", 2.0, 1880), ("B", 4.0, 1880), ("C", 9.0, 1881), ("D", 7.0, 1887)]
+    works.append(("Too Early", 1.0, 1879))
     rows = [film(title, rating, 1, year=str(year)) for title, rating, year in works]
     years = [(1880, 2, None, 2, 3.0), (1881, 1, -1, 3, 5.0), (1882, 0, -1, 3, 5.0)]
     years += [(1883, 0, 0, 3, 5.0), (1884, 0, 0, 3, 5.0), (1885, 0, 0, 1, 9.0)]
@@ -168,7 +170,8 @@ def test_vote_concentration(expect):
 
 def test_series_on_air(expect):
     runs = [("A", "2001–"), ("A", "2001–2002"), ("Reversed", "2004–1999"), ("Running", "(2002– )")]
-    rows = [listing(title, year=year) for title, year in [*runs, ("B", "1990-1995"), (None, "1980–")]]
+    runs += [("Hyphen", "1990-1995"), (None, "1980–")]
+    rows = [listing(title, year=year) for title, year in runs]
     expected = [(2001, 1, 0, 1), (2002, 1, 1, 2), (2003, 0, 0, 1), (2004, 1, 1, 2)]
     expect("series_on_air", rows, expected)
 
@@ -279,6 +282,16 @@ def test_streams(expect, name):
     expect(name, known, STREAM_RESULTS[name], FEED)
 
 
+def test_stream_trending_works(expect):
+    seen = [(0, 0, 10), (1, 1, 50), (30, 54, 20), (31, 56, 999), (40, 39, 999)]
+    feed = [scrape(n, *times, film("A", votes=votes)) for n, (*times, votes) in enumerate(seen)]
+    feed += [scrape(9 + at, at, at, film("Fell", votes=votes)) for at, votes in [(0, 5), (1, 9)]]
+    feed.append(scrape(99, 23, 47, film("Fell", votes=5)))
+    weeks = [(date(2025, 3, 2), 50, 40), *((date(2025, 3, day), 20, 10) for day in range(3, 9))]
+    expected = [(start, 1, "A", "Movie", None, *figures) for start, *figures in weeks]
+    expect("stream_trending_works", [], expected, feed)
+
+
 def test_stream_clean_ingest(expect):
     expected = [(1, False, "R"), (2, True, "R"), (3, False, "Unknown"), (4, False, "")]
     columns = ["scrape_id", "is_late", "certificate"]
