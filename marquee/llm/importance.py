@@ -18,7 +18,7 @@ from marquee.llm.batches import (
     whole_text,
 )
 from marquee.llm.calibration import cheapest_threshold
-from marquee.llm.columns import column, packed, uniform, unpacked
+from marquee.llm.columns import column, document_key, packed, uniform, unpacked
 from marquee.operators.positions import with_position
 from marquee.sources.scratch import materialize
 
@@ -80,8 +80,10 @@ def resample_by_quality(
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows that :func:`resample_by_quality` keeps with these options, with no new columns."""
-    wrapped = documents.select(packed(documents), "doc_id", "text")
-    return unpacked(resample_by_quality(wrapped, labels, keep=["row"], **options).where("kept"))
+    texts = documents.select(document_key(), "doc_id", "text")
+    rejected = resample_by_quality(texts, labels, keep=["key"], **options).where(~F.col("kept"))
+    keyed = documents.select(document_key(), packed(documents))
+    return unpacked(keyed.join(rejected.hint("shuffle_hash"), "key", "anti"))
 
 
 def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
