@@ -17,8 +17,6 @@ from marquee.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
-# Larger batches repeat more of their words.
-_BATCH_BYTES = 8 << 20
 _SLOT_COLUMNS = ("size", "first_position", "end_position", "copies", "first_sequence")
 
 
@@ -31,11 +29,10 @@ def cut_pieces(
     its ``token_ids`` as little-endian 32-bit integers. A document that fits a sequence is never
     cut. Null and empty texts give just the end id; null ids and repeated rows give pieces too.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = BatchTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BatchTokenizer(definition)
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        for batch in bounded_batches(batches, "text"):
             ids, offsets = tokenizer.encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))

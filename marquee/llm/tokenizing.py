@@ -1,80 +1,72 @@
-"""Apply a ``tokenizers`` model to batches of texts, encoding each distinct word only once."""
+"""Apply a ``tokenizers`` model to batches of texts."""
 
 import json
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from marquee.llm.batches import bytes_of, offsets_of, slices_of
+from marquee.llm.batches import offsets_of
+from marquee.llm.bpe import SPLIT_PATTERN
 
 ID_TYPE = np.dtype("<u4")
 
-# The first bytes of all white space beyond ASCII.
-_WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
-_CACHED_WORDS = 1 << 19
-_LONGEST_CACHED_WORD = 64
-_WORDS_PER_CALL = 1024
+# tiktoken overflows its stack on a run of a million spaces, which a text of this size cannot hold.
+_LONGEST_FAST_TEXT = 500_000
 
 
 class BatchTokenizer:
     """Gives the ids of the tokenizer that a JSON ``definition`` describes, without special tokens.
 
-    The strings of special tokens are ordinary text, so that no document can forge one.
+    The strings of special tokens are ordinary text, so that no document can forge one. A plain
+    byte-level BPE model is run by tiktoken, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._definition = definition
+        self._general: Tokenizer | None = None
+        ranks = _ranks_of(json.loads(definition))
+        self._fast = ranks and tiktoken.Encoding(
+            "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of non-null texts, and the offsets of the texts in them."""
-        if not self._splits_at_spaces:
-            encoded = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
-            ids = [np.array(each.ids, ID_TYPE) for each in encoded]
-            return np.concatenate(ids), offsets_of([len(each) for each in ids])
+        ids = [self._encode_one(text) for text in texts.to_pylist()]
+        return np.concatenate(ids, dtype=ID_TYPE), offsets_of([len(each) for each in ids])
 
-        data, offsets = bytes_of(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        following = data[spaces + 1]
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_STARTS)]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+    def _encode_one(self, text: str) -> np.ndarray:
+        if self._fast and len(text) <= _LONGEST_FAST_TEXT:
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.encode_special_tokens = True
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-        words = slices_of(data, cuts).dictionary_encode()
-        packed = self._encode_words(words.dictionary.cast(pa.large_string()).to_pylist())
-        ids, word_offsets = bytes_of(packed.take(words.indices))
-        return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            starts = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            ids = np.array(encoded.ids, ID_TYPE)
-            self._known.update(zip(some, slices_of(ids, starts * ID_TYPE.itemsize).to_pylist()))
-        packed = pa.array([self._known[word] for word in words], pa.large_binary())
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del self._known[word]
-        return packed
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a space before a non-space always starts a token, as in plain byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+def _ranks_of(definition: dict) -> dict[bytes, int] | None:
+    """The tokens of a plain byte-level BPE model whose ids follow its merges; else ``None``."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if not (
+        model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
         and all(token["special"] for token in definition.get("added_tokens", ()))
-    )
+    ):
+        return None
+
+    # Such a model spells a visible byte as itself, and the others as the characters from 256 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    stand_ins = dict(enumerate(sorted({*range(256)} - {*visible}), 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, visible), *map(chr, stand_ins), *merged]
+    if any(model["vocab"].get(token) != rank for rank, token in enumerate(tokens)):
+        return None
+    return {token.translate(stand_ins).encode("latin-1"): rank for rank, token in enumerate(tokens)}

@@ -66,10 +66,10 @@ def test_batches_tokenize_like_whole_texts(tokenizer_dir, name):
     draw, path = random.Random(6), f"{tokenizer_dir}/{name}"
     fragments = [*"   \n\t's1.é—   　\x1c\x85", "ll", "<|endoftext|>", "w" * 70]
     tokenizer = BatchTokenizer(Tokenizer.from_file(path).to_str())
-    for longest in (1, 30, 30):
-        texts = ["".join(draw.choices(fragments, k=draw.randrange(longest))) for _ in range(500)]
-        ids, offsets = tokenizer.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(path, texts)
+    texts = ["".join(draw.choices(fragments, k=draw.randrange(30))) for _ in range(1500)]
+    texts += [" " * 499_999 + "x", " " * 1_100_000 + "x"]
+    ids, offsets = tokenizer.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == plain_ids(path, texts)
 
 
 def test_every_id_lies_in_one_piece_with_little_padding(spark, small_dir, tmp_path, tokenizer_dir):
