@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from marquee.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working_tables: ContextVar[list["ScratchTable"]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -52,6 +56,21 @@ class ScratchTable:
         self._path = f"{self._folder}/rows"
         rows.write.parquet(self._path, compression=compression)
         self.rows = self.read(self._spark)
+        _working_tables.get([]).append(self)
+
+    @classmethod
+    def result_of(cls, work: Callable[[], DataFrame]) -> "ScratchTable":
+        """Store what ``work`` returns, and discard the scratch tables that it made on the way."""
+        made, result = [], None
+        token = _working_tables.set(made)
+        try:
+            result = cls(work())
+            return result
+        finally:
+            _working_tables.reset(token)
+            for table in made:
+                if table is not result:
+                    table.discard()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows, as a DataFrame of the given session."""

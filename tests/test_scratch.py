@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 
+from marquee.sources import files
 from marquee.sources.scratch import ScratchTable, shared_folder
 
 
@@ -34,3 +35,15 @@ def test_a_local_session_gets_a_temporary_folder():
     session = session_without_folder("local[2]")
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
+    earlier, working = ScratchTable(spark.range(3)).rows, []
+
+    def work():
+        doubled = ScratchTable(earlier.union(earlier)).rows
+        working.extend(doubled.inputFiles())
+        return doubled
+
+    assert ScratchTable.result_of(work).rows.count() == 6 and earlier.count() == 3
+    assert working and not any(files.exists(spark, path) for path in working)
