@@ -7,6 +7,7 @@ All but the last return the columns of the documents, with ``n_chars`` following
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and reread.
+
+    Once a stage is done, its input and its working tables are removed.
+    """
     docs, previous = read_table(spark, sf_dir, "documents", spread=True), None
     for _, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir))
+        written = ScratchTable.result_of(partial(stage, spark, docs, sf_dir))
         if previous is not None:
             previous.discard()
         docs, previous = written.rows, written
