@@ -36,7 +36,7 @@ def similar_documents(
     documents: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-8,
     seed: int = 0,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``class_id`` and the number of rows it is linked to, ``n_links``.
@@ -59,7 +59,7 @@ def drop_near_duplicates(
     documents: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-8,
     seed: int = 0,
 ) -> DataFrame:
     """One whole row of each class of :func:`similar_documents`: that with the class's id."""
