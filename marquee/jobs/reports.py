@@ -146,8 +146,9 @@ def write_reports(
 
 def _digest(rows: DataFrame) -> str:
     """A checksum of all rows that does not depend on their order."""
-    # JSON keeps the place of a null, which a hash of the bare columns would skip.
-    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    # A hash skips nulls, so their places are hashed too.
+    gaps = (rows[name].isNull() for name in rows.columns)
+    hashes = F.xxhash64("*", *gaps).cast("decimal(38)")
     return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
 
 

@@ -52,9 +52,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, compression: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._folder = scratch_folder(self._spark, "scratch")
-        self._path = f"{self._folder}/rows"
-        rows.write.parquet(self._path, compression=compression)
+        self._path = scratch_folder(self._spark, "scratch")
+        rows.write.parquet(self._path, mode="append", compression=compression)
         self.rows = self.read(self._spark)
         _working_tables.get([]).append(self)
 
@@ -78,7 +77,7 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the space early. Plans that read the rows can no longer run."""
-        system, location = files.resolve(self._spark, self._folder)
+        system, location = files.resolve(self._spark, self._path)
         system.delete(location, True)
         system.cancelDeleteOnExit(location)
 

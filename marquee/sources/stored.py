@@ -149,7 +149,9 @@ class StoredTable:
         buckets = wanted.select(self._bucket()).distinct().take(_MAX_LISTED_BUCKETS + 1)
         if len(buckets) > _MAX_LISTED_BUCKETS:
             return None
-        return f"_bucket IN ({', '.join(str(row[0]) for row in buckets) or 'NULL'})"
+        listed = ", ".join(str(row[0]) for row in buckets) or "NULL"
+        # Versions that were written without ``found_by`` have no buckets.
+        return f"_bucket IN ({listed}) OR _bucket IS NULL"
 
     def _scan(self, names: Sequence[str], buckets: str | None = None) -> DataFrame:
         if not names:

@@ -99,7 +99,7 @@ def test_pooling_cuts_heavy_keys_into_disjoint_blocks(spark):
 @pytest.mark.parametrize("recall", [0.98, 0.99999])
 def test_similar_sets_survive_a_flood_of_copies(spark, monkeypatch, recall):
     if recall > 0.98:
-        # As on a large table, bands get longer and need several rounds.
+        # As on a large table, bands get longer and need several passes.
         monkeypatch.setattr("marquee.operators.minhash._CHANCE_MEETINGS", 4)
     sets = skewed_sets(3)
     sets |= {owner: set(range(500, 510)) for owner in range(200, 500)}
