@@ -35,7 +35,7 @@ def top_collaborators(
     place by being among the team's best by large titles alone, so only those are looked at.
     """
     count = F.col("collaboration_count")
-    sized = materialize(join_summary(credits, credits.groupBy("title").count(), ["title"], "count"))
+    sized = _shared_credits(credits)
     large = sized.where(F.col("count") > small_cast).drop("count")
     teams = find_twins(large, "actor", "title").drop("weight")
     titles = _titles_of_teams(large, teams)
@@ -64,6 +64,12 @@ def top_collaborators(
     )
 
 
+def _shared_credits(credits: DataFrame) -> DataFrame:
+    """The stored credits of the titles that have two people or more, with their ``count``."""
+    sizes = credits.groupBy("title").count().where(F.col("count") > 1)
+    return materialize(join_summary(credits, sizes, ["title"], "count"))
+
+
 def _titles_of_teams(credits: DataFrame, teams: DataFrame) -> DataFrame:
     """The stored ``team`` and ``title`` of the credits of each team's first member."""
     leaders = teams.where("actor = team").select("actor", "team")
@@ -136,8 +142,9 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     Regular partners share at least two titles; strangers share none.
     """
     ends = ["owner1", "owner2"]
-    teams = find_twins(credits, "actor", "title")
-    titles = _titles_of_teams(credits, teams)
+    shared = _shared_credits(credits)
+    teams = find_twins(shared, "actor", "title")
+    titles = _titles_of_teams(shared, teams)
     regular = both_directions(overlapping_sets(titles, "team", "title", 2).select(*ends), *ends)
     weights = teams.where("actor = team").select(F.col("team").alias("partner"), "weight")
     regular = materialize(regular.toDF("team", "partner"))
