@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of the documents, with ``n_chars`` following the text.
+All but the last return the columns of the documents, with ``n_chars`` following the text. Other
+columns pass through, whatever they hold or are called, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -25,17 +26,27 @@ from marquee.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what resembles the documents of good quality in ``labels``; all, if it has none."""
+    """Keep what resembles the documents of good quality in ``labels``; all, if it has none.
+
+    Null and empty texts count as neutral. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines, and the documents of which that leaves nothing."""
+    """Remove repeated runs of lines, and the documents of which that leaves nothing.
+
+    A run stays in the document of lowest id. Null, empty and one-line texts pass unchanged, and
+    repeated rows are treated alike.
+    """
     return _recounted(drop_repeated_chunks(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of lowest id in each group of near copies. Texts without words all stay."""
+    """Keep the document of lowest id in each group of near copies.
+
+    Of repeated rows one stays. Null and empty texts are copies of nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -45,7 +56,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row's tokens, with their checksum and their place in a sequence."""
+    """The pieces of every row's tokens, with their checksum and their place in a sequence.
+
+    A null or empty text gives just the end token. Repeated rows are each packed.
+    """
     placed = pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER_FILE), END_OF_DOCUMENT))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return placed.select(
