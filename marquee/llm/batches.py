@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.llm.columns import column, other_names
+from marquee.session import overridden
+from marquee.sources.scratch import materialize
 
 # Texts are processed this many bytes at a time, or one by one if they are longer.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
+
+_SMALL_TRANSFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def whole_text() -> Column:
@@ -46,6 +50,12 @@ def map_column(
     return inputs.mapInArrow(run, StructType([*inputs.schema[:-1], *added])).toDF(*names)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Run a pass over texts now and store it, handing Python workers little text at a time."""
+    with overridden(rows.sparkSession, _SMALL_TRANSFERS):
+        return materialize(rows, "zstd")
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], name: str, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import bytes_of, offsets_of, ranges
-from marquee.llm.lookups import Lookup, count_items, sum_per_document
+from marquee.llm.lookups import Lookup, count_items, ignoring_case, sum_per_document
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
@@ -46,8 +46,8 @@ def score_texts(
     ``depth`` bytes back. ``score`` is its log10 probability of a whole text and its end, and
     ``n_bytes`` counts that end too. The sums of the lookups ``alongside`` come from the same pass.
 
-    A null text is empty, a null ``training`` is false, and repeated rows each count. With nothing
-    to learn from, every byte costs eight bits.
+    A to Z are read in lower case. A null text is empty, a null ``training`` is false, and repeated
+    rows each count. With nothing to learn from, every byte costs eight bits.
     """
     model = fit_context_tree(documents, F.lit(True) if training is None else training, depth)
     scored = sum_per_document(documents, [model, *alongside], keep)
@@ -62,7 +62,7 @@ def fit_context_tree(documents: DataFrame, training: Column, depth: int) -> Look
     """
     if not _SUBTREE_DEPTH <= depth <= _MAX_DEPTH:
         raise ValueError(f"depth must be from {_SUBTREE_DEPTH} to {_MAX_DEPTH}")
-    split = partial(_grams, depth=depth)
+    split = ignoring_case(partial(_grams, depth=depth))
     grams = count_items(documents, training, split, "long")
     subtree = F.shiftright("item", 8) % (1 << 8 * _SUBTREE_DEPTH)
     width = shuffle_partitions(documents.sparkSession)
@@ -131,7 +131,7 @@ def _bit_groups(grams: pa.Table) -> list[np.ndarray]:
 
 
 def _decisions(grams: pa.Table, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of these bits of each gram's byte, the deepest node that predicts it, and its value."""
+    """For these bits of each gram, the deepest nodes that predict them, and their values."""
     gram, bit = grams["item"].to_numpy(), bits[:, None]
     byte = gram & 0xFF
     return (gram - byte + ((0x100 | byte) >> (8 - bit))).ravel(), ((byte >> (7 - bit)) & 1).ravel()

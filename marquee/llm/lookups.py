@@ -11,18 +11,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import bounded_batches, lists_of, map_column, run_sums, whole_text
+from marquee.llm.batches import bounded_batches, lists_of, map_column, run_sums, stored, whole_text
 from marquee.llm.columns import column, packed, unpacked
-from marquee.sources.scratch import materialize
 
 # Turns texts into all of their items and the offsets of each text's items.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 _LONGEST_RESIDENT_ITEM = 32
-_PENDING_COUNTS = 1 << 20
+_PENDING_COUNTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,11 @@ class Lookup:
         return self.table.drop("item", "occurrences").columns
 
 
+def ignoring_case(split: Splitter) -> Splitter:
+    """The same splitter on texts with A to Z in lower case."""
+    return lambda texts: split(pc.ascii_lower(texts))
+
+
 def count_items(
     documents: DataFrame, training: Column, split: Splitter, item_type: str
 ) -> DataFrame:
@@ -68,7 +73,7 @@ def count_items(
         whole_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     )
     parts = texts.mapInArrow(count, f"item {item_type}, occurrences long, trained long")
-    return materialize(parts.groupBy("item").agg(*(F.sum(name).alias(name) for name in names[1:])))
+    return stored(parts.groupBy("item").agg(*(F.sum(name).alias(name) for name in names[1:])))
 
 
 def sum_per_document(
@@ -94,7 +99,7 @@ def sum_per_document(
     carried = documents if keep is None else documents.select(*map(column, keep))
     texts = documents.select(packed(carried), "text")
     partial = map_column(texts, whole_text(), compute, ", ".join(fields), keep=["row"])
-    partial = materialize(partial.withColumn("number", F.monotonically_increasing_id()), "zstd")
+    partial = stored(partial.withColumn("number", F.monotonically_increasing_id()))
 
     joined, totals = partial, {}
     for index, lookup in enumerate(lookups):

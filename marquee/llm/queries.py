@@ -1,7 +1,6 @@
 """Each operator on the whole tables of a data folder, with results that are easy to audit."""
 
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +84,8 @@ def query_line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lower-cased document's probability under a model learnt from nine tenths of them."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
-    documents = read_table(spark, data_dir, "documents", spread=True).select(
-        "doc_id",
-        fold.eqNullSafe(0).alias("held_out"),
-        F.translate("text", string.ascii_uppercase, string.ascii_lowercase).alias("text"),
-    )
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    documents = documents.select("doc_id", "text", fold.eqNullSafe(0).alias("held_out"))
     training = ~F.col("held_out")
     baseline, train_tokens = fit_word_baseline(documents, training)
     scored = score_texts(documents, training, keep=["doc_id", "held_out"], alongside=[baseline])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import flattened
-from marquee.llm.lookups import Lookup, count_items
+from marquee.llm.lookups import Lookup, count_items, ignoring_case
 
 
 def fit_word_baseline(
@@ -15,11 +15,12 @@ def fit_word_baseline(
 ) -> tuple[Lookup, int]:
     """A lookup that sums to ``n_tokens``, ``n_known`` and ``base_score``, and the training size.
 
-    Tokens are the runs between ASCII white space, and one more for the end of each text. A token
-    is known if it occurs in a ``training`` row. Its score is the log10 of its smoothed share of
-    the training tokens, with one extra type standing for all unknown ones.
+    Tokens are the runs between ASCII white space, with A to Z in lower case, and one more for the
+    end of each text. A token is known if it occurs in a ``training`` row. Its score is the log10
+    of its smoothed share of the training tokens, with one extra type for all unknown ones.
     """
-    counts = count_items(documents, training, _words_and_end, "string")
+    split = ignoring_case(_words_and_end)
+    counts = count_items(documents, training, split, "string")
     known = F.col("trained") > 0
     tokens, types = counts.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(known)).first()
     share = (F.col("trained") + smoothing) / (tokens + smoothing * (types + 1))
@@ -30,7 +31,7 @@ def fit_word_baseline(
         known.cast("long").alias("n_known"),
         F.log10(share).alias("base_score"),
     )
-    return Lookup(_words_and_end, table), tokens
+    return Lookup(split, table), tokens
 
 
 def _words_and_end(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
