@@ -57,16 +57,19 @@ def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int
     marked = materialize(keyed.join(suspects.hint("shuffle_hash"), "key", "left"), "zstd")
 
     affected = marked.where(F.col("suspects").isNotNull())
-    removed = F.array_except("suspects", F.coalesce("originals", F.array()))
     decided = affected.join(_originals(affected, lines), "key", "left")
-    decided = decided.select("row", removed.alias("removed"))
-    dropped = F.flatten(
-        F.transform("removed", lambda chunk: F.sequence(chunk.start, chunk.start + chunk.lines - 1))
+    originals = F.coalesce("originals", F.array())
+    # Sets of numbers are subtracted by hashing. Sets of structs would take quadratic time.
+    decided = decided.select(
+        "row",
+        (F.size("suspects") - F.size(originals)).alias("chunks"),
+        F.array_except(_line_numbers(F.col("suspects")), _line_numbers(originals)).alias("dropped"),
     )
+    dropped = F.col("dropped")
     text = _using(lines, lambda each: _without(each, dropped))
     rewritten = decided.select(
         F.col("row").withField("text", text).alias("row"),
-        F.size("removed").alias("chunks"),
+        "chunks",
         F.size(dropped).alias("lines"),
         (F.size(dropped) == F.size(lines)).alias("emptied"),
     )
@@ -137,6 +140,11 @@ def _originals(affected: DataFrame, lines: Column) -> DataFrame:
     return first.select("place.*").groupBy("key").agg(F.collect_list("chunk").alias("originals"))
 
 
+def _line_numbers(chunks: Column) -> Column:
+    spans = F.transform(chunks, lambda each: F.sequence(each.start, each.start + each.lines - 1))
+    return F.flatten(spans)
+
+
 def _without(lines: Column, dropped: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), dropped)
     return F.array_join(F.transform(kept, lambda line: F.element_at(lines, line)), "\n")

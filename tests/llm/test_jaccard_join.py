@@ -1,6 +1,7 @@
 """The similarity join against all pairwise Jaccard similarities."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -19,9 +20,13 @@ def brute_force(rows):
         return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
 
     sets = [shingles(text) for _, text in rows]
+    # As bits, with the commonest shingles lowest, millions of sets intersect in a moment.
+    counts = Counter(shingle for own in sets for shingle in own).most_common()
+    bit = {shingle: place for place, (shingle, count) in enumerate(counts) if count > 1}
+    masks = [sum(1 << bit[shingle] for shingle in own if shingle in bit) for own in sets]
 
     def linked(one, other):
-        shared = len(sets[one] & sets[other])
+        shared = (masks[one] & masks[other]).bit_count()
         return shared and 5 * shared >= 4 * (len(sets[one]) + len(sets[other]) - shared)
 
     found = corpus.classes_of([doc_id for doc_id, _ in rows], linked)
