@@ -27,7 +27,7 @@ _FULL_WEIGHT_WORDS = 20
 # whichever theme it happened to start in.
 _HALF_WEIGHT_TITLES = 10
 
-_SMOOTHING = 0.05
+_SMOOTHING = 0.3
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ def find_topics(
     documents = materialize(word_bags(words).select("title", terms))
 
     trust = users / (users + _HALF_WEIGHT_TITLES)
-    noise = np.random.default_rng(seed).gamma(10, 0.1, size=(topics, len(slots)))
+    # Topics that start nearly alike part along the data's own structure and not along the noise.
+    noise = np.random.default_rng(seed).gamma(100, 0.01, size=(topics, len(slots)))
     model = _Mixture(slots, trust, noise * users * trust / topics, np.ones(topics))
     fits = []
     while len(fits) < 4 or fits[-1] - fits[-2] > max(min(tolerance, fits[-2] - fits[-3]), 1e-9):
