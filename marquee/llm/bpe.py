@@ -84,10 +84,11 @@ def decode(
 
     def compute(lists: pa.Array) -> list[pa.Array]:
         ids, offsets = flattened(lists)
-        return [pa.array(map(concatenated, np.split(ids.to_numpy(), offsets[1:-1])), pa.binary())]
+        offsets = offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        runs = np.split(ids.drop_null().to_numpy(), offsets[1:-1])
+        return [pa.array(map(concatenated, runs), pa.binary())]
 
-    ids = F.coalesce(F.array_compact("token_ids"), F.array())
-    return map_column(encoded, ids, compute, "decoded binary", keep)
+    return map_column(encoded, F.coalesce("token_ids", F.array()), compute, "decoded binary", keep)
 
 
 class TreeEncoder:
@@ -114,7 +115,7 @@ class TreeEncoder:
         return final_left + self._leaf(text[low:high]) + final_right
 
     def _leaf(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text, concurrent=False)))
 
 
 def _stable_window(text: str, start: int, cut: int, end: int) -> tuple[int, int]:
