@@ -1,9 +1,9 @@
 """Exact maximum inner product search with ball trees (Ram and Gray, KDD 2012)."""
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,10 @@ _LARGEST_SQUARE = float(1 << 62)
 # Below this bound on all sums, doubles multiply integers exactly.
 _EXACT_IN_DOUBLES = float(1 << 52)
 _NO_SCORE = -(1 << 63) + 1
+_NO_ID = -(1 << 63)
 _WAVE_GROWTH = 16
+# This many similar queries at most go down a tree together.
+_PARTY_ROWS = 2_048
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -41,15 +44,16 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     shard_rows: int = 32_768,
-    block_rows: int = 4_096,
+    block_rows: int = 32_768,
     leaf_rows: int = 128,
 ) -> DataFrame:
     """For each ``query_id``, the ``rank``, ``vec_id`` and ``score`` of its ``k`` best candidates.
 
     Both inputs are as :func:`quantized` returns them. A task builds a ball tree over a shard of
     about ``shard_rows`` candidates and searches it for a block of about ``block_rows`` queries.
-    Shards are searched in growing waves. Each wave starts from every query's current k-th score,
-    so it skips the balls and withholds the candidates that cannot reach it.
+    Shards are searched in growing waves. Each wave starts from the score and the id of every
+    query's current k-th candidate, so it skips the balls and withholds the candidates that cannot
+    beat it, even where a large share of all vectors are copies that tie with it.
 
     Ties go to the smaller id, and a query never finds its own id. Shorter vectors are padded with
     zeros. Repeated candidates each take a rank; of queries with the same id, the least vector is
@@ -94,16 +98,16 @@ def _each_of(start: int, end: int) -> Column:
 
 
 def _with_floors(queries: DataFrame, best: ScratchTable | None, k: int) -> DataFrame:
-    """Add each query's ``floor``: its k-th score so far, or null if it has fewer."""
+    """Add each query's k-th candidate so far as ``floor`` and ``floor_id``, or else nulls."""
     if best is None:
-        return queries.withColumn("floor", F.lit(None).cast("long"))
-    floors = best.rows.where(F.col("rank") == k).select("query_id", "score")
-    return queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left")
+        return queries.withColumns(dict.fromkeys(("floor", "floor_id"), F.lit(None).cast("long")))
+    floors = best.rows.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+    return queries.join(floors.toDF("vec_id", "floor", "floor_id"), "vec_id", "left")
 
 
 @dataclass(frozen=True)
 class Ball:
-    """Points within ``radius`` of a ``centre``: two smaller balls, or else a leaf's ``rows``."""
+    """The ``rows`` within ``radius`` of a ``centre``, split into two balls unless it is a leaf."""
 
     centre: np.ndarray
     radius: float
@@ -120,64 +124,79 @@ class Ball:
         if len(rows) > leaf_rows:
             outermost = own[distances.argmax()]
             opposite = own[np.linalg.norm(own - outermost, axis=1).argmax()]
-            halves = np.array_split(rows[np.argsort(own @ (opposite - outermost))], 2)
+            halves = np.array_split(rows[np.lexsort((rows, own @ (opposite - outermost)))], 2)
         children = tuple(cls.around(points, half, leaf_rows) for half in halves)
         return cls(centre, distances.max(), rows, children)
 
     def upper_bounds(self, queries: np.ndarray, norms: np.ndarray) -> np.ndarray:
-        """By Cauchy-Schwarz no point inside scores higher. The slack outweighs all rounding."""
+        """By Cauchy-Schwarz no integer score inside is higher. The slack outweighs all rounding."""
         slack = 1e-9 * (self.radius + np.linalg.norm(self.centre))
-        return queries @ self.centre + norms * (self.radius + slack)
+        return np.floor(queries @ self.centre + norms * (self.radius + slack))
+
+    def leaves(self) -> list[np.ndarray]:
+        """The rows of each leaf."""
+        return [rows for child in self.children for rows in child.leaves()] or [self.rows]
 
 
 class Leaders:
-    """The best ``k`` candidates of each query so far, and the score that a new one must reach."""
+    """The best ``k`` candidates offered to each query, and the *floor* that a new one must beat."""
 
-    def __init__(self, floors: np.ndarray, k: int):
-        self.floors = floors.copy()
+    def __init__(self, floors: np.ndarray, floor_ids: np.ndarray, k: int):
+        self._floors, self._floor_ids = floors.copy(), floor_ids.copy()
         self.scores = np.full((len(floors), k), _NO_SCORE)
-        self.ids = np.zeros_like(self.scores)
+        self.ids = np.full_like(self.scores, _NO_ID)
+
+    def admits(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether such candidates would rank above the floors of these queries."""
+        floors = self._floors[queries]
+        return (scores > floors) | ((scores == floors) & (ids < self._floor_ids[queries]))
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in a matrix with a row of scores per query and a column per candidate id."""
-        changing = scores.max(axis=1) >= self.floors[queries]
+        changing = self.admits(queries, scores.max(axis=1), ids.min())
         queries, scores = queries[changing], scores[changing]
+        scores = np.where(self.admits(queries[:, None], scores, ids), scores, _NO_SCORE)
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
         scores = np.hstack([self.scores[queries], scores])
         order = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
         self.scores[queries] = np.take_along_axis(scores, order, axis=1)
         self.ids[queries] = np.take_along_axis(ids, order, axis=1)
-        self.floors[queries] = np.maximum(self.floors[queries], self.scores[queries, -1])
+        full = queries[self.scores[queries, -1] > _NO_SCORE]
+        self._floors[full], self._floor_ids[full] = self.scores[full, -1], self.ids[full, -1]
 
 
-def promising_leaves(root: Ball, queries: np.ndarray, floors: np.ndarray):
-    """Yield the rows of leaves, highest upper bound first, each with the queries that need it.
+def promising_leaves(
+    root: Ball, ids: np.ndarray, queries: np.ndarray, leaders: Leaders
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of leaves, highest upper bound first, each with the queries that need it.
 
-    ``floors`` is read anew at every ball, so raising it prunes the rest of the search.
+    The ``ids`` of the rows ascend. Similar queries descend as a party, so that one order suits
+    them all. The ``leaders`` are asked anew at every ball, so offers prune the rest of the search.
     """
-    norms = np.linalg.norm(queries, axis=1)
-    frontier, arrival = [], count()
+    norms, frontier = np.linalg.norm(queries, axis=1), []
 
     def enqueue(ball: Ball, asking: np.ndarray) -> None:
         bounds = ball.upper_bounds(queries[asking], norms[asking])
-        heapq.heappush(frontier, (-bounds.max(), next(arrival), ball, asking, bounds))
+        heapq.heappush(frontier, (-bounds.max(), ball.rows.min(), ball, asking, bounds))
 
-    enqueue(root, np.arange(len(queries)))
-    while frontier:
-        *_, ball, asking, bounds = heapq.heappop(frontier)
-        asking = asking[bounds >= floors[asking]]
-        if len(asking) == 0:
-            continue
-        for child in ball.children:
-            enqueue(child, asking)
-        if not ball.children:
-            yield ball.rows, asking
+    for party in Ball.around(queries, np.arange(len(queries)), _PARTY_ROWS).leaves():
+        enqueue(root, party)
+        while frontier:
+            _, first_row, ball, asking, bounds = heapq.heappop(frontier)
+            asking = asking[leaders.admits(asking, bounds, ids[first_row])]
+            if len(asking) == 0:
+                continue
+            for child in ball.children:
+                enqueue(child, asking)
+            if not ball.children:
+                yield ball.rows, asking
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> pa.Table:
+    shard = shard.sort_by("vec_id")
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    floors = block["floor"].fill_null(_NO_SCORE + 1).to_numpy()
-    leaders = Leaders(floors, k)
+    floors, floor_ids = block["floor"].fill_null(_NO_SCORE), block["floor_id"].fill_null(_NO_ID)
+    leaders = Leaders(floors.to_numpy(), floor_ids.to_numpy(), k)
     if len(block) and len(shard):
         both = pa.chunked_array([*block["vector"].chunks, *shard["vector"].chunks])
         matrix = matrix_of(both.combine_chunks(), np.int64)
@@ -185,11 +204,11 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int) -> p
             matrix = matrix.astype(float)
         queries, points = matrix[: len(block)], matrix[len(block) :]
         root = Ball.around(points, np.arange(len(points)), leaf_rows)
-        for rows, asking in promising_leaves(root, queries, leaders.floors):
+        for rows, asking in promising_leaves(root, ids, queries, leaders):
             scores = (queries[asking] @ points[rows].T).astype(np.int64)
             scores[query_ids[asking, None] == ids[rows]] = _NO_SCORE
             leaders.offer(asking, scores, ids[rows])
-    query, place = np.nonzero(leaders.scores >= floors[:, None])
+    query, place = np.nonzero(leaders.scores > _NO_SCORE)
     return pa.table(
         {
             "query_id": query_ids[query],

@@ -41,17 +41,38 @@ def test_ties_and_huge_scores_over_several_waves(spark, offset):
     assert_same_rows(rows_of(found), list(brute_force(queries.items(), rows, 5)))
 
 
+def search(points, queries, k):
+    """The leaders after a search of one tree, and how many scores it computed."""
+    ids, computed = np.arange(len(points)), 0
+    leaders = Leaders(np.full(len(queries), -(2**62)), np.zeros(len(queries), np.int64), k)
+    for rows, asking in promising_leaves(Ball.around(points, ids, 16), ids, queries, leaders):
+        leaders.offer(asking, (queries[asking] @ points[rows].T).astype(np.int64), rows)
+        computed += len(rows) * len(asking)
+    return leaders, computed
+
+
 def test_the_bound_prunes_clustered_points():
     draw = np.random.default_rng(8)
     centres = draw.normal(0, 100, (32, 8))
     points = np.floor(np.repeat(centres, 64, axis=0) + draw.normal(0, 2, (2048, 8)))
-    query, leaders, visited = points[:1], Leaders(np.array([-(2**62)]), 3), 0
-    root = Ball.around(points, np.arange(len(points)), 16)
-    for rows, asking in promising_leaves(root, query, leaders.floors):
-        leaders.offer(asking, (query @ points[rows].T).astype(np.int64), rows)
-        visited += len(rows)
-    assert leaders.scores[0].tolist() == sorted(points @ query[0], reverse=True)[:3]
-    assert visited < len(points) / 3
+    leaders, computed = search(points, points[:1], 3)
+    assert leaders.scores[0].tolist() == sorted(points @ points[0], reverse=True)[:3]
+    assert computed < len(points) / 3
+
+
+def test_ids_prune_a_crowd_of_tied_copies():
+    points = np.floor(np.random.default_rng(9).normal(0, 5, (9000, 8)))
+    points[::3] = 40
+    leaders, computed = search(points, np.stack([points[0], np.zeros(8)]), 3)
+    assert leaders.ids.tolist() == [[0, 3, 6], [0, 1, 2]]
+    assert computed < len(points) / 20
+
+
+def test_queries_of_several_parties_each_get_their_own_best():
+    draw = np.random.default_rng(10)
+    points, queries = (draw.integers(-3, 4, (rows, 4)).astype(float) for rows in (300, 5000))
+    expected = np.argsort(-(queries @ points.T), axis=1, kind="stable")[:, :4]
+    assert (search(points, queries, 4)[0].ids == expected).all()
 
 
 def test_unusable_vectors_take_no_part(spark):
