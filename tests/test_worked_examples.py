@@ -7,7 +7,7 @@ import pytest
 
 from marquee.plans import partners, partners_sql
 from marquee.queries import all_queries
-from marquee.schema import CATALOGUE, SCRAPE_FEED
+from marquee.schema import CATALOGUE, EXPORT_FILES, SCRAPE_FEED
 from marquee.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import listing, printed, write_parquet
@@ -296,3 +296,25 @@ def test_stream_clean_ingest(expect):
     expected = [(1, False, "R"), (2, True, "R"), (3, False, "Unknown"), (4, False, "")]
     columns = ["scrape_id", "is_late", "certificate"]
     expect("stream_clean_ingest", [], [*expected, (5, False, "TV-G")], FEED, columns)
+
+
+def test_stream_csv_folder(expect, tmp_path):
+    contents = [
+        'title,year,votes,rating\n"A, the\nfilm",(II) (2001),"1,234",7.5\nB,(2019– ),12K,N/A\n',
+        "\ufeffcertificate,extra,title\r\nTV-G,x,C,surplus\r\nTV-G,x,C\r\nR",
+        "title,year\n",
+        "",
+    ]
+    files = [
+        {"file_id": number, "file_name": f"listings_{number}.csv", "content": content}
+        for number, content in enumerate(contents, 1)
+    ]
+    write_parquet(files, EXPORT_FILES, tmp_path / "export_files.parquet")
+    expected = [
+        (1, "A, the\nfilm", 2001, "Unknown", 7.5, 1234, "Movie"),
+        (1, "B", 2019, "Unknown", None, None, "TV Show"),
+        *[(2, "C", None, "TV-G", None, None, "TV Show")] * 2,
+        (2, None, None, "R", None, None, "Movie"),
+    ]
+    columns = ["file_id", "title", "year", "certificate", "rating", "votes", "type"]
+    expect("stream_csv_folder", [], expected, columns=columns)
