@@ -1,4 +1,9 @@
-"""Remove runs of lines that the corpus repeats, found by content-defined chunking."""
+"""Remove runs of lines that the corpus repeats, found by content-defined chunking.
+
+A passage rarely begins and ends at a boundary, so whole chunks cover only its middle. As in bimodal
+chunking (Kruus, Ungureanu and Dubnicki, FAST 2010), the text around a repeat is therefore cut again
+and more finely. A *span* of lines is one integer that holds the numbers of its first and last.
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -13,6 +18,11 @@ from marquee.sources.scratch import materialize
 # A line feed before a line that is not blank. Blank lines travel with the line above them.
 _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 
+# A stretch without a boundary is cut after this many of the shortest chunks.
+_LONGEST_CHUNK = 4
+# Not 32: the JVM hashes a long by folding its halves, and nearly equal ones would cancel out.
+_LINE_BITS = 31
+
 
 def remove_repeated_chunks(
     documents: DataFrame, window: int = 2, radius: int = 1, fingerprint_bits: int = 64
@@ -22,9 +32,13 @@ def remove_repeated_chunks(
     A hash rolls over the hashes of ``window`` lines. A chunk starts where that hash is lower than
     at the ``radius`` lines on either side, so boundaries move with the content and a passage is
     cut alike wherever it stands. Chunks have more than ``radius`` lines, ``2 * radius + 1`` on
-    average. Only their fingerprints are counted over the corpus; the few chunks that share one
-    are then compared byte for byte, so a collision never removes anything. Of equal chunks, the
-    first one in the document of lowest id stays. All other bytes of a text stay as they are.
+    average. The corpus is searched for the fingerprints of chunks and of *seams*: the two lines at
+    each boundary and at either end of a text. The lines in and near a repeated one are cut again
+    into overlapping chunks of two, unless they lie in a chunk that an earlier document has.
+
+    These and the repeated chunks are compared byte for byte, so a collision never removes
+    anything. Of equal chunks, the first one in the document of lowest id stays, and so does the
+    first occurrence of every line. All other bytes of a text stay as they are.
 
     Null, empty and one-line texts have no chunks and pass unchanged. A text that loses every line
     becomes empty. A null id is the lowest. Rows with the same id and text count as one document
@@ -45,25 +59,25 @@ def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int
     if min(window, radius) < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("window and radius must be positive, and fingerprint_bits 1 to 64")
     keyed = documents.select(document_key(), packed(documents))
-    lines = F.split("row.text", _LINE_BREAK)
-
-    cut = _using(lines, lambda each: _chunks(each, window, radius, fingerprint_bits))
-    chunks = materialize(keyed.select("key", F.inline(cut)).where(F.col("lines") > 1))
-    shared = chunks.groupBy("fingerprint").count().where(F.col("count") > 1)
-    suspects = join_summary(chunks, shared, ["fingerprint"], "count", "semi")
-    suspects = suspects.groupBy("key").agg(
-        F.collect_set(F.struct("start", "lines")).alias("suspects")
+    lines, longest = F.split("row.text", _LINE_BREAK), _LONGEST_CHUNK * (radius + 1)
+
+    cut = _using(lines, lambda each: _chunks_and_seams(each, window, radius, longest))
+    spans = keyed.select("key", F.inline(cut))
+    fingerprint = F.shiftright("fingerprint", 64 - fingerprint_bits)
+    spans = materialize(spans.withColumn("fingerprint", fingerprint))
+    uses = spans.groupBy("fingerprint").agg(
+        F.count("*").alias("count"), F.min("key.doc_id").alias("first_id")
     )
+    repeats = join_summary(spans, uses.where(F.col("count") > 1), ["fingerprint"], "count")
+    suspects = _suspects(repeats, longest)
     marked = materialize(keyed.join(suspects.hint("shuffle_hash"), "key", "left"), "zstd")
 
     affected = marked.where(F.col("suspects").isNotNull())
-    decided = affected.join(_originals(affected, lines), "key", "left")
-    originals = F.coalesce("originals", F.array())
-    # Sets of numbers are subtracted by hashing. Sets of structs would take quadratic time.
-    decided = decided.select(
+    copies = F.array_except("suspects", F.coalesce("originals", F.array()))
+    decided = affected.join(_originals(affected, lines), "key", "left").select(
         "row",
-        (F.size("suspects") - F.size(originals)).alias("chunks"),
-        F.array_except(_line_numbers(F.col("suspects")), _line_numbers(originals)).alias("dropped"),
+        F.size(copies).alias("chunks"),
+        F.array_distinct(_line_numbers(copies)).alias("dropped"),
     )
     dropped = F.col("dropped")
     text = _using(lines, lambda each: _without(each, dropped))
@@ -77,26 +91,34 @@ def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int
     return rewritten.union(untouched.select("row", F.lit(0), F.lit(0), F.lit(False)))
 
 
-def _chunks(lines: Column, window: int, radius: int, fingerprint_bits: int) -> Column:
-    """Each chunk's ``start``, counted from 1, its number of ``lines`` and its ``fingerprint``."""
+def _chunks_and_seams(lines: Column, window: int, radius: int, longest: int) -> Column:
+    """Each one's ``span`` and ``fingerprint``, if it ``is_chunk``, and the text's ``n_lines``."""
 
     def described(hashes: Column, starts: Column) -> Column:
-        def describe(start: Column, index: Column) -> Column:
-            length = F.coalesce(F.get(starts, index + 1), F.size(hashes) + 1) - start
-            fingerprint = F.xxhash64(F.slice(hashes, start, length))
+        total = F.size(hashes)
+
+        def chunk(start: Column, index: Column) -> Column:
+            return _span(start, F.coalesce(F.get(starts, index + 1) - 1, total))
+
+        def describe(span: Column, index: Column) -> Column:
             return F.struct(
-                start.alias("start"),
-                length.alias("lines"),
-                F.shiftright(fingerprint, 64 - fingerprint_bits).alias("fingerprint"),
+                span.alias("span"),
+                F.xxhash64(_within(hashes, span)).alias("fingerprint"),
+                (index < F.size(starts)).alias("is_chunk"),
+                total.alias("n_lines"),
             )
 
-        return F.transform(starts, describe)
+        seam_ends = F.transform(F.array_append(starts, total), lambda at: F.greatest(at, F.lit(2)))
+        spans = F.array_union(F.transform(starts, chunk), _pairs_ending_at(seam_ends))
+        return F.transform(spans, describe)
 
     def of_hashes(hashes: Column) -> Column:
-        starts = _using(_rolling(hashes, window), lambda rolled: _chunk_starts(rolled, radius))
+        minima = _using(_rolling(hashes, window), lambda rolled: _chunk_starts(rolled, radius))
+        starts = _using(minima, lambda each: _subdivided(each, F.size(hashes), radius, longest))
         return _using(starts, lambda each: described(hashes, each))
 
-    return _using(F.transform(lines, lambda line: F.xxhash64(line)), of_hashes)
+    hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return F.when(F.size(lines) > 1, _using(hashes, of_hashes))
 
 
 def _rolling(hashes: Column, window: int) -> Column:
@@ -125,24 +147,69 @@ def _chunk_starts(rolled: Column, radius: int) -> Column:
     return F.filter(F.transform(rolled, lambda _, index: index + 1), starts_chunk)
 
 
+def _subdivided(starts: Column, total: Column, radius: int, longest: int) -> Column:
+    """Add a start every ``longest`` lines, since one line said over and over has no minimum."""
+
+    def from_here(start: Column, index: Column) -> Column:
+        last = F.coalesce(F.get(starts, index + 1) - 1, total)
+        return F.sequence(start, F.greatest(last - radius, start), F.lit(longest))
+
+    return F.flatten(F.transform(starts, from_here))
+
+
+def _suspects(repeats: DataFrame, reach: int) -> DataFrame:
+    """For each document, its repeated chunks and the fine ones within ``reach`` of a repeat."""
+    chunk, is_later = F.when(F.col("is_chunk"), F.col("span")), F.expr("key.doc_id > first_id")
+    documents = repeats.groupBy("key").agg(
+        F.max("n_lines").alias("n_lines"),
+        F.collect_set("span").alias("repeats"),
+        F.collect_set(chunk).alias("chunks"),
+        F.collect_set(F.when(is_later, chunk)).alias("copied"),
+    )
+    loose = F.array_except(_line_numbers(F.col("repeats"), reach), _line_numbers(F.col("copied")))
+    ends = F.flatten(F.transform(loose, lambda line: F.array(line, line + 1)))
+    fine = _pairs_ending_at(F.filter(ends, lambda line: line.between(2, F.col("n_lines"))))
+    return documents.select("key", F.array_union("chunks", fine).alias("suspects"))
+
+
 def _originals(affected: DataFrame, lines: Column) -> DataFrame:
     """For each document, the suspects that are the first with exactly their bytes."""
 
     def with_bytes(each: Column) -> Column:
-        def content(chunk: Column) -> Column:
-            text = F.array_join(F.slice(each, chunk.start, chunk.lines), "\n")
-            return F.struct(chunk.alias("chunk"), text.cast("binary").alias("content"))
+        def content(span: Column) -> Column:
+            text = F.array_join(_within(each, span), "\n")
+            return F.struct(span.alias("span"), text.cast("binary").alias("content"))
 
         return F.transform("suspects", content)
 
     occurrences = affected.select("key", F.inline(_using(lines, with_bytes)))
-    first = occurrences.groupBy("content").agg(F.min(F.struct("key", "chunk")).alias("place"))
-    return first.select("place.*").groupBy("key").agg(F.collect_list("chunk").alias("originals"))
+    first = occurrences.groupBy("content").agg(F.min(F.struct("key", "span")).alias("place"))
+    return first.select("place.*").groupBy("key").agg(F.collect_list("span").alias("originals"))
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.shiftleft(first.cast("long"), _LINE_BITS) + last
+
+
+def _ends(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, _LINE_BITS).cast("int"), (span % (1 << _LINE_BITS)).cast("int")
+
+
+def _within(values: Column, span: Column) -> Column:
+    first, last = _ends(span)
+    return F.slice(values, first, last - first + 1)
+
+
+def _pairs_ending_at(lines: Column) -> Column:
+    return F.transform(lines, lambda line: _span(line - 1, line))
+
 
+def _line_numbers(spans: Column, margin: int = 0) -> Column:
+    def numbers(span: Column) -> Column:
+        first, last = _ends(span)
+        return F.sequence(first - margin, last + margin)
 
-def _line_numbers(chunks: Column) -> Column:
-    spans = F.transform(chunks, lambda each: F.sequence(each.start, each.start + each.lines - 1))
-    return F.flatten(spans)
+    return F.flatten(F.transform(spans, numbers))
 
 
 def _without(lines: Column, dropped: Column) -> Column:

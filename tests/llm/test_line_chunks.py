@@ -1,6 +1,8 @@
 """Content-defined line chunks against a plain version."""
 
 import random
+from collections import Counter
+from functools import reduce
 
 import pytest
 import xxhash
@@ -14,24 +16,52 @@ def lines(draw, count):
     return [corpus.prose(draw, 6) for _ in range(count)]
 
 
-def plain_chunks(text):
-    own = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own]
-    rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
-    rolled = [(value ^ before) ^ 2**63 for value, before in zip(hashes, rotated)]
-    starts = [n for n in range(2, len(own) - 1) if rolled[n] < min(rolled[n - 1], rolled[n + 1])]
-    return [tuple(own[start:end]) for start, end in zip([0, *starts], [*starts, len(own)])]
+def line_hashes(own):
+    return [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own]
 
 
-def plain_dedup(rows):
-    seen = set()
-    for doc_id, text in sorted(rows):
-        kept, removed = [], []
-        for chunk in plain_chunks(text):
-            (removed if len(chunk) > 1 and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        text = "\n".join(line for chunk in kept for line in chunk)
-        yield doc_id, text, len(removed), sum(map(len, removed))
+def fingerprint(own, bits):
+    spelled = (value.to_bytes(8, "little") for value in line_hashes(own))
+    return reduce(lambda seed, data: xxhash.xxh64_intdigest(data, seed), spelled, 42) >> 64 - bits
+
+
+def plain_cuts(own):
+    """The chunks and the seams of some lines, as sets of half-open ranges."""
+    if len(own) < 2:
+        return set(), set()
+    hashes = line_hashes(own)
+    rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
+    rolled = [(value ^ before) ^ 2**63 for value, before in zip(hashes, rotated)]
+    minima = [n for n in range(2, len(own) - 1) if rolled[n] < min(rolled[n - 1], rolled[n + 1])]
+    stretches = zip([0, *minima], [*minima, len(own)])
+    starts = [start for first, end in stretches for start in range(first, end - 1, 8)]
+    seams = {(at - 1, at + 1) for at in (1, *starts[1:], len(own) - 1)}
+    return set(zip(starts, [*starts[1:], len(own)])), seams
+
+
+def plain_dedup(rows, bits):
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
+    marks = [
+        {span: fingerprint(own[slice(*span)], bits) for span in set.union(*plain_cuts(own))}
+        for _, own in texts
+    ]
+    counts = Counter(mark for each in marks for mark in each.values())
+    earlier, seen = set(), set()
+    for (doc_id, own), own_marks in zip(texts, marks):
+        repeats = {span for span, mark in own_marks.items() if counts[mark] > 1}
+        chunks = repeats & plain_cuts(own)[0]
+        loose = {n for start, end in repeats for n in range(start - 8, end + 8)}
+        loose -= {n for span in chunks if own_marks[span] in earlier for n in range(*span)}
+        earlier.update(own_marks.values())
+        fine = {(n, n + 2) for n in range(len(own) - 1) if n in loose or n + 1 in loose}
+        copies = []
+        for start, end in sorted(chunks | fine):
+            if tuple(own[start:end]) in seen:
+                copies.append(range(start, end))
+            seen.add(tuple(own[start:end]))
+        gone = set().union(*copies)
+        text = "\n".join(line for n, line in enumerate(own) if n not in gone)
+        yield doc_id, text, len(copies), len(gone)
 
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 2])
@@ -44,8 +74,30 @@ def test_equals_the_plain_version_even_if_fingerprints_collide(spark, fingerprin
     ]
     rows = list(enumerate([*texts, texts[0], "\n".join(lines(draw, 15_000) * 2)]))
     table = corpus.documents(spark, rows).repartition(3)
-    found = remove_repeated_chunks(table, fingerprint_bits=fingerprint_bits)
-    assert_same_rows(rows_of(found), list(plain_dedup(rows)))
+    found = rows_of(remove_repeated_chunks(table, fingerprint_bits=fingerprint_bits))
+    assert_same_rows(found, list(plain_dedup(rows, fingerprint_bits)))
+
+    seen = set()
+    for (_, text), (_, cleaned, *_) in zip(rows, sorted(found)):
+        assert set(text.split("\n")) - seen <= set(cleaned.split("\n"))
+        seen.update(text.split("\n"))
+
+
+@pytest.mark.parametrize("window, radius", [(2, 1), (3, 2)])
+def test_a_passage_goes_with_its_edges(spark, window, radius):
+    draw = random.Random(5)
+    passage = lines(draw, 16)
+    around = [(lines(draw, n % 5), lines(draw, 1 + n % 3)) for n in range(15)]
+    rows = list(enumerate("\n".join(before + passage + after) for before, after in around))
+    found = drop_repeated_chunks(corpus.documents(spark, rows), window, radius)
+    expected = list(enumerate("\n".join(before + after) for before, after in around))
+    assert_same_rows(rows_of(found), [rows[0], *expected[1:]])
+
+
+def test_one_line_said_over_and_over_is_cut_short(spark):
+    table = corpus.documents(spark, [(1, "\n".join(["first", *["again"] * 500, "last"]))])
+    kept = drop_repeated_chunks(table).first().text.split("\n")
+    assert kept[:2] == ["first", "again"] and kept[-1] == "last" and len(kept) < 30
 
 
 def test_a_shifted_passage_goes_and_own_lines_stay(spark):
