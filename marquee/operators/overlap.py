@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
-from marquee.operators.pairs import pairs_within
+from marquee.operators.pairs import oriented, pairs_across, pairs_within
 from marquee.sources.scratch import materialize
 
 # Equally frequent elements are spread over this many places in the order.
@@ -15,18 +15,25 @@ _SLACK = 1e-9
 
 
 def overlapping_sets(
-    members: DataFrame, owner: str, element: str, min_shared: int, min_jaccard: float = 0.0
+    members: DataFrame,
+    owner: str,
+    element: str,
+    min_shared: int,
+    min_jaccard: float = 0.0,
+    apart_in: str | None = None,
 ) -> DataFrame:
     """All pairs of owners whose sets share ``min_shared`` elements and reach ``min_jaccard``.
 
     ``members`` holds distinct non-null pairs and should be stored. The result has ``owner1``,
     ``owner2``, ``shared`` and ``jaccard``. Side 1 is the smaller set, or else the lesser owner.
+    If ``apart_in`` names a column with one value per owner, owners of equal values are not paired.
 
     Two sets that share k elements share one outside the k - 1 commonest of each. Owners
     therefore meet only through their rarer elements (the *prefix*), and an element that a third
     of all owners have pairs nobody. The common elements are then looked up for each candidate.
     """
-    members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
+    sides = [] if apart_in is None else [F.col(apart_in).alias("side")]
+    members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"), *sides)
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
     placed = materialize(_mark_prefixes(members, needed))
     in_prefix = F.col("place") <= F.col("cutoff")
@@ -43,11 +50,15 @@ def overlapping_sets(
 
     # Side 1 is the set whose prefix ends first. All that the two share up to that point is
     # counted by the join, so only the tail of side 1 remains to be checked.
+    prefixes = placed.where(in_prefix).drop("place")
+    if apart_in is None:
+        meetings = pairs_within(prefixes, ["element"]).where(leads_in("cutoff"))
+    else:
+        meetings = oriented(pairs_across(prefixes, "element", "side"), leads_in("cutoff"))
     pair = ["owner1", "owner2", "size1", "size2"]
     smaller = F.least("size1", "size2")
     candidates = (
-        pairs_within(placed.where(in_prefix).drop("place"), ["element"])
-        .where(leads_in("cutoff") & suffices(smaller))
+        meetings.where(suffices(smaller))
         .groupBy(*pair, "tail1")
         .agg(F.count("*").alias("in_prefixes"))
         .where(suffices(F.least(F.col("in_prefixes") + F.col("tail1"), smaller)))

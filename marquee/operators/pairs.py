@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_summary
 from marquee.session import shuffle_partitions
+from marquee.sources.scratch import materialize
 
 # Rows per band, so a tile yields about a million pairs.
 BAND_ROWS = 1024
@@ -77,6 +79,34 @@ def changed_pairs(members: DataFrame, group: str, member: str, changed: str) ->
     return pairs.where(~F.col(f"{changed}2") | (F.col(f"{member}1") < F.col(f"{member}2")))
 
 
+def pairs_across(rows: DataFrame, group: str, side: str) -> DataFrame:
+    """Each pair of a group's stored rows that differ in their non-null ``side``, once.
+
+    Columns get the suffixes 1 and 2. Two rows of a group's commonest side never meet, so the work
+    follows the number of pairs returned, even if nearly all of a giant group is on one side.
+    """
+    counts = rows.groupBy(group, side).agg(F.count("*").alias("_rows"))
+    mixed = counts.groupBy(group).agg(
+        F.max(F.struct("_rows", side))[side].alias("_commonest"),
+        F.sum("_rows").alias("_size"),
+        F.count("*").alias("_sides"),
+    )
+    marked = join_summary(rows, mixed.where(F.col("_sides") > 1), [group], "_size")
+    is_rarer = (F.col(side) != F.col("_commonest")).alias("_rarer")
+    marked = materialize(marked.select(*rows.columns, is_rarer))
+    return changed_pairs(marked, group, side, "_rarer").drop("_rarer1", "_rarer2")
+
+
+def oriented(pairs: DataFrame, in_order: Column) -> DataFrame:
+    """Swap the columns that end in 1 with those that end in 2, unless a pair is ``in_order``."""
+
+    def placed(name: str) -> Column:
+        twin = name[:-1] + {"1": "2", "2": "1"}.get(name[-1], name[-1])
+        return F.when(in_order, F.col(name)).otherwise(F.col(twin)).alias(name)
+
+    return pairs.select(*map(placed, pairs.columns))
+
+
 def suffixed(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     """Append ``suffix`` to the name of every column but the keys."""
     return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))

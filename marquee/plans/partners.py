@@ -139,7 +139,8 @@ def similar_casts(
 def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int = 2) -> DataFrame:
     """For each person, strangers with whom they have the most regular partners in common.
 
-    Regular partners share at least two titles; strangers share none.
+    Regular partners share at least two titles; strangers share none. People with the same largest
+    title are no strangers, so the many pairs that a giant cast's stars unite are never formed.
     """
     ends = ["owner1", "owner2"]
     shared = _shared_credits(credits)
@@ -153,7 +154,10 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     # To find who has enough in common, a team need not count as more than ``min_common`` people.
     seat = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(min_common))))
     seats = partners.withColumn("seat", seat).withColumn("seat", F.struct("partner", "seat"))
-    close = materialize(overlapping_sets(seats, "team", "seat", min_common).select(*ends))
+    homes = shared.groupBy("actor").agg(F.max(F.struct("count", "title"))["title"])
+    seats = materialize(join_evenly(seats, homes.toDF("team", "home"), "team"))
+    close = overlapping_sets(seats, "team", "seat", min_common, apart_in="home")
+    close = materialize(close.select(*ends))
     strangers = close.join(shared_elements(close, titles, "team", "title"), ends, "anti")
     weighted = partners.select("team", F.struct("partner", "weight").alias("via"))
     common = shared_elements(strangers, weighted, "team", "via").groupBy(*ends)
