@@ -81,6 +81,23 @@ def test_casts_that_titles_share_cost_linear_work(spark, tmp_path, analysis):
     assert log.total_shuffled() < 40 * 6000
 
 
+def test_overlapping_casts_cost_linear_work_though_no_two_careers_are_alike(spark, tmp_path):
+    large = "slice(array('One', 'Two', 'Three'), int(id % 3) + 1, 2)"
+    titles = f"explode(concat({large}, array(string(id), string(id + 1)))) AS title"
+    rows = spark.range(6000).selectExpr(titles, "concat('Person ', id) AS stars")
+    with logged_tasks(spark, tmp_path) as log:
+        run(analyses.actor_network_profile, rows)
+    assert log.total_shuffled() < 40 * rows.count()
+
+
+def test_the_stars_of_a_giant_cast_do_not_pair_up_its_members(spark, tmp_path):
+    titles = "explode(array('Daily Show', string(id))) AS title"
+    stars = "concat('Host, Cohost, Person ', id) AS stars"
+    with logged_tasks(spark, tmp_path) as log:
+        run(partners.suggested_collaborators, spark.range(6000).selectExpr(titles, stars))
+    assert log.total_shuffled() < 40 * 4 * 6000
+
+
 def test_a_small_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], ["key"])
     table.replace(spark.range(1_000_000).selectExpr("id AS key", "id AS value"))
