@@ -1,8 +1,8 @@
 """Remove runs of lines that the corpus repeats, found by content-defined chunking.
 
-A passage rarely begins and ends at a boundary, so whole chunks cover only its middle. As in bimodal
-chunking (Kruus, Ungureanu and Dubnicki, FAST 2010), the text around a repeat is therefore cut again
-and more finely. A *span* of lines is one integer that holds the numbers of its first and last.
+A passage rarely begins and ends at a boundary, so whole chunks cover only its middle, and a short
+one may hold no chunk at all. Every pair of adjacent lines is therefore searched for as well.
+A *span* of lines is one integer that holds the numbers of its first and last.
 """
 
 from collections.abc import Callable
@@ -32,13 +32,13 @@ def remove_repeated_chunks(
     A hash rolls over the hashes of ``window`` lines. A chunk starts where that hash is lower than
     at the ``radius`` lines on either side, so boundaries move with the content and a passage is
     cut alike wherever it stands. Chunks have more than ``radius`` lines, ``2 * radius + 1`` on
-    average. The corpus is searched for the fingerprints of chunks and of *seams*: the two lines at
-    each boundary and at either end of a text. The lines in and near a repeated one are cut again
-    into overlapping chunks of two, unless they lie in a chunk that an earlier document has.
+    average. The corpus is searched for the fingerprints of all chunks and of all pairs of adjacent
+    lines, so a repeated run of two lines or more is found wherever the boundaries fall.
 
-    These and the repeated chunks are compared byte for byte, so a collision never removes
-    anything. Of equal chunks, the first one in the document of lowest id stays, and so does the
-    first occurrence of every line. All other bytes of a text stay as they are.
+    Chunks and pairs whose fingerprint repeats are compared byte for byte, so a collision never
+    changes the result. Of equal ones, the first in the document of lowest id stays, and so does the
+    first occurrence of every line. All other bytes of a text stay as they are. A removed pair
+    counts in ``removed_chunks`` only if it takes a line that no removed chunk holds.
 
     Null, empty and one-line texts have no chunks and pass unchanged. A text that loses every line
     becomes empty. A null id is the lowest. Rows with the same id and text count as one document
@@ -61,22 +61,20 @@ def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int
     keyed = documents.select(document_key(), packed(documents))
     lines, longest = F.split("row.text", _LINE_BREAK), _LONGEST_CHUNK * (radius + 1)
 
-    cut = _using(lines, lambda each: _chunks_and_seams(each, window, radius, longest))
+    cut = _using(lines, lambda each: _chunks_and_pairs(each, window, radius, longest))
     spans = keyed.select("key", F.inline(cut))
     fingerprint = F.shiftright("fingerprint", 64 - fingerprint_bits)
     spans = materialize(spans.withColumn("fingerprint", fingerprint))
-    uses = spans.groupBy("fingerprint").agg(
-        F.count("*").alias("count"), F.min("key.doc_id").alias("first_id")
-    )
+    uses = spans.groupBy("fingerprint").count()
     repeats = join_summary(spans, uses.where(F.col("count") > 1), ["fingerprint"], "count")
-    suspects = _suspects(repeats, longest)
+    suspects = _suspects(repeats)
     marked = materialize(keyed.join(suspects.hint("shuffle_hash"), "key", "left"), "zstd")
 
     affected = marked.where(F.col("suspects").isNotNull())
     copies = F.array_except("suspects", F.coalesce("originals", F.array()))
     decided = affected.join(_originals(affected, lines), "key", "left").select(
         "row",
-        F.size(copies).alias("chunks"),
+        _using(copies, lambda each: _count_removed(each, F.col("chunks"))).alias("chunks"),
         F.array_distinct(_line_numbers(copies)).alias("dropped"),
     )
     dropped = F.col("dropped")
@@ -91,8 +89,8 @@ def _clean(documents: DataFrame, window: int, radius: int, fingerprint_bits: int
     return rewritten.union(untouched.select("row", F.lit(0), F.lit(0), F.lit(False)))
 
 
-def _chunks_and_seams(lines: Column, window: int, radius: int, longest: int) -> Column:
-    """Each one's ``span`` and ``fingerprint``, if it ``is_chunk``, and the text's ``n_lines``."""
+def _chunks_and_pairs(lines: Column, window: int, radius: int, longest: int) -> Column:
+    """Each one's ``span`` and ``fingerprint``, and if it ``is_chunk``."""
 
     def described(hashes: Column, starts: Column) -> Column:
         total = F.size(hashes)
@@ -105,12 +103,10 @@ def _chunks_and_seams(lines: Column, window: int, radius: int, longest: int) ->
                 span.alias("span"),
                 F.xxhash64(_within(hashes, span)).alias("fingerprint"),
                 (index < F.size(starts)).alias("is_chunk"),
-                total.alias("n_lines"),
             )
 
-        seam_ends = F.transform(F.array_append(starts, total), lambda at: F.greatest(at, F.lit(2)))
-        spans = F.array_union(F.transform(starts, chunk), _pairs_ending_at(seam_ends))
-        return F.transform(spans, describe)
+        pairs = _pairs_ending_at(F.sequence(F.lit(2), total))
+        return F.transform(F.array_union(F.transform(starts, chunk), pairs), describe)
 
     def of_hashes(hashes: Column) -> Column:
         minima = _using(_rolling(hashes, window), lambda rolled: _chunk_starts(rolled, radius))
@@ -157,19 +153,12 @@ def _subdivided(starts: Column, total: Column, radius: int, longest: int) -> Col
     return F.flatten(F.transform(starts, from_here))
 
 
-def _suspects(repeats: DataFrame, reach: int) -> DataFrame:
-    """For each document, its repeated chunks and the fine ones within ``reach`` of a repeat."""
-    chunk, is_later = F.when(F.col("is_chunk"), F.col("span")), F.expr("key.doc_id > first_id")
-    documents = repeats.groupBy("key").agg(
-        F.max("n_lines").alias("n_lines"),
-        F.collect_set("span").alias("repeats"),
-        F.collect_set(chunk).alias("chunks"),
-        F.collect_set(F.when(is_later, chunk)).alias("copied"),
+def _suspects(repeats: DataFrame) -> DataFrame:
+    """For each document, the spans whose fingerprint repeats, and the ``chunks`` among them."""
+    return repeats.groupBy("key").agg(
+        F.collect_set("span").alias("suspects"),
+        F.collect_set(F.when(F.col("is_chunk"), F.col("span"))).alias("chunks"),
     )
-    loose = F.array_except(_line_numbers(F.col("repeats"), reach), _line_numbers(F.col("copied")))
-    ends = F.flatten(F.transform(loose, lambda line: F.array(line, line + 1)))
-    fine = _pairs_ending_at(F.filter(ends, lambda line: line.between(2, F.col("n_lines"))))
-    return documents.select("key", F.array_union("chunks", fine).alias("suspects"))
 
 
 def _originals(affected: DataFrame, lines: Column) -> DataFrame:
@@ -187,6 +176,14 @@ def _originals(affected: DataFrame, lines: Column) -> DataFrame:
     return first.select("place.*").groupBy("key").agg(F.collect_list("span").alias("originals"))
 
 
+def _count_removed(copies: Column, chunks: Column) -> Column:
+    """The number of ``copies`` that are ``chunks``, or pairs with a line outside of those."""
+    whole = F.array_intersect(copies, chunks)
+    loose = F.array_except(_line_numbers(copies), _line_numbers(whole))
+    ends = F.flatten(F.transform(loose, lambda line: F.array(line, line + 1)))
+    return F.size(F.array_intersect(copies, F.concat(chunks, _pairs_ending_at(ends))))
+
+
 def _span(first: Column, last: Column) -> Column:
     return F.shiftleft(first.cast("long"), _LINE_BITS) + last
 
@@ -204,12 +201,8 @@ def _pairs_ending_at(lines: Column) -> Column:
     return F.transform(lines, lambda line: _span(line - 1, line))
 
 
-def _line_numbers(spans: Column, margin: int = 0) -> Column:
-    def numbers(span: Column) -> Column:
-        first, last = _ends(span)
-        return F.sequence(first - margin, last + margin)
-
-    return F.flatten(F.transform(spans, numbers))
+def _line_numbers(spans: Column) -> Column:
+    return F.flatten(F.transform(spans, lambda span: F.sequence(*_ends(span))))
 
 
 def _without(lines: Column, dropped: Column) -> Column:

@@ -1,8 +1,6 @@
 """Content-defined line chunks against a plain version."""
 
 import random
-from collections import Counter
-from functools import reduce
 
 import pytest
 import xxhash
@@ -20,48 +18,34 @@ def line_hashes(own):
     return [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in own]
 
 
-def fingerprint(own, bits):
-    spelled = (value.to_bytes(8, "little") for value in line_hashes(own))
-    return reduce(lambda seed, data: xxhash.xxh64_intdigest(data, seed), spelled, 42) >> 64 - bits
-
-
-def plain_cuts(own):
-    """The chunks and the seams of some lines, as sets of half-open ranges."""
+def plain_chunks(own):
+    """The chunks of some lines, as a set of half-open ranges."""
     if len(own) < 2:
-        return set(), set()
+        return set()
     hashes = line_hashes(own)
     rotated = [0, *((value << 1 | value >> 63) % 2**64 for value in hashes)]
     rolled = [(value ^ before) ^ 2**63 for value, before in zip(hashes, rotated)]
     minima = [n for n in range(2, len(own) - 1) if rolled[n] < min(rolled[n - 1], rolled[n + 1])]
     stretches = zip([0, *minima], [*minima, len(own)])
     starts = [start for first, end in stretches for start in range(first, end - 1, 8)]
-    seams = {(at - 1, at + 1) for at in (1, *starts[1:], len(own) - 1)}
-    return set(zip(starts, [*starts[1:], len(own)])), seams
+    return set(zip(starts, [*starts[1:], len(own)]))
 
 
-def plain_dedup(rows, bits):
-    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
-    marks = [
-        {span: fingerprint(own[slice(*span)], bits) for span in set.union(*plain_cuts(own))}
-        for _, own in texts
-    ]
-    counts = Counter(mark for each in marks for mark in each.values())
-    earlier, seen = set(), set()
-    for (doc_id, own), own_marks in zip(texts, marks):
-        repeats = {span for span, mark in own_marks.items() if counts[mark] > 1}
-        chunks = repeats & plain_cuts(own)[0]
-        loose = {n for start, end in repeats for n in range(start - 8, end + 8)}
-        loose -= {n for span in chunks if own_marks[span] in earlier for n in range(*span)}
-        earlier.update(own_marks.values())
-        fine = {(n, n + 2) for n in range(len(own) - 1) if n in loose or n + 1 in loose}
-        copies = []
-        for start, end in sorted(chunks | fine):
+def plain_dedup(rows):
+    """Compare every chunk and every pair of lines with all before it, without fingerprints."""
+    seen = set()
+    for doc_id, text in sorted(rows):
+        own = text.split("\n")
+        chunks, copies = plain_chunks(own), set()
+        for start, end in sorted(chunks | {(n, n + 2) for n in range(len(own) - 1)}):
             if tuple(own[start:end]) in seen:
-                copies.append(range(start, end))
+                copies.add((start, end))
             seen.add(tuple(own[start:end]))
-        gone = set().union(*copies)
-        text = "\n".join(line for n, line in enumerate(own) if n not in gone)
-        yield doc_id, text, len(copies), len(gone)
+        gone = {n for span in copies for n in range(*span)}
+        loose = gone - {n for span in copies & chunks for n in range(*span)}
+        count = sum(span in chunks or not loose.isdisjoint(range(*span)) for span in copies)
+        kept = "\n".join(line for n, line in enumerate(own) if n not in gone)
+        yield doc_id, kept, count, len(gone)
 
 
 @pytest.mark.parametrize("fingerprint_bits", [64, 2])
@@ -75,7 +59,7 @@ def test_equals_the_plain_version_even_if_fingerprints_collide(spark, fingerprin
     rows = list(enumerate([*texts, texts[0], "\n".join(lines(draw, 15_000) * 2)]))
     table = corpus.documents(spark, rows).repartition(3)
     found = rows_of(remove_repeated_chunks(table, fingerprint_bits=fingerprint_bits))
-    assert_same_rows(found, list(plain_dedup(rows, fingerprint_bits)))
+    assert_same_rows(found, list(plain_dedup(rows)))
 
     seen = set()
     for (_, text), (_, cleaned, *_) in zip(rows, sorted(found)):
@@ -94,6 +78,26 @@ def test_a_passage_goes_with_its_edges(spark, window, radius):
     assert_same_rows(rows_of(found), [rows[0], *expected[1:]])
 
 
+@pytest.mark.parametrize("window, radius", [(2, 1), (3, 2)])
+def test_short_passages_go_from_every_later_document(spark, window, radius):
+    draw = random.Random(6)
+    texts, expected = [], []
+    for length in [2, 3, 4, 5, 6] * 20:
+        passage = [corpus.prose(draw, 26) for _ in range(length)]
+        for copy in range(3):
+            before, after = lines(draw, draw.randint(1, 12)), lines(draw, draw.randint(1, 12))
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    found = drop_repeated_chunks(corpus.documents(spark, enumerate(texts)), window, radius)
+    assert_same_rows(rows_of(found), list(enumerate(expected)))
+
+
+def test_a_pair_that_first_stands_across_two_copied_chunks_is_found(spark):
+    rows = list(enumerate(["a\nb", "c\nd", "a\nb\nc\nd", "x\nb\nc\ny"]))
+    found = drop_repeated_chunks(corpus.documents(spark, rows))
+    assert_same_rows(rows_of(found), [*rows[:2], (3, "x\ny")])
+
+
 def test_one_line_said_over_and_over_is_cut_short(spark):
     table = corpus.documents(spark, [(1, "\n".join(["first", *["again"] * 500, "last"]))])
     kept = drop_repeated_chunks(table).first().text.split("\n")
