@@ -6,8 +6,12 @@ from collections.abc import Iterator
 
 from marquee.llm.pii.strict import KINDS, Span, is_ipv4, passes_luhn
 
+_SIGN = re.compile(r"(?i)[0-9@]|[\[(]at[\])]| dot |:[a-f]*:")
+_LONG_TOKEN = re.compile(r"[A-Za-z0-9_+/-]{16,}")
+_KEY_PREFIX = re.compile(r"(?<![A-Za-z])(?:AKIA|ghp_|sk-|sk_live_)")
+
 # Every candidate holds a match of this pattern, which lets most texts be passed over at once.
-TRIGGER = r"(?i)[0-9@]|[\[(]at[\])]| dot |:[a-f]*:"
+TRIGGER = f"{_SIGN.pattern}|{_LONG_TOKEN.pattern}"
 
 _AT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
@@ -15,9 +19,7 @@ _PATTERNS = {
     "email": re.compile(rf"(?<![\w.%+-])(?=([\w.%+-]+{_AT}[\w-]+(?:{_DOT}[\w-]+){{1,8}}))", re.I),
     "ip": re.compile(r"(?<![\w:])([0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7})(?![\w:])", re.I),
     "iban": re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    "secret": re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])([\w+/-]{16,})", re.ASCII),
 }
-_TRIGGER = re.compile(TRIGGER)
 _NUMBER = re.compile(r"[+(]{0,2}[0-9]+(?:[ ()./-]{1,2}[0-9]+)*")
 _GROUP = re.compile(r"[+(]{0,2}([0-9]+)")
 _DOTTED_QUAD = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
@@ -49,7 +51,9 @@ def propose_spans(text: str) -> Iterator[Span]:
     """Candidates of every kind. They may overlap, and most of them are harmless."""
     for kind, pattern in _PATTERNS.items():
         matches = pattern.finditer(text)
-        yield from (Span(kind, *match.span(1)) for match in matches if _TRIGGER.search(match[1]))
+        yield from (Span(kind, *match.span(1)) for match in matches if _SIGN.search(match[1]))
+    tokens = _LONG_TOKEN.finditer(text)
+    yield from (Span("secret", *token.span()) for token in tokens if _may_be_secret(token))
     for number in _NUMBER.finditer(text):
         groups = list(_GROUP.finditer(text, *number.span()))
         for index, first in enumerate(groups):
@@ -68,7 +72,7 @@ def span_features(text: str, span: Span) -> list[float]:
     runs = [len(run) for run in _RUNS.findall(value)] or [0]
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
     after = text[span.end : span.end + _CONTEXT_CHARS]
-    words_before = _LETTERS.findall(before.lower())[::-1]
+    words_before = _words_before(text, span.start)
     return [
         KINDS.index(span.kind),
         len(value),
@@ -94,11 +98,26 @@ def iban_remainder(value: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97
 
 
+def _may_be_secret(token: re.Match) -> bool:
+    """Whether a long token has a digit or the prefix of a key, or follows a cue."""
+    if _SIGN.search(token[0]) or _KEY_PREFIX.search(token[0]):
+        return True
+    return _nearness(_words_before(token.string, token.start()), PERSONAL_CUES["secret"]) > 0
+
+
+def _words_before(text: str, start: int) -> list[str]:
+    """The words that lead up to a span, nearest first."""
+    return _LETTERS.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())[::-1]
+
+
 def _passes_check(kind: str, value: str) -> bool:
     if kind == "card":
         return passes_luhn(value)
     if kind == "iban":
         return iban_remainder(value) == 1
+    if kind == "secret" and not _SIGN.search(value):
+        # Nothing but its prefix tells a key of capitals from a word in capitals.
+        return bool(_KEY_PREFIX.search(value))
     if kind == "ip" and ":" in value:
         try:
             return not ipaddress.IPv6Address(value).is_unspecified

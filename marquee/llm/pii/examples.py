@@ -1,7 +1,8 @@
 """Labelled sentences with made-up personal data and with harmless look-alikes.
 
 In a format, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``^`` for a capital or digit,
-``*`` for a letter or digit, ``~`` for a word and ``&`` for a number up to 255.
+``*`` for a letter or digit, ``~`` for a word and ``&`` for a number up to 255. ``>`` stands for a
+capital, ``<`` for a small letter, ``?`` for either and ``$`` for a word without accents.
 """
 
 import string
@@ -50,33 +51,54 @@ _HARMLESS = (
     *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~-~-~-20##", "~/~/~#/~", "~_~_~_#", "~~~#"),
     *("^^##^^^^^^^^^^", "AB## #### #### ##", "~ at #.##", "~ @ #.##", "~@#.#.#", "a::b"),
 )
+# Secrets without a digit, and the long words and names that are harmless even after their cues.
+_LETTER_KEYS = tuple(each.replace("^", ">").replace("*", "?") for each in _EVIDENT["secret"])
+_LETTER_TOKENS = tuple("?" * length for length in (16, 18, 24, 32, 40))
+_LONG_WORDS = (
+    *(first + rest * length for first, rest in ("<<", "><", ">>") for length in (15, 17, 19)),
+    *("$>$>$", ">$>$>$", "$-$-$", "$-$-$-$", ">$->$->$", "$/$/$", "$_$_$", "sk-$-$"),
+    ">>>>>>_>>>>>>_>>>",
+)
+_OPENINGS = ("", "~ ", "~ ~ ~ ", "~ ~, ", "~ ~.\n", "~ | ", "~ ~: ")
+_AFTER_CUE = (" ", ": ", ". ", "=", ' = "', " ~ ", " ~ ~ ")
+_ENDINGS = ("", ".", " ~ ~", " ~", ", ~", ".\n~", '" ~', "!! ~")
 _CHANCE_OF_ANOTHER = 0.2
 _SYMBOLS = {
     "#": string.digits,
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
+    ">": string.ascii_uppercase,
+    "<": string.ascii_lowercase,
+    "?": string.ascii_letters,
 }
 
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
-    """Short sentences, as ``text`` and the ``spans`` of its personal data."""
+    """Short sentences, as ``text`` and the ``spans`` of its personal data.
+
+    After ``count`` sentences of all kinds come a third as many with a long token without digits.
+    """
+
+    def sentence(number: str) -> tuple[str, list[Span]]:
+        make = _example if int(number) < count else _wordlike_example
+        return make(Random(f"{seed}/{number}"))
 
     def write(numbers: pa.Array) -> list[pa.Array]:
-        randoms = (Random(f"{seed}/{number}") for number in numbers.to_pylist())
-        texts, spans = zip(*map(_example, randoms))
+        texts, spans = zip(*map(sentence, numbers.to_pylist()))
         return [pa.array(texts), spans_array(spans)]
 
     outputs = f"text string, spans {SPANS_DDL}"
-    return map_column(spark.range(count), F.col("id").cast("string"), write, outputs, keep=[])
+    numbers = spark.range(count + count // 3)
+    return map_column(numbers, F.col("id").cast("string"), write, outputs, keep=[])
 
 
 def _example(random: Random) -> tuple[str, list[Span]]:
     kind, personal, announced = random.choice(KINDS), random.random() < 0.5, random.random() < 0.5
-    text = _fill(random.choice(("", "~ ", "~ ~ ~ ", "~ ~, ", "~ ~.\n", "~ | ", "~ ~: ")), random)
+    text = _fill(random.choice(_OPENINGS), random)
     if announced:
         text += random.choice(PERSONAL_CUES[kind] if personal else HARMLESS_CUES)
-        text += _fill(random.choice((" ", ": ", ". ", "=", ' = "', " ~ ", " ~ ~ ")), random)
+        text += _fill(random.choice(_AFTER_CUE), random)
 
     spans = []
     if personal:
@@ -93,8 +115,18 @@ def _example(random: Random) -> tuple[str, list[Span]]:
     else:
         formats = sum(_AMBIGUOUS.values(), _HARMLESS + (_EXCUSABLE * 2 if announced else ()))
         text += _fill(random.choice(formats), random)
-    ending = random.choice(("", ".", " ~ ~", " ~", ", ~", ".\n~", '" ~', "!! ~"))
-    return text + _fill(ending, random), spans
+    return text + _fill(random.choice(_ENDINGS), random), spans
+
+
+def _wordlike_example(random: Random) -> tuple[str, list[Span]]:
+    personal, announced = random.random() < 0.5, random.random() < 0.75
+    text = _fill(random.choice(_OPENINGS), random)
+    if announced:
+        text += random.choice(PERSONAL_CUES["secret"]) + _fill(random.choice(_AFTER_CUE), random)
+    secrets = _LETTER_KEYS + (_LETTER_TOKENS if announced else ())
+    value = _fill(random.choice(secrets if personal else _LONG_WORDS), random)
+    spans = [Span("secret", len(text), len(text) + len(value))] if personal else []
+    return text + value + _fill(random.choice(_ENDINGS), random), spans
 
 
 def _fill(template: str, random: Random) -> str:

@@ -1,7 +1,7 @@
 """Train the model that chooses among candidate spans, and redact documents with it."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -25,10 +25,25 @@ _CALIBRATION_FOLDS = 4
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Trees that score candidates, and for each kind the score from which they are redacted."""
+    """Trees that score candidates, and for each kind the score from which they are redacted.
+
+    Secrets without a digit must be told from words and not from numbers or codes, so such
+    ``wordlike`` candidates have a model of their own if the examples allow it.
+    """
 
     trees: BoostedTrees
     thresholds: dict[str, float]
+    wordlike: "SpanModel | None" = None
+
+    def judge(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each row of features, and whether it reaches its threshold."""
+        scores = self.trees.log_odds(rows)
+        thresholds = np.array([self.thresholds[kind] for kind in KINDS])
+        reached = scores >= thresholds[rows[:, 0].astype(int)]
+        if self.wordlike is not None:
+            own = _is_wordlike(rows)
+            scores[own], reached[own] = self.wordlike.judge(rows[own])
+        return scores, reached
 
 
 def fit_span_model(
@@ -62,14 +77,11 @@ def fit_span_model(
         raise ValueError("the examples hold no candidates to learn from")
     rows, labels = matrix_of(sample["features"].combine_chunks(), float), sample["label"].to_numpy()
 
-    trees = fit_trees(rows[~held_out], labels[~held_out])
-    thresholds = {}
-    for index, kind in enumerate(KINDS):
-        own = held_out & (rows[:, 0] == index)
-        threshold = cheapest_threshold(trees.log_odds(rows[own]), labels[own], miss_cost)
-        # Without examples on both sides, the trees' own odds are taken at their word.
-        thresholds[kind] = threshold if np.isfinite(threshold) else -np.log(miss_cost)
-    return SpanModel(trees, thresholds)
+    parts = ~_is_wordlike(rows), _is_wordlike(rows)
+    if any(held_out[part].all() for part in parts):
+        return _fit(rows, labels, held_out, miss_cost)
+    usual, wordlike = (_fit(rows[part], labels[part], held_out[part], miss_cost) for part in parts)
+    return replace(usual, wordlike=wordlike)
 
 
 def find_personal_data(
@@ -110,6 +122,22 @@ def spans_array(lists: Iterable[list[Span]]) -> pa.Array:
     return pa.array(lists, pa.list_(span))
 
 
+def _fit(rows: np.ndarray, labels: np.ndarray, held_out: np.ndarray, miss_cost: float) -> SpanModel:
+    trees = fit_trees(rows[~held_out], labels[~held_out])
+    thresholds = {}
+    for index, kind in enumerate(KINDS):
+        own = held_out & (rows[:, 0] == index)
+        threshold = cheapest_threshold(trees.log_odds(rows[own]), labels[own], miss_cost)
+        # Without examples on both sides, the trees' own odds are taken at their word.
+        thresholds[kind] = threshold if np.isfinite(threshold) else -np.log(miss_cost)
+    return SpanModel(trees, thresholds)
+
+
+def _is_wordlike(rows: np.ndarray) -> np.ndarray:
+    kind, digits = rows[:, 0], rows[:, 2]
+    return (kind == KINDS.index("secret")) & (digits == 0)
+
+
 def _find_spans(texts: pa.Array, model: SpanModel) -> tuple[list[list[Span]], list[list[Span]]]:
     """The strict spans of each text, and all of its spans."""
     rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER)).tolist()
@@ -118,8 +146,8 @@ def _find_spans(texts: pa.Array, model: SpanModel) -> tuple[list[list[Span]], li
     proposals = ((row, span) for row, text in suspects.items() for span in propose_spans(text))
     while some := list(islice(proposals, _CANDIDATES_PER_CALL)):
         features = np.array([span_features(suspects[row], span) for row, span in some], float)
-        for (row, span), score in zip(some, model.trees.log_odds(features)):
-            if score >= model.thresholds[span.kind]:
+        for (row, span), score, reached in zip(some, *model.judge(features)):
+            if reached:
                 accepted[row].append((score, span))
 
     strict, chosen = [[]] * len(texts), [[]] * len(texts)

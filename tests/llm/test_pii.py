@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -62,9 +63,10 @@ def test_trees_learn_an_interaction():
     assert np.mean((trees.log_odds(rows[2000:]) > 0) == labels[2000:]) > 0.97
 
 
-def test_held_out_precision_and_recall(spark, model):
+@pytest.mark.parametrize("part", [slice(2000), slice(2000, None)], ids=["all kinds", "no digits"])
+def test_held_out_precision_and_recall(spark, model, part):
     examples = made_up_examples(spark, 2000, seed=1).withColumnRenamed("spans", "truth")
-    rows = find_personal_data(examples, model).collect()
+    rows = find_personal_data(examples, model).collect()[part]
     true, added, strict = (
         {(n, span) for n, row in enumerate(rows) for span in row[name]}
         for name in ("truth", "spans", "strict_spans")
@@ -95,6 +97,30 @@ def test_redaction_tags_personal_data_and_nothing_else(spark, model):
     assert [row.text for row in rows] == [*changed.values(), *harmless]
 
 
+def test_secrets_without_a_digit_are_redacted_and_long_words_are_not(spark, model):
+    # The keys are random letters, made up for the test.
+    draw = random.Random(15)
+    formats = [
+        ("use ", "AKIA", string.ascii_uppercase, 16),
+        ("", "sk_live_", string.ascii_letters, 24),
+        ("with ", "sk-", string.ascii_letters, 32),
+        ("push with ", "ghp_", string.ascii_letters, 36),
+        ("Password: ", "", string.ascii_letters, 18),
+        ("the token is ", "", string.ascii_letters, 18),
+    ]
+    changed = {
+        f"{lead}{prefix}{''.join(draw.choices(letters, k=length))} now": f"{lead}[SECRET] now"
+        for lead, prefix, letters, length in formats * 10
+    }
+    harmless = [
+        *("the key responsibilities are", "Key Internationalization Issues", "a risk-free-for-all"),
+        *("a secret behind-the-scenes deal", "the token in docs/guide/install"),
+        *("key_value_storage", "KEY RESPONSIBILITIES"),
+    ]
+    rows = redact(corpus.documents(spark, enumerate([*changed, *harmless])), model).sort("doc_id")
+    assert [row.text for row in rows.collect()] == [*changed.values(), *harmless]
+
+
 def test_the_report_on_given_odd_and_very_long_texts(spark, small_dir, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in read_parquet(small_dir, "documents")]
     rows += corpus.odd_documents()
