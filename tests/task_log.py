@@ -8,11 +8,15 @@ from pathlib import Path
 
 
 class TaskLog:
-    """The rows that each task of each stage took from shuffles, and all rows scanned from files."""
+    """The rows that each task of each stage took from shuffles, and all rows scanned from files.
+
+    ``moved_bytes`` adds up what the tasks shuffled, spilled and wrote.
+    """
 
     def __init__(self):
         self.shuffled = defaultdict(list)
         self.scanned = 0
+        self.moved_bytes = 0
 
     def total_shuffled(self):
         return sum(map(sum, self.shuffled.values()))
@@ -44,3 +48,8 @@ def logged_tasks(spark, tmp_path):
             from_shuffles = metrics["Shuffle Read Metrics"]["Total Records Read"]
             log.shuffled[event["Stage ID"]].append(from_shuffles)
             log.scanned += metrics["Input Metrics"]["Records Read"]
+            log.moved_bytes += (
+                metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                + metrics["Disk Bytes Spilled"]
+                + metrics["Output Metrics"]["Bytes Written"]
+            )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.edits import one_edit_pairs
 from marquee.operators.joins import join_matching_nulls
-from marquee.operators.minhash import banding, similar_sets
+from marquee.operators.minhash import banding, routing, similar_sets
 from marquee.operators.overlap import overlapping_sets
 from marquee.operators.pairs import changed_pairs, cooccurrence, join_in_tiles, pairs_within
 from marquee.operators.pooling import pool_sets
@@ -125,6 +125,23 @@ def test_banding_keeps_its_recall(set_count):
     assert 1 - (1 - 0.4**hashes) ** bands >= 0.98
 
 
+@pytest.mark.parametrize("hashes", [1, 2, 3, 5])
+def test_longer_bands_need_no_more_routes(hashes):
+    routes, bands = routing(hashes, 0.4, 0.98)
+    hit = 0.4 * (1 - (1 - 0.4 ** (hashes - 1)) ** bands)
+    assert routes <= 16 and 1 - (1 - hit) ** routes >= 0.98
+
+
+def test_similar_sets_meet_across_the_parts_of_a_long_route(spark, monkeypatch):
+    monkeypatch.setattr("marquee.operators.minhash._MAX_ROUTE_ROWS", 1)
+    sizes = [5, 30, 31, 32, 60, 79, 200]
+    sets = {size: set(range(1000 * size, 1001 * size)) for size in sizes}
+    sets |= {-size: sets[size] | {size, -size} for size in sizes}
+    pooled = pool_sets(members_of(spark, sets), "basket", F.array("item"), F.lit(1))
+    expected = [(owner, -owner, jaccard(sets[owner], sets[-owner])) for owner in sets]
+    assert_same_rows(rows_of(similar_sets(pooled, "basket", 0.4)), expected)
+
+
 def test_one_edit_pairs(spark):
     def within_one_edit(short, long):
         if len(short) == len(long):
