@@ -14,6 +14,7 @@ LISTINGS = 6000
 
 BYTES_PER_LISTING = {
     "similar_plots": 1500,
+    "approx_actor_reach": 6000,
 }
 
 
