@@ -4,9 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
-from marquee.operators.pairs import oriented, pairs_across, pairs_within
+from marquee.operators.pairs import (
+    listed_pairs,
+    oriented,
+    pairs_across,
+    pairs_within,
+    split_by_size,
+    suffixed,
+)
 from marquee.sources.scratch import materialize
 
+# The owners of an element are cheap enough to pair outright if there are no more than this.
+_FEW_OWNERS = 128
+
+# A set up to this size travels as one array.
+_SMALL_SET = 4096
+
 # Equally frequent elements are spread over this many places in the order.
 _TIE_PLACES = 16
 
@@ -28,12 +41,41 @@ def overlapping_sets(
     ``owner2``, ``shared`` and ``jaccard``. Side 1 is the smaller set, or else the lesser owner.
     If ``apart_in`` names a column with one value per owner, owners of equal values are not paired.
 
+    Without a bound on ``jaccard``, prefixes are nearly whole sets. The rare elements are then
+    counted pair by pair, and only owners that have a common one are joined by their prefixes.
+    """
+    sides = [] if apart_in is None else [F.col(apart_in).alias("side")]
+    members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"), *sides)
+    if min_jaccard > 0:
+        return _join_prefixes(members, min_shared, min_jaccard)
+
+    ends = ["owner1", "owner2"]
+    rare, common = split_by_size(members, "element", _FEW_OWNERS)
+    meetings = listed_pairs(rare, "element").where("side1 != side2" if sides else "true")
+    pairs = meetings.groupBy(ends).agg(F.count("*").alias("shared"))
+    pairs = pairs.where(F.col("shared") >= min_shared)
+    if common is not None:
+        crowd = join_evenly(members, common.select("owner").distinct(), "owner", "semi")
+        complete = _join_prefixes(materialize(crowd), min_shared, min_jaccard)
+        pairs = pairs.union(complete.select(F.least(*ends), F.greatest(*ends), "shared"))
+        pairs = pairs.groupBy(ends).agg(F.max("shared").alias("shared"))
+
+    sized = pairs = materialize(pairs)
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    for end in ends:
+        hot = crowded_keys(pairs, [end])
+        sized = join_hot_keys(sized, suffixed(sizes, [], end[-1]), [end], hot)
+    ordered = oriented(sized, F.col("size1") <= F.col("size2"))
+    return ordered.selectExpr(*ends, "shared", "shared / (size1 + size2 - shared) AS jaccard")
+
+
+def _join_prefixes(members: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+    """:func:`overlapping_sets` for rows of ``owner``, ``element`` and perhaps ``side``.
+
     Two sets that share k elements share one outside the k - 1 commonest of each. Owners
     therefore meet only through their rarer elements (the *prefix*), and an element that a third
     of all owners have pairs nobody. The common elements are then looked up for each candidate.
     """
-    sides = [] if apart_in is None else [F.col(apart_in).alias("side")]
-    members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"), *sides)
     needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard - _SLACK))
     placed = materialize(_mark_prefixes(members, needed))
     in_prefix = F.col("place") <= F.col("cutoff")
@@ -51,7 +93,7 @@ def overlapping_sets(
     # Side 1 is the set whose prefix ends first. All that the two share up to that point is
     # counted by the join, so only the tail of side 1 remains to be checked.
     prefixes = placed.where(in_prefix).drop("place")
-    if apart_in is None:
+    if "side" not in members.columns:
         meetings = pairs_within(prefixes, ["element"]).where(leads_in("cutoff"))
     else:
         meetings = oriented(pairs_across(prefixes, "element", "side"), leads_in("cutoff"))
@@ -81,10 +123,32 @@ def overlapping_sets(
 
 
 def shared_elements(pairs: DataFrame, members: DataFrame, owner: str, element: str) -> DataFrame:
-    """One row per pair of ``owner1`` and ``owner2`` and ``element`` that both of them have."""
-    first, second = (members.select(F.col(owner).alias(f"owner{side}"), element) for side in "12")
-    offered = join_evenly(materialize(pairs), first, "owner1")
-    return offered.join(second, ["owner2", element], "semi")
+    """One row per pair of ``owner1`` and ``owner2`` and ``element`` that both of them have.
+
+    Small sets are intersected as arrays. Only pairs with a larger set go element by element.
+    """
+    pairs = materialize(pairs)
+    hot = {end: crowded_keys(pairs, [end]) for end in ("owner1", "owner2")}
+    members = members.select(F.col(owner).alias("owner"), element)
+    small, large = split_by_size(members, "owner", _SMALL_SET)
+    sets = small.groupBy("owner").agg(F.collect_list(element).alias("_set"))
+    offers = join_hot_keys(pairs, suffixed(sets, [], "1"), ["owner1"], hot["owner1"])
+    both = join_hot_keys(offers, suffixed(sets, [], "2"), ["owner2"], hot["owner2"])
+    shared = F.explode(F.array_intersect("_set1", "_set2")).alias(element)
+    if large is None:
+        return both.select(*pairs.columns, shared)
+
+    def singly(some: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+        offered = join_hot_keys(some, first.toDF("owner1", element), ["owner1"], hot["owner1"])
+        return offered.join(second.toDF("owner2", element), ["owner2", element], "semi")
+
+    owners = large.select(F.col("owner").alias("owner2")).distinct()
+    with_large = join_hot_keys(pairs, owners, ["owner2"], hot["owner2"], "semi")
+    return (
+        both.select(*pairs.columns, shared)
+        .unionByName(singly(with_large, small, large))
+        .unionByName(singly(pairs, large, members))
+    )
 
 
 def _mark_prefixes(members: DataFrame, needed: Column) -> DataFrame:

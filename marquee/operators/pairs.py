@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import join_summary
+from marquee.operators.joins import hot_keys, join_hot_keys, join_summary
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
@@ -68,6 +68,34 @@ def cooccurrence(
     )
 
 
+def listed_pairs(rows: DataFrame, group: str) -> DataFrame:
+    """Each pair of a group's distinct rows, once, for groups that are small enough to collect.
+
+    Columns get the suffixes 1 and 2, and side 1 is the lesser row.
+    """
+    columns = [name for name in rows.columns if name != group]
+    lists = rows.groupBy(group).agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("rows"))
+    firsts = lists.select(group, "rows", F.posexplode("rows").alias("place", "row1"))
+    later = F.slice("rows", F.col("place") + 2, F.size("rows"))
+    return firsts.select(group, "row1", F.explode(later).alias("row2")).select(
+        group, *(F.col(f"row{side}")[name].alias(name + side) for side in "12" for name in columns)
+    )
+
+
+def split_by_size(rows: DataFrame, group: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows in groups of up to ``limit`` rows, and the others if there are any."""
+    counts = materialize(rows.groupBy(group).count().where(F.col("count") > limit))
+    found, large, hot = counts.count(), counts.select(group), None
+    if not found:
+        return rows, None
+    if found <= _MAX_TILED_GROUPS:
+        large = F.broadcast(large)
+    else:
+        hot = hot_keys(counts, [group], "count")
+    small, rest = (join_hot_keys(rows, large, [group], hot, how) for how in ("anti", "semi"))
+    return small, rest
+
+
 def changed_pairs(members: DataFrame, group: str, member: str, changed: str) -> DataFrame:
     """Each pair of a group's members of which at least one is ``changed``, once.
 
@@ -124,6 +152,11 @@ def _own_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.agg(F.count("*").alias("left"), F.count("*").alias("right"))
 
 
+def _largest(sizes: DataFrame, band_rows: int) -> DataFrame:
+    size = F.greatest("left", "right")
+    return sizes.where(size > band_rows).orderBy(size.desc(), "_group").limit(_MAX_TILED_GROUPS)
+
+
 def _join_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -136,16 +169,10 @@ def _join_tiles(
 
     With ``triangle``, the tiles below the diagonal are left out; in a self-join they are mirrors.
     """
-    size = F.greatest("left", "right")
-    grids = (
-        sizes.where(size > band_rows)
-        .orderBy(size.desc(), "_group")
-        .limit(_MAX_TILED_GROUPS)
-        .select(
-            "_group",
-            F.ceil(F.col("left") / band_rows).alias("_left_bands"),
-            F.ceil(F.col("right") / band_rows).alias("_right_bands"),
-        )
+    grids = _largest(sizes, band_rows).select(
+        "_group",
+        F.ceil(F.col("left") / band_rows).alias("_left_bands"),
+        F.ceil(F.col("right") / band_rows).alias("_right_bands"),
     )
     group = F.xxhash64(*keys)
     left_bands, right_bands = (F.greatest(f"_{side}_bands", F.lit(1)) for side in ("left", "right"))

@@ -3,17 +3,21 @@
 These analyses take *credits*: the stored, distinct pairs of ``title`` and ``actor``. They need
 only pairs that meet more than once, so none of them lists all pairs of the largest cast. The
 rankings also treat people with the same titles as one *team*, for casts that titles share.
+
+The analyses of people number names and titles first and shuffle only those numbers. That step
+drops repeats and nulls, so their credits need be neither distinct nor stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import join_evenly, join_summary
+from marquee.graph.network import Network
+from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
 from marquee.operators.overlap import overlapping_sets, shared_elements
 from marquee.operators.pairs import both_directions, cooccurrence, pairs_within
 from marquee.operators.ranking import top_per_group
 from marquee.operators.twins import find_twins
-from marquee.plans.listings import having, title_actors
+from marquee.plans.listings import explode_actors, having, title_actors
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import read_table
 
@@ -35,7 +39,8 @@ def top_collaborators(
     place by being among the team's best by large titles alone, so only those are looked at.
     """
     count = F.col("collaboration_count")
-    sized = _shared_credits(credits)
+    sizes = credits.groupBy("title").count().where(F.col("count") > 1)
+    sized = materialize(join_summary(credits, sizes, ["title"], "count"))
     large = sized.where(F.col("count") > small_cast).drop("count")
     teams = find_twins(large, "actor", "title").drop("weight")
     titles = _titles_of_teams(large, teams)
@@ -64,10 +69,30 @@ def top_collaborators(
     )
 
 
-def _shared_credits(credits: DataFrame) -> DataFrame:
-    """The stored credits of the titles that have two people or more, with their ``count``."""
-    sizes = credits.groupBy("title").count().where(F.col("count") > 1)
-    return materialize(join_summary(credits, sizes, ["title"], "count"))
+def _shared_credits(network: Network, min_titles: int = 1) -> DataFrame:
+    """The numbered credits of the titles that have two people or more, with their ``count``.
+
+    People with fewer than ``min_titles`` titles are left out.
+    """
+    memberships = network.memberships.where(F.col("groups") >= min_titles)
+    return memberships.select("group", "node", "size").toDF("title", "actor", "count")
+
+
+def _named(network: Network, rows: DataFrame, *people: str) -> DataFrame:
+    """Replace the numbers in the columns ``people`` by names."""
+    named = rows = materialize(rows)
+    for column in people:
+        names = network.names.select(F.col("node").alias(column), "name")
+        hot = crowded_keys(rows, [column])
+        if hot is None:
+            named = named.join(names, column)
+        else:
+            # The few people who stand in most rows are named without shuffling those rows.
+            famous = F.broadcast(names.join(F.broadcast(hot), column, "semi"))
+            others = named.join(F.broadcast(hot), column, "anti").join(names, column)
+            named = others.unionByName(named.join(famous, column))
+        named = named.drop(column).withColumnRenamed("name", column)
+    return named.select(rows.columns)
 
 
 def _titles_of_teams(credits: DataFrame, teams: DataFrame) -> DataFrame:
@@ -143,7 +168,8 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     title are no strangers, so the many pairs that a giant cast's stars unite are never formed.
     """
     ends = ["owner1", "owner2"]
-    shared = _shared_credits(credits)
+    network = Network.build(credits, "actor", "title")
+    shared = _shared_credits(network, 2)
     teams = find_twins(shared, "actor", "title")
     titles = _titles_of_teams(shared, teams)
     regular = both_directions(overlapping_sets(titles, "team", "title", 2).select(*ends), *ends)
@@ -153,40 +179,43 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
 
     # To find who has enough in common, a team need not count as more than ``min_common`` people.
     seat = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(min_common))))
-    seats = partners.withColumn("seat", seat).withColumn("seat", F.struct("partner", "seat"))
+    number = (F.col("partner") * max(min_common, 1) + F.col("seat")).alias("seat")
+    seats = partners.withColumn("seat", seat).select("team", number)
     homes = shared.groupBy("actor").agg(F.max(F.struct("count", "title"))["title"])
     seats = materialize(join_evenly(seats, homes.toDF("team", "home"), "team"))
     close = overlapping_sets(seats, "team", "seat", min_common, apart_in="home")
     close = materialize(close.select(*ends))
-    strangers = close.join(shared_elements(close, titles, "team", "title"), ends, "anti")
-    weighted = partners.select("team", F.struct("partner", "weight").alias("via"))
-    common = shared_elements(strangers, weighted, "team", "via").groupBy(*ends)
-    common = both_directions(common.agg(F.sum("via.weight").alias("common_partners")), *ends)
+    met = shared_elements(close, titles, "team", "title").select(*ends)
+    common = shared_elements(close.join(met, ends, "anti"), regular, "team", "partner")
+    common = join_evenly(materialize(common), weights, "partner").groupBy(*ends)
+    common = both_directions(common.agg(F.sum("weight").alias("common_partners")), *ends)
 
     names = _first_names(teams, "team", limit).toDF("owner2", "candidate")
     offers = join_evenly(materialize(common), names, "owner2").withColumnRenamed("owner1", "team")
     ranked = top_per_group(offers, ["team"], [F.desc("common_partners"), "candidate"], limit)
     suggestions = join_evenly(teams, ranked, "team")
-    return suggestions.select("actor", "rank", "candidate", "common_partners")
+    suggestions = suggestions.select("actor", "rank", "candidate", "common_partners")
+    return _named(network, suggestions, "candidate", "actor")
 
 
 def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_credits(read_table(spark, data_dir, "catalogue", spread=True))
+    rows = read_table(spark, data_dir, "catalogue", spread=True)
+    return explode_actors(rows).select("title", "actor")
 
 
 def query_top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's three most frequent partners."""
-    return top_collaborators(_read_credits(spark, data_dir))
+    return top_collaborators(store_credits(read_table(spark, data_dir, "catalogue", spread=True)))
 
 
 def query_recurring_trios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trios that share three titles or more."""
-    return recurring_trios(_read_credits(spark, data_dir))
+    return recurring_trios(store_credits(read_table(spark, data_dir, "catalogue", spread=True)))
 
 
 def query_similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles with largely the same cast: sequels, spin-offs and renamed listings."""
-    return similar_casts(_read_credits(spark, data_dir))
+    return similar_casts(store_credits(read_table(spark, data_dir, "catalogue", spread=True)))
 
 
 def query_suggested_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.operators.edits import one_edit_pairs
 from marquee.operators.joins import join_matching_nulls
 from marquee.operators.minhash import banding, routing, similar_sets
-from marquee.operators.overlap import overlapping_sets
+from marquee.operators.overlap import overlapping_sets, shared_elements
 from marquee.operators.pairs import changed_pairs, cooccurrence, join_in_tiles, pairs_within
 from marquee.operators.pooling import pool_sets
 from marquee.operators.ranking import top_per_group
@@ -81,6 +81,20 @@ def test_overlapping_sets(spark, min_shared, min_jaccard):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_overlaps_count_rare_and_common_elements_together(spark, monkeypatch):
+    monkeypatch.setattr("marquee.operators.overlap._FEW_OWNERS", 15)
+    monkeypatch.setattr("marquee.operators.overlap._SMALL_SET", 6)
+    sets = skewed_sets(2)
+    members, by_size = members_of(spark, sets), sorted(sets, key=lambda owner: len(sets[owner]))
+    shared = {(a, b): sets[a] & sets[b] for a, b in combinations(by_size, 2)}
+    shared = {pair: items for pair, items in shared.items() if len(items) >= 2}
+
+    found = overlapping_sets(members, "basket", "item", 2).drop("jaccard")
+    found = shared_elements(found, members, "basket", "item")
+    expected = [(*pair, len(items), item) for pair, items in shared.items() for item in items]
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_pooling_cuts_heavy_keys_into_disjoint_blocks(spark):
     rows = [("hot", f"{number} {number + 1} 0") for number in range(2000)]
     rows += [("light", "a b a"), ("light", "b c"), ("light", None), ("bare", ""), (None, "a")]

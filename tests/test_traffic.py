@@ -15,6 +15,7 @@ LISTINGS = 6000
 BYTES_PER_LISTING = {
     "similar_plots": 1500,
     "approx_actor_reach": 6000,
+    "suggested_collaborators": 3500,
 }
 
 
