@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.graph.network import Network
+from marquee.graph.sums import group_sums
 from marquee.sources.scratch import checkpoint
 
 _STEPS_PER_CHECK = 4
@@ -18,15 +19,17 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-6) -
     """Each linked node's ``score``. Scores average 1.
 
     What a node receives from a group is the group's total less its own share, so a step costs
-    one row per membership rather than per link. Links are symmetric, which allows an
+    one number per membership rather than per link. Links are symmetric, which allows an
     extrapolation that needs less than a third of the usual steps. The loop ends when every
     score satisfies its equation to the relative ``tolerance``.
+
+    Between two checks, only the changes of the shares travel, in single precision. A step that is
+    checked sends the shares themselves in double precision, so no rounding error builds up.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     score, previous, plain, boost = map(F.col, ("score", "previous", "plain", "boost"))
     share = score / F.col("strength")
-    given, received = F.sum(share).alias("total"), F.sum("total").alias("totals")
     plain_step = 1 - damping + damping * (F.col("totals") - F.col("groups") * share)
     # The boost is a column and not a literal, so that all steps share their generated code.
     extrapolation = {
@@ -37,14 +40,19 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-6) -
     residual = F.max(F.abs(plain - previous) / plain)
 
     start = {"score": F.lit(1.0), "previous": F.lit(1.0), "boost": F.lit(None).cast("double")}
-    with network.indexed() as (by_node, by_group):
-        state = checkpoint(network.strengths().withColumns(start))
+    start |= {"sent": F.lit(0.0), "totals": F.lit(0.0)}
+    with group_sums(network) as sums:
+        state = checkpoint(sums.placed(network.strengths()).withColumns(start))
         for step in range(1, math.ceil(_MAX_STEPS / math.sqrt(1 - damping))):
-            totals = by_group.join(by_node.join(state).groupBy("group").agg(given))
-            nodes = totals.groupBy("node").agg(received).join(state, "node")
-            nodes = nodes.withColumn("plain", plain_step).withColumns(extrapolation)
-            state = checkpoint(nodes.drop("totals"))
-            if step % _STEPS_PER_CHECK == 0:
+            is_checked = step % _STEPS_PER_CHECK == 0
+            if is_checked:
+                nodes = sums.add(state, share).withColumn("totals", F.col("sum"))
+            else:
+                nodes = sums.add(state, share - F.col("sent"), "float32")
+                nodes = nodes.withColumn("totals", F.col("totals") + F.col("sum"))
+            nodes = nodes.withColumns({"plain": plain_step, "sent": share})
+            state = checkpoint(nodes.withColumns(extrapolation).drop("sum"))
+            if is_checked:
                 if (state.agg(residual).first()[0] or 0) <= tolerance * (1 - damping):
                     return state.select("node", plain.alias("score"))
     raise ArithmeticError(f"PageRank did not reach the tolerance {tolerance}")

@@ -16,6 +16,7 @@ BYTES_PER_LISTING = {
     "similar_plots": 1500,
     "approx_actor_reach": 6000,
     "suggested_collaborators": 3500,
+    "actor_pagerank": 3000,
 }
 
 
