@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.concurrency import side_by_side
 from marquee.functions.numbers import floor_divide
-from marquee.graph.cliques import CliqueCover
+from marquee.graph.cliques import CliqueCover, has_large_groups
 from marquee.operators.joins import hot_keys, join_evenly, join_hot_keys, join_summary
 from marquee.operators.pairs import oriented, pairs_within, suffixed
 from marquee.sources.scratch import materialize
@@ -32,7 +32,8 @@ def count_triangles(cover: CliqueCover) -> DataFrame:
         visits.sparkSession,
         partial(_alike_in_two_homes, visits),
         partial(_mixed_in_two_homes, visits),
-        partial(_alike_in_three_homes, cover.bridges, visits),
+        partial(_wide_in_three_homes, cover.bridges, visits),
+        partial(_single_in_three_homes, cover.bridges, visits),
         partial(_mixed_in_three_homes, visits),
     )
     in_one_home = cover.housemates().select("node", pair_count(F.col("mates")))
@@ -52,6 +53,7 @@ def _alike_in_two_homes(visits: DataFrame) -> DataFrame:
 def _mixed_in_two_homes(visits: DataFrame) -> DataFrame:
     """A single bridge into a home closes a triangle with each node that the team knows there."""
     keys = ["team1", "home2"]
+    visits = visits.where(has_large_groups("team1") & has_large_groups("team2"))
     contacts = visits.groupBy(keys).agg(
         F.sum(F.when(F.col("node1") < 0, F.col("weight2"))).alias("known"),
         F.count_if(F.col("node1") >= 0).alias("singles"),
@@ -63,19 +65,20 @@ def _mixed_in_two_homes(visits: DataFrame) -> DataFrame:
     )
 
 
-def _alike_in_three_homes(bridges: DataFrame, visits: DataFrame) -> DataFrame:
-    """Triangles of three wide or three single bridges.
+def _wide_in_three_homes(bridges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Triangles of three wide bridges.
 
     A triangle is sought only from its corner with the fewest bridges, which keeps a hub from
     pairing up its neighbours (Suri and Vassilvitskii, WWW 2011).
     """
-    upward = oriented(_with_loads(bridges, visits), F.expr(_IS_LIGHTER)).select(
+    ends = ["node1", "node2"]
+    wide = bridges.where("node1 < 0").select(*ends, "weight1", "weight2")
+    upward = oriented(_with_loads(wide, visits.where("node1 < 0")), F.expr(_IS_LIGHTER)).select(
         F.struct(F.col("node1").alias("node"), F.col("weight1").alias("weight")).alias("apex"),
         F.col("node2").alias("node"),
         F.col("weight2").alias("weight"),
     )
-    ends = ["node1", "node2"]
-    closing = oriented(bridges.select(ends), F.col("node1") < F.col("node2"))
+    closing = oriented(wide.select(ends), F.col("node1") < F.col("node2"))
     wedges = pairs_within(materialize(upward), ["apex"]).where("node1 < node2")
     return wedges.join(closing, ends, "semi").selectExpr(
         "stack(3, apex.node, weight1 * weight2,"
@@ -83,6 +86,28 @@ def _alike_in_three_homes(bridges: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def _single_in_three_homes(bridges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Triangles of three single bridges, also sought from the corner with the fewest.
+
+    That corner lists its busier neighbours in order, and asks each which of the later ones it
+    knows. Among m bridges no such list is longer than the square root of 2m.
+    """
+    single = bridges.where("node1 >= 0").select("node1", "node2")
+    upward = oriented(_with_loads(single, visits.where("node1 >= 0")), F.expr(_IS_LIGHTER))
+    busier = F.sort_array(F.collect_list(F.struct("load2", "node2")))["node2"]
+    lists = materialize(upward.groupBy("node1").agg(busier).toDF("apex", "busier"))
+    questions = (
+        lists.select("*", F.posexplode("busier").alias("place", "middle"))
+        .where("place + 1 < size(busier)")
+        .selectExpr("apex", "middle", "slice(busier, place + 2, size(busier)) AS later")
+    )
+    return (
+        join_evenly(questions, lists.toDF("middle", "known"), "middle")
+        .selectExpr("apex", "middle", "explode(array_intersect(later, known)) AS last")
+        .selectExpr("explode(array(apex, middle, last))", "1L")
+    )
+
+
 def _mixed_in_three_homes(visits: DataFrame) -> DataFrame:
     """Triangles of three bridges, wide and single.
 
@@ -91,6 +116,7 @@ def _mixed_in_three_homes(visits: DataFrame) -> DataFrame:
     """
     ends = ["node1", "node2"]
     bridged = visits.where("node2 < 0").select("team2").distinct()
+    visits = visits.where(has_large_groups("team2"))
     visits = materialize(join_evenly(visits, bridged, "team2", "semi"))
     contacts = visits.groupBy("node1", F.col("team2").alias("third"))
     contacts = materialize(contacts.agg(F.sum("weight2").alias("known1")))

@@ -17,6 +17,7 @@ BYTES_PER_LISTING = {
     "approx_actor_reach": 6000,
     "suggested_collaborators": 3500,
     "actor_pagerank": 3000,
+    "actor_network_profile": 2900,
 }
 
 
