@@ -18,6 +18,7 @@ BYTES_PER_LISTING = {
     "suggested_collaborators": 3500,
     "actor_pagerank": 3000,
     "actor_network_profile": 2900,
+    "actor_core": 2400,
 }
 
 
