@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.pairs import pairs_within
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
+# A task sorts this many remainders in about a hundred megabytes, without spilling.
+_VARIANTS_PER_PARTITION = 2_000_000
+
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], label: str, text: str) -> DataFrame:
     """Pairs of rows with equal ``keys`` whose texts differ by at most one code point.
@@ -22,24 +25,29 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], label: str, text: str)
     """
     rows = rows.select(*keys, F.col(label).alias("label"), F.col(text).alias("text"))
     # Each row is about to become one per letter, which adaptive execution cannot foresee.
-    rows = rows.distinct().repartition(shuffle_partitions(rows.sparkSession), *keys, "label")
+    width = shuffle_partitions(rows.sparkSession)
+    rows = rows.distinct().repartition(width, *keys, "label")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    letters = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     gap = F.col("gap")
     remainder = F.concat(F.left("text", gap - 1), F.substr("text", gap + 1))
     # Gap 0 deletes nothing. Deleting any letter of a repeated run gives the same remainder.
     variants = (
         rows.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .where((gap < 2) | (F.substr("text", gap, F.lit(1)) != F.substr("text", gap - 1, F.lit(1))))
-        .withColumn("variant", F.xxhash64(*keys, remainder))
+        .select("row", F.xxhash64(*keys, remainder).alias("variant"))
+        .repartition(max(width, letters // _VARIANTS_PER_PARTITION), "variant")
     )
-    # Nearly all variants are unique. Counting bare hashes first keeps texts out of that shuffle.
-    contested = variants.groupBy("variant").count().where(F.col("count") > 1).select("variant")
-    meeting = materialize(variants.join(contested, "variant", "semi"))
+    # Nearly all variants are unique. They travel as bare hashes, and only the rest fetch texts.
+    counted = variants.withColumn("count", F.count("*").over(Window.partitionBy("variant")))
+    meeting = materialize(counted.where(F.col("count") > 1).join(rows, "row").drop("count", "row"))
+    is_whole = F.col("variant") == F.xxhash64(*keys, "text1")
 
     first, second = f"{label}1", f"{label}2"
     return (
         pairs_within(meeting, [*keys, "variant"])
         .where(F.col("label1") < F.col("label2"))
-        .where((F.col("text1") != F.col("text2")) | (F.col("gap1") == 0))
+        .where((F.col("text1") != F.col("text2")) | is_whole)
         .select(
             *keys,
             F.col("label1").alias(first),

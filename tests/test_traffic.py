@@ -19,6 +19,7 @@ BYTES_PER_LISTING = {
     "actor_pagerank": 3000,
     "actor_network_profile": 2900,
     "actor_core": 2400,
+    "title_variants": 750,
 }
 
 
