@@ -11,7 +11,7 @@ from marquee.functions.text import plain_form
 from marquee.graph.components import connected_components
 from marquee.graph.network import Network
 from marquee.operators.edits import one_edit_pairs
-from marquee.operators.joins import join_evenly
+from marquee.operators.joins import hot_keys, join_evenly, join_hot_keys
 from marquee.operators.pairs import join_in_tiles
 from marquee.operators.positions import with_position
 from marquee.operators.ranking import best_per_key
@@ -36,7 +36,7 @@ def resolve_works(listings: DataFrame, output_dir: str, min_shared: int = 2) ->
     entries, _ = with_position(
         best_per_key(titled.select(*_LEADING), WORK_KEY, best_first[:2]), best_first, "entry"
     )
-    matches = _matches(titled, entries, min_shared)
+    matches = materialize(_matches(titled, entries, min_shared))
     links = matches.select(F.struct("*").alias("link"), F.explode(F.array("*")).alias("entry"))
     network = Network.build(links, "entry", "link")
     united = network.named(connected_components(network), "entry")
@@ -58,12 +58,19 @@ def resolve_works(listings: DataFrame, output_dir: str, min_shared: int = 2) ->
 def _matches(listings: DataFrame, entries: DataFrame, min_shared: int) -> DataFrame:
     """The matching ``entry1`` and ``entry2``. Entries meet only on both a spelling and a name."""
     spelled = entries.select("entry", *WORK_KEY, plain_form(F.col("title")).alias("plain"))
-    names = explode_actors(listings).select(F.struct(*WORK_KEY).alias("key"), "actor").distinct()
+    forms = materialize(spelled.groupBy("plain").count())
+    forms = forms.withColumn("digits", F.regexp_replace("plain", "[^0-9]", ""))
+    near = materialize(one_edit_pairs(forms, ["digits"], "plain", "plain"))
+
+    # An entry whose spelling is like no other's cannot match, so its names are not needed.
+    alike = near.select(F.explode(F.array("plain1", "plain2")).alias("plain"))
+    alike = alike.union(forms.where(F.col("count") > 1).select("plain")).distinct()
     keyed = spelled.select(F.struct(*WORK_KEY).alias("key"), "entry", "plain")
-    credits = materialize(join_evenly(materialize(names), keyed, "key").drop("key"))
+    keyed = join_hot_keys(keyed, alike, ["plain"], hot_keys(forms, ["plain"], "count"), "semi")
+    casts = having(listings, "stars").select(F.struct(*WORK_KEY).alias("key"), "stars")
+    credits = explode_actors(join_evenly(casts, keyed, "key")).select("actor", "entry", "plain")
+    credits = materialize(credits.distinct())
 
-    forms = spelled.select("plain", F.regexp_replace("plain", "[^0-9]", "").alias("digits"))
-    near = one_edit_pairs(forms, ["digits"], "plain", "plain")
     respelled = join_evenly(credits, near.select(F.col("plain1").alias("plain"), "plain2"), "plain")
     seeking = credits.select("plain", "actor", "entry", F.lit(False)).union(
         respelled.select("plain2", "actor", "entry", F.lit(True))

@@ -20,6 +20,7 @@ BYTES_PER_LISTING = {
     "actor_network_profile": 2900,
     "actor_core": 2400,
     "title_variants": 750,
+    "resolved_works": 1700,
 }
 
 
