@@ -54,16 +54,25 @@ def cooccurrence(
 ) -> DataFrame:
     """For each ``member1 < member2`` that share a group, the distinct ``shared_groups``.
 
-    Null groups and null members are left out.
+    Null groups and null members are left out. A group that fits one band is shuffled only once;
+    just the larger ones are joined in tiles. ``rows`` is read more than once.
     """
     members = rows.select(F.col(group).alias("group"), F.col(member).alias("member"))
-    members = members.where(F.col("group").isNotNull() & F.col("member").isNotNull()).distinct()
+    members = members.where(F.col("group").isNotNull() & F.col("member").isNotNull())
     keys, ends = ["group"], ("member1", "member2")
-    sides = suffixed(members, keys, "1"), suffixed(members, keys, "2")
+    tiled = F.broadcast(_largest(_own_sizes(members, keys), band_rows).select("_group"))
+    is_tiled = F.xxhash64("group") == F.col("_group")
+    large = members.join(tiled, is_tiled, "semi").distinct()
+    width = shuffle_partitions(rows.sparkSession)
+    small = members.join(tiled, is_tiled, "anti").repartition(width, "group").distinct()
+    listed = suffixed(small, keys, "1").join(suffixed(small, keys, "2").hint("merge"), keys)
+    sides = suffixed(large, keys, "1"), suffixed(large, keys, "2")
     return (
-        _join_tiles(*sides, keys, _own_sizes(members, keys), band_rows, triangle=True)
+        _join_tiles(*sides, keys, _own_sizes(large, keys), band_rows, triangle=True)
         .where(~F.col("_diagonal") | (F.col("member1") < F.col("member2")))
-        .groupBy(F.least(*ends).alias("member1"), F.greatest(*ends).alias("member2"))
+        .select(F.least(*ends).alias("member1"), F.greatest(*ends).alias("member2"))
+        .union(listed.where(F.col("member1") < F.col("member2")).select(*ends))
+        .groupBy(*ends)
         .agg(F.count("*").alias("shared_groups"))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.graph.network import Network
-from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
+from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys
 from marquee.operators.overlap import overlapping_sets, shared_elements
 from marquee.operators.pairs import both_directions, cooccurrence, pairs_within
 from marquee.operators.ranking import top_per_group
@@ -39,8 +39,8 @@ def top_collaborators(
     place by being among the team's best by large titles alone, so only those are looked at.
     """
     count = F.col("collaboration_count")
-    sizes = credits.groupBy("title").count().where(F.col("count") > 1)
-    sized = materialize(join_summary(credits, sizes, ["title"], "count"))
+    network = Network.build(credits, "actor", "title")
+    sized = _shared_credits(network)
     large = sized.where(F.col("count") > small_cast).drop("count")
     teams = find_twins(large, "actor", "title").drop("weight")
     titles = _titles_of_teams(large, teams)
@@ -51,21 +51,28 @@ def top_collaborators(
         own = teams.toDF(f"member{side}", f"owner{side}")
         in_teams = materialize(join_evenly(in_teams, own, f"member{side}"))
     in_large = shared_elements(in_teams, titles, "team", "title")
-    meetings = met.union(in_large.select("member1", "member2", F.lit(1)))
-    known = meetings.groupBy("member1", "member2").sum("shared_groups")
+    meetings = in_teams.select(met.columns).union(in_large.select("member1", "member2", F.lit(1)))
+    in_all = meetings.groupBy("member1", "member2").sum("shared_groups")
+    order = [count.desc(), "partner"]
+
+    # No count is too high, so whoever places overall places where their count is complete.
+    def leading(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.toDF("actor", "partner", "collaboration_count")
+        return top_per_group(both_directions(pairs, "actor", "partner"), ["actor"], order, limit)
 
     best = _best_of_teams(large, teams, titles, limit + 1)
     offered = join_evenly(teams, best, "team").select("actor", "partner", count)
     partners = (
         offered.where(F.col("actor") != F.col("partner"))
-        .union(both_directions(known.toDF("one", "other", "titles"), "one", "other"))
+        .union(leading(met).union(leading(in_all)).drop("rank"))
         .groupBy("actor", "partner")
         .agg(F.max(count).alias("collaboration_count"))
     )
-    return (
-        top_per_group(partners, ["actor"], [count.desc(), "partner"], limit)
-        .join(credits.groupBy("actor").count(), "actor")
-        .select("actor", "rank", "partner", count, (count / F.col("count")).alias("share"))
+    ranked = _named(network, top_per_group(partners, ["actor"], order, limit), "partner")
+    return ranked.join(network.names, F.col("actor") == F.col("node")).select(
+        F.col("name").alias("actor"),
+        *("rank", "partner", count),
+        (count / F.col("groups")).alias("share"),
     )
 
 
@@ -205,7 +212,7 @@ def _read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's three most frequent partners."""
-    return top_collaborators(store_credits(read_table(spark, data_dir, "catalogue", spread=True)))
+    return top_collaborators(_read_credits(spark, data_dir))
 
 
 def query_recurring_trios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ BYTES_PER_LISTING = {
     "actor_core": 2400,
     "title_variants": 750,
     "resolved_works": 1700,
+    "top_collaborators": 1600,
 }
 
 
