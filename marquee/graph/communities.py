@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.graph.network import Network
+from marquee.graph.network import MembershipIndex, Network
 from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
 from marquee.operators.pairs import both_directions, suffixed
 from marquee.operators.ranking import best_per_key
@@ -32,30 +32,44 @@ def find_communities(network: Network, min_gain: float = 0.1) -> DataFrame:
     does not depend on how the data is partitioned.
     """
     weighted = network.memberships.select("node", "group", (F.col("size") - 1).alias("weight"))
-    members = materialize(network.join(weighted, network.strengths().drop("groups"), "node"))
-    total = float(members.agg(F.sum("weight")).first()[0] or 1)
+    total = float(weighted.agg(F.sum("weight")).first()[0] or 1)
+    strengths = network.strengths().drop("groups")
+    with network.index(weighted, "node") as by_node:
+        members = by_node.join(strengths)
+        with network.index(members, "group") as by_group:
+            labels = _best_labels(members, by_node, by_group, total, min_gain)
+    return network.with_leaders(labels, "community")
+
+
+def _best_labels(
+    members: DataFrame,
+    by_node: MembershipIndex,
+    by_group: MembershipIndex,
+    total: float,
+    min_gain: float,
+) -> DataFrame:
+    """Vote and merge in turn. Only labels travel to the memberships, which stay where they are."""
     group_strength = F.col("weight") * (F.col("weight") + 1)
 
     def nodes_vote(labelled: DataFrame) -> _Division:
         labels = materialize(_vote(labelled, "node", F.col("strength"), total))
-        return _divide(labels, network.join(members, labels, "node"), total)
+        return _divide(labels, by_node.join(labels), total)
 
     best = nodes_vote(members.withColumn("community", F.col("group")))
     while True:
-        merged = network.join(members, _merge(best, total), "node")
-        groups = _vote(merged, "group", group_strength, total)
-        division = nodes_vote(network.join(members, groups, "group"))
+        groups = _vote(by_node.join(_merge(best, total)), "group", group_strength, total)
+        division = nodes_vote(by_group.join(groups))
         gain = division.modularity - best.modularity
         if gain > 0:
             best = division
         if gain <= min_gain * abs(best.modularity):
-            return network.with_leaders(best.labels, "community")
+            return best.labels
 
 
 def _vote(labelled: DataFrame, voter: str, strength: Column, total: float) -> DataFrame:
     """The community that each voter's memberships favour most beyond chance."""
     votes = labelled.groupBy(voter, strength.alias("own"), "community")
-    ties = materialize(votes.agg(F.sum("weight").alias("tie")))
+    ties = materialize(votes.agg(F.sum("weight").alias("tie")), "zstd")
     volumes = ties.groupBy("community").agg(
         F.sum("tie").alias("volume"), F.count("*").alias("ties")
     )
@@ -65,7 +79,7 @@ def _vote(labelled: DataFrame, voter: str, strength: Column, total: float) -> Da
 
 
 def _divide(labels: DataFrame, labelled: DataFrame, total: float) -> _Division:
-    counts = materialize(labelled.groupBy("group", "weight", "community").count())
+    counts = materialize(labelled.groupBy("group", "weight", "community").count(), "zstd")
     count, volume = F.col("count"), F.col("volume")
     volumes = counts.groupBy("community").agg(
         F.sum(count * F.col("weight")).alias("volume"), F.sum(count * (count - 1)).alias("inside")

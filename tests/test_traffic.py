@@ -22,6 +22,7 @@ BYTES_PER_LISTING = {
     "title_variants": 750,
     "resolved_works": 1700,
     "top_collaborators": 1600,
+    "actor_communities": 2000,
 }
 
 
