@@ -141,12 +141,14 @@ def recurring_trios(credits: DataFrame, min_titles: int = 3) -> DataFrame:
     Any two of such a trio recur as well, so trios are grown from recurring pairs, starting at
     the member with the fewest titles.
     """
+    network = Network.build(credits, "actor", "title")
+    credits = _shared_credits(network, min_titles).where("count > 2")
     pairs = overlapping_sets(credits, "actor", "title", min_titles).select("owner1", "owner2")
     meetings = shared_elements(pairs, credits, "actor", "title").select(
         "title", F.col("owner1").alias("anchor"), F.col("owner2").alias("partner")
     )
     names = F.sort_array(F.array("anchor", "partner1", "partner2"))
-    return (
+    trios = (
         pairs_within(materialize(meetings), ["title", "anchor"])
         .where(F.col("partner1") < F.col("partner2"))
         .groupBy("anchor", "partner1", "partner2")
@@ -154,6 +156,7 @@ def recurring_trios(credits: DataFrame, min_titles: int = 3) -> DataFrame:
         .where(F.col("title_count") >= min_titles)
         .select(*(names[index].alias(f"actor{index + 1}") for index in range(3)), "title_count")
     )
+    return _named(network, trios, "actor1", "actor2", "actor3")
 
 
 def similar_casts(
@@ -217,7 +220,7 @@ def query_top_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_recurring_trios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trios that share three titles or more."""
-    return recurring_trios(store_credits(read_table(spark, data_dir, "catalogue", spread=True)))
+    return recurring_trios(_read_credits(spark, data_dir))
 
 
 def query_similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ BYTES_PER_LISTING = {
     "resolved_works": 1700,
     "top_collaborators": 1600,
     "actor_communities": 2000,
+    "recurring_trios": 2200,
 }
 
 
