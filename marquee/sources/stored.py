@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from marquee.operators.joins import join_matching_nulls
+from marquee.operators.joins import join_matching_nulls, likely_matches
 from marquee.operators.ranking import best_per_key
 from marquee.sources import files
 
@@ -67,7 +67,10 @@ class StoredTable:
         Those columns must never change for a key. Rows are matched before they are ranked.
         """
         names = self._live_versions(before)
-        nearby = self._scan(names, self._in_buckets_of(wanted) if names else None)
+        buckets = self._in_buckets_of(wanted) if names else None
+        nearby = self._scan(names, buckets)
+        if names and self._found_by and buckets is None:
+            nearby = likely_matches(nearby, wanted)
         found = join_matching_nulls(nearby, wanted, wanted.columns, "semi")
         return self._newest(found, len(names)).drop("_version")
 

@@ -7,6 +7,7 @@ import pytest
 
 from marquee.queries import all_queries
 from marquee.session import overridden
+from marquee.sources.stored import StoredTable
 from tests.samples import frame, listing, printed
 from tests.task_log import logged_tasks
 
@@ -55,3 +56,13 @@ def test_bytes_moved_per_listing(spark, data_dir, tmp_path, name):
     with logged_tasks(spark, tmp_path) as log:
         all_queries()[name](spark, data_dir).write.format("noop").mode("append").save()
     assert 0 < log.moved_bytes // LISTINGS < BYTES_PER_LISTING[name]
+
+
+def test_a_wide_lookup_leaves_unrelated_rows_unshuffled(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "key long, value long", ["key"], ["key"])
+    table.replace(spark.range(600_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    wanted = spark.range(20_000).selectExpr("int(nullif(id, 0)) AS key")
+    with logged_tasks(spark, tmp_path) as log:
+        found = table.lookup(wanted).collect()
+    assert sorted(row.value for row in found) == list(range(20_000))
+    assert log.total_shuffled() < 150_000
