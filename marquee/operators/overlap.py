@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys, join_summary
+from marquee.operators.joins import (
+    crowded_columns,
+    crowded_keys,
+    join_evenly,
+    join_hot_keys,
+    join_summary,
+)
 from marquee.operators.pairs import (
     listed_pairs,
     oriented,
@@ -34,12 +40,14 @@ def overlapping_sets(
     min_shared: int,
     min_jaccard: float = 0.0,
     apart_in: str | None = None,
+    compare_sizes: bool = True,
 ) -> DataFrame:
     """All pairs of owners whose sets share ``min_shared`` elements and reach ``min_jaccard``.
 
     ``members`` holds distinct non-null pairs and should be stored. The result has ``owner1``,
     ``owner2``, ``shared`` and ``jaccard``. Side 1 is the smaller set, or else the lesser owner.
     If ``apart_in`` names a column with one value per owner, owners of equal values are not paired.
+    Turning ``compare_sizes`` off leaves out ``jaccard``, and either owner may then be side 1.
 
     Without a bound on ``jaccard``, prefixes are nearly whole sets. The rare elements are then
     counted pair by pair, and only owners that have a common one are joined by their prefixes.
@@ -47,7 +55,8 @@ def overlapping_sets(
     sides = [] if apart_in is None else [F.col(apart_in).alias("side")]
     members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"), *sides)
     if min_jaccard > 0:
-        return _join_prefixes(members, min_shared, min_jaccard)
+        pairs = _join_prefixes(members, min_shared, min_jaccard)
+        return pairs if compare_sizes else pairs.drop("jaccard")
 
     ends = ["owner1", "owner2"]
     rare, common = split_by_size(members, "element", _FEW_OWNERS)
@@ -59,11 +68,12 @@ def overlapping_sets(
         complete = _join_prefixes(materialize(crowd), min_shared, min_jaccard)
         pairs = pairs.union(complete.select(F.least(*ends), F.greatest(*ends), "shared"))
         pairs = pairs.groupBy(ends).agg(F.max("shared").alias("shared"))
+    if not compare_sizes:
+        return pairs
 
     sized = pairs = materialize(pairs)
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    for end in ends:
-        hot = crowded_keys(pairs, [end])
+    for end, hot in crowded_columns(pairs, ends).items():
         sized = join_hot_keys(sized, suffixed(sizes, [], end[-1]), [end], hot)
     ordered = oriented(sized, F.col("size1") <= F.col("size2"))
     return ordered.selectExpr(*ends, "shared", "shared / (size1 + size2 - shared) AS jaccard")
@@ -126,9 +136,9 @@ def shared_elements(pairs: DataFrame, members: DataFrame, owner: str, element: s
     """One row per pair of ``owner1`` and ``owner2`` and ``element`` that both of them have.
 
     Small sets are intersected as arrays. Only pairs with a larger set go element by element.
+    ``pairs`` and ``members`` are read more than once, so they should be stored.
     """
-    pairs = materialize(pairs)
-    hot = {end: crowded_keys(pairs, [end]) for end in ("owner1", "owner2")}
+    hot = crowded_columns(pairs, ["owner1", "owner2"])
     members = members.select(F.col(owner).alias("owner"), element)
     small, large = split_by_size(members, "owner", _SMALL_SET)
     sets = small.groupBy("owner").agg(F.collect_list(element).alias("_set"))

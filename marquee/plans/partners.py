@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.graph.network import Network
-from marquee.operators.joins import crowded_keys, join_evenly, join_hot_keys
+from marquee.operators.joins import crowded_keys, hot_keys, join_evenly, join_hot_keys
 from marquee.operators.overlap import overlapping_sets, shared_elements
 from marquee.operators.pairs import both_directions, cooccurrence, pairs_within
 from marquee.operators.ranking import top_per_group
@@ -42,8 +42,9 @@ def top_collaborators(
     network = Network.build(credits, "actor", "title")
     sized = _shared_credits(network)
     large = sized.where(F.col("count") > small_cast).drop("count")
-    teams = find_twins(large, "actor", "title").drop("weight")
+    teams = find_twins(large, "actor", "title", F.count("*").alias("titles"))
     titles = _titles_of_teams(large, teams)
+    teams = teams.select("actor", "team")
 
     met = materialize(cooccurrence(sized.where(F.col("count") <= small_cast), "title", "actor"))
     in_teams = met
@@ -103,9 +104,25 @@ def _named(network: Network, rows: DataFrame, *people: str) -> DataFrame:
 
 
 def _titles_of_teams(credits: DataFrame, teams: DataFrame) -> DataFrame:
-    """The stored ``team`` and ``title`` of the credits of each team's first member."""
+    """The stored ``team`` and ``title`` of the credits of each team's first member.
+
+    ``teams`` has each person's number of ``titles``, so the credits need no counting.
+    """
     leaders = teams.where("actor = team").select("actor", "team")
-    return materialize(join_evenly(credits, leaders, "actor").select("team", "title"))
+    hot = hot_keys(teams, ["actor"], "titles")
+    return materialize(join_hot_keys(credits, leaders, ["actor"], hot).select("team", "title"))
+
+
+def _regular_partners(titles: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each ``team`` and its ``home`` with every regular ``partner`` and its ``weight``, stored."""
+    pairs = overlapping_sets(titles, "team", "title", 2, compare_sizes=False)
+    pairs = materialize(pairs.selectExpr("owner1 AS team", "owner2 AS partner"))
+    regular = both_directions(pairs, "team", "partner")
+    # Partnership is mutual, so the two ends have the same hot keys and can trade places.
+    hot = crowded_keys(regular, ["team"])
+    weighted = join_hot_keys(regular, leaders.select("team", "weight"), ["team"], hot)
+    weighted = weighted.selectExpr("partner AS team", "team AS partner", "weight")
+    return materialize(join_hot_keys(weighted, leaders.select("team", "home"), ["team"], hot))
 
 
 def _first_names(rows: DataFrame, group: str, limit: int) -> DataFrame:
@@ -144,7 +161,7 @@ def recurring_trios(credits: DataFrame, min_titles: int = 3) -> DataFrame:
     network = Network.build(credits, "actor", "title")
     credits = _shared_credits(network, min_titles).where("count > 2")
     pairs = overlapping_sets(credits, "actor", "title", min_titles).select("owner1", "owner2")
-    meetings = shared_elements(pairs, credits, "actor", "title").select(
+    meetings = shared_elements(materialize(pairs), credits, "actor", "title").select(
         "title", F.col("owner1").alias("anchor"), F.col("owner2").alias("partner")
     )
     names = F.sort_array(F.array("anchor", "partner1", "partner2"))
@@ -178,32 +195,37 @@ def suggested_collaborators(credits: DataFrame, limit: int = 3, min_common: int
     title are no strangers, so the many pairs that a giant cast's stars unite are never formed.
     """
     ends = ["owner1", "owner2"]
-    network = Network.build(credits, "actor", "title")
+    network = Network.build(credits, "actor", "title", ordered_groups=False)
     shared = _shared_credits(network, 2)
-    teams = find_twins(shared, "actor", "title")
+    home = F.max(F.struct("count", "title"))["title"].alias("home")
+    teams = find_twins(shared, "actor", "title", F.count("*").alias("titles"), home)
     titles = _titles_of_teams(shared, teams)
-    regular = both_directions(overlapping_sets(titles, "team", "title", 2).select(*ends), *ends)
-    weights = teams.where("actor = team").select(F.col("team").alias("partner"), "weight")
-    regular = materialize(regular.toDF("team", "partner"))
-    partners = materialize(join_evenly(regular, weights, "partner"))
+    leaders = teams.where("actor = team")
+    partners = _regular_partners(titles, leaders)
 
     # To find who has enough in common, a team need not count as more than ``min_common`` people.
-    seat = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(min_common))))
-    number = (F.col("partner") * max(min_common, 1) + F.col("seat")).alias("seat")
-    seats = partners.withColumn("seat", seat).select("team", number)
-    homes = shared.groupBy("actor").agg(F.max(F.struct("count", "title"))["title"])
-    seats = materialize(join_evenly(seats, homes.toDF("team", "home"), "team"))
-    close = overlapping_sets(seats, "team", "seat", min_common, apart_in="home")
-    close = materialize(close.select(*ends))
-    met = shared_elements(close, titles, "team", "title").select(*ends)
-    common = shared_elements(close.join(met, ends, "anti"), regular, "team", "partner")
-    common = join_evenly(materialize(common), weights, "partner").groupBy(*ends)
-    common = both_directions(common.agg(F.sum("weight").alias("common_partners")), *ends)
+    max_seats = max(min_common, 1)
+    seat = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(max_seats))))
+    number = (F.col("partner") * max_seats + F.col("seat")).alias("seat")
+    seats = partners.withColumn("seat", seat).select("team", "home", number)
+    close = overlapping_sets(seats, "team", "seat", max_seats, apart_in="home")
+    close = materialize(close.select(*ends, "shared"))
+    met = shared_elements(close.select(*ends), titles, "team", "title").select(*ends)
+    strangers = materialize(close.join(met, ends, "anti"))
+
+    # The shared seats have counted all common partners but the unseated members of larger teams.
+    unseated = (F.col("weight") - max_seats).alias("unseated")
+    larger = materialize(partners.where(unseated > 0).select("team", "partner"))
+    weights = leaders.where(unseated > 0).select(F.col("team").alias("partner"), unseated)
+    rest = shared_elements(strangers.select(*ends), larger, "team", "partner")
+    rest = join_evenly(materialize(rest), weights, "partner").select(*ends, "unseated")
+    common = strangers.union(rest).groupBy(*ends).agg(F.sum("shared").alias("common_partners"))
+    common = both_directions(materialize(common), *ends)
 
     names = _first_names(teams, "team", limit).toDF("owner2", "candidate")
-    offers = join_evenly(materialize(common), names, "owner2").withColumnRenamed("owner1", "team")
+    offers = join_evenly(common, names, "owner2").withColumnRenamed("owner1", "team")
     ranked = top_per_group(offers, ["team"], [F.desc("common_partners"), "candidate"], limit)
-    suggestions = join_evenly(teams, ranked, "team")
+    suggestions = join_evenly(teams.select("actor", "team"), ranked, "team")
     suggestions = suggestions.select("actor", "rank", "candidate", "common_partners")
     return _named(network, suggestions, "candidate", "actor")
 
