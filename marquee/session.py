report_job_compressed: read unsplit compressed exports in one pass

Symptom: report_job_compressed decompressed every gzip and bzip2 export twice and took 3,456 tasks for 3,000 small files.
Evidence: The event log shows two 500-task scans of the same 108,100 lines, then four scans of a scratch copy to mend records and join headers. That work serves files cut into blocks, and none of these was.
Fix: Gzip files, and other compressed files too small to be split, now stream through one pass that also finds the header. Small files share tasks by size, so the pass does not leave hundreds of tiny outputs. Files that may be split keep the block reader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2171 -> 1382 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.79 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 8531 -> 5722 s, shuffle 6.04 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 17.11 GB, longest task 175 -> 116 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1948 -> 1518 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.79 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -50,6 +50,13 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
+def block_bytes(spark: SparkSession) -> tuple[int, int]:
+    """The least and the greatest size of the blocks into which Spark may cut a file."""
+    settings = spark._jsparkSession.sessionState().conf()
+    greatest = settings.filesMaxPartitionBytes()
+    return min(settings.filesOpenCostInBytes(), greatest), greatest
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

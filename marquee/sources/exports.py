@@ -8,6 +8,7 @@ A quote opens a field only at the field's start, and only if it is closed again.
 is text, so a stray one costs no records. Size and compression never change what a file yields.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import parse_decimal
 from marquee.operators.joins import join_summary
 from marquee.schema import CATALOGUE
-from marquee.session import listing_settings, overridden
+from marquee.session import block_bytes, listing_settings, overridden
 from marquee.sources.csv_files import read_csv, write_csv
-from marquee.sources.record_blocks import assemble_records
+from marquee.sources.record_blocks import assemble_records, assemble_unsplit_files
 from marquee.sources.scratch import scratch_folder
 
 # Plain files up to this size are cut up within one task, in a single pass.
@@ -61,23 +62,46 @@ def read_records(
     max_breaks: int = MAX_FIELD_BREAKS,
 ) -> DataFrame:
     """``file_path``, ``header`` and ``record`` for every data record under ``paths``."""
+    cores = spark.sparkContext.defaultParallelism
+    least_block, greatest_block = block_bytes(spark)
     file_path = F.col("_metadata.file_path").alias("file_path")
-    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_plain = ~name.rlike(_COMPRESSED_NAME)
+    kind = (
+        F.when(is_plain & (size <= whole_file_bytes), "whole")
+        .when(~is_plain & (name.endswith(".gz") | (size <= least_block)), "unsplit")
+        .otherwise("split")
+    )
     with overridden(spark, listing_settings(spark)):
         files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-        texts = files.where(is_small).select(file_path, F.col("content").cast("string"))
-        records = split_records(texts, max_breaks).where(F.col("record").isNotNull())
-        if files.where(~is_small).isEmpty():
-            return records
-        lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-
-    lines = lines.where(~is_small).select(
-        file_path, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
-    )
-    with overridden(spark, _STEADY_BLOCKS):
-        assembled = assemble_records(lines, max_breaks)
-    return records.unionByName(_attach_headers(assembled))
+        sizes = files.select(kind.alias("kind"), F.least(size, F.lit(greatest_block)).alias("size"))
+        sizes = sizes.coalesce(cores).groupBy("kind")
+        max_bytes = dict(sizes.agg(F.count("*") * F.max("size")).collect())
+        if max_bytes.keys() - {"whole"}:
+            all_lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+
+    def lines(of_kind: str) -> DataFrame:
+        block = F.col("_metadata.file_block_start").alias("block")
+        return all_lines.where(kind == of_kind).select(
+            file_path, block, F.col("value").alias("line")
+        )
+
+    # Spark gives a task only a few files, however small, and so makes as many tiny outputs. Here
+    # each file counts as the largest of its kind, so that large ones never pile up in one task.
+    def tasks(of_kind: str) -> int:
+        return max(cores, math.ceil(max_bytes.get(of_kind, 0) / greatest_block))
+
+    texts = files.where(kind == "whole").select(file_path, F.col("content").cast("string"))
+    records = split_records(texts, max_breaks).where(F.col("record").isNotNull())
+    records = records.coalesce(tasks("whole"))
+    if "unsplit" in max_bytes:
+        unsplit = assemble_unsplit_files(lines("unsplit").coalesce(tasks("unsplit")), max_breaks)
+        records = records.unionByName(unsplit.withColumn("header", _column_names(F.col("header"))))
+    if "split" in max_bytes:
+        with overridden(spark, _STEADY_BLOCKS):
+            assembled = assemble_records(lines("split"), max_breaks)
+        records = records.unionByName(_attach_headers(assembled))
+    return records
 
 
 def split_records(files: DataFrame, max_breaks: int = MAX_FIELD_BREAKS) -> DataFrame:
@@ -89,7 +113,7 @@ def split_records(files: DataFrame, max_breaks: int = MAX_FIELD_BREAKS) -> DataF
     field = rf"(?:{quoted})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
     record = rf"(?:\A{_BYTE_ORDER_MARK})?+({field}(?:,{field})*+)\r?(?:\n|\z)"
     found = F.array_remove(F.regexp_extract_all("content", F.lit(record)), "")
-    header = F.transform(_raw_fields(F.get("_records", 0)), _unquote)
+    header = _column_names(F.get("_records", 0))
     return (
         files.withColumn("_records", found)
         .withColumn("header", F.coalesce(header, F.array()))
@@ -148,10 +172,14 @@ def _unquote(field: Column) -> Column:
     return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
 
 
+def _column_names(header: Column) -> Column:
+    return F.transform(_raw_fields(header), _unquote)
+
+
 def _attach_headers(records: DataFrame) -> DataFrame:
     headers = records.groupBy("file_path").agg(
         F.min("place").alias("header_place"),
-        F.transform(_raw_fields(F.min_by("record", "place")), _unquote).alias("header"),
+        _column_names(F.min_by("record", "place")).alias("header"),
         F.count("*").alias("records"),
     )
     return (

@@ -3,6 +3,7 @@
 A block cannot see whether it begins inside a quoted field. A first pass, which carries no text,
 works out how each block would end in either case, and that settles how each one begins. The
 second pass then builds the records in place. Only those that straddle two blocks are shuffled.
+Files that are a single block need neither the first pass nor a shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,7 +11,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,15 +33,7 @@ def assemble_records(lines: DataFrame, max_breaks: int) -> DataFrame:
     ``lines`` is a scan with ``file_path``, ``block`` and ``line`` that is cut into the same blocks
     each time it runs. A quote that is not closed within ``max_breaks`` line breaks is plain text.
     """
-    line = F.col("line")
-    flagged = lines.select(
-        "file_path",
-        "block",
-        line.rlike(_LEAVES_A_FIELD_OPEN).alias("opens"),
-        line.rlike(_CLOSES_A_FIELD).alias("closes"),
-        F.concat(F.lit('"'), line).rlike(_LEAVES_A_FIELD_OPEN).alias("reopens"),
-        line.cast("binary"),
-    )
+    flagged = _flag_quotes(lines)
     continued, continuing = _straddled_blocks(flagged.drop("line"), max_breaks)
 
     def cut(block: Block, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -63,10 +56,45 @@ def assemble_records(lines: DataFrame, max_breaks: int) -> DataFrame:
         .drop("begun")
     )
     records = mended.union(parts.where(~is_piece).select(mended.columns))
-    record = F.regexp_replace("text", r"\r\z", "").alias("record")
+    record = _without_line_end("text").alias("record")
     return records.select("file_path", "place", record).where(F.col("record") != "")
 
 
+def assemble_unsplit_files(lines: DataFrame, max_breaks: int) -> DataFrame:
+    """Each ``file_path`` with its first non-empty record as ``header``, and each later ``record``.
+
+    ``lines`` is as for :func:`assemble_records`, but every file is one block. It is read once.
+    """
+
+    def cut(block: Block, rows: Iterator[tuple]) -> Iterator[tuple]:
+        path, start = block
+        if start:
+            raise ValueError(f"{path} was split; keep the block size that its read was planned for")
+        texts = (b"\n".join(part) for part, _ in _join_lines(rows, False, False, max_breaks))
+        records = (text for text in texts if text not in (b"", b"\r"))
+        header = next(records, None)
+        return ((header, record) for record in records)
+
+    found = _map_blocks(_flag_quotes(lines), cut, "header binary, record binary").drop("block")
+    return found.withColumns({name: _without_line_end(name) for name in ("header", "record")})
+
+
+def _flag_quotes(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    return lines.select(
+        "file_path",
+        "block",
+        line.rlike(_LEAVES_A_FIELD_OPEN).alias("opens"),
+        line.rlike(_CLOSES_A_FIELD).alias("closes"),
+        F.concat(F.lit('"'), line).rlike(_LEAVES_A_FIELD_OPEN).alias("reopens"),
+        line.cast("binary"),
+    )
+
+
+def _without_line_end(text: str) -> Column:
+    return F.regexp_replace(F.col(text).cast("string"), r"\r\z", "")
+
+
 def _straddled_blocks(flags: DataFrame, max_breaks: int) -> tuple[set[Block], set[Block]]:
     """The blocks that begin inside a quoted field, and those that end inside one.
 

@@ -16,6 +16,7 @@ from marquee.sources import exports
 from marquee.sources.csv_files import read_csv, read_written_csv, write_csv
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of
+from tests.task_log import logged_tasks
 
 AWKWARD_TEXTS = [
     'a "quoted" word', '"', '""', 'ends in "', '",', "back\\slash\\", '\\"', "#hash", "  spaces  ",
@@ -74,6 +75,39 @@ def test_any_quoting_gives_the_same_records_at_every_size(spark, tmp_path, max_b
     assert_same_rows(in_blocks, whole)
 
 
+def test_small_compressed_files_are_read_once_and_share_tasks(spark, tmp_path):
+    folder, copies, records = tmp_path / "exports", 50, 40
+    folder.mkdir()
+    for index in range(copies):
+        for extension in ("csv.gz", "csv.bz2"):
+            text = b"title,votes\n" + b"One,1\n" * records
+            (folder / f"{index}.{extension}").write_bytes(PACKERS[extension](text))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        with logged_tasks(spark, tmp_path) as log:
+            raw = exports.read_exports(spark, str(folder))
+            assert rows_of(raw.select("title", "votes")) == [("One", "1")] * (2 * copies * records)
+        assert log.scanned < 1.1 * 2 * copies * records
+        assert raw.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("max_breaks", [3, 400])
+def test_odd_files_give_the_same_records_in_one_pass_as_in_blocks(spark, tmp_path, max_breaks):
+    draw = random.Random(max_breaks)
+    fragments = [b'"', b',"', b'\n"', b'""', b",", b"\n", b"\r\n", b"\r", b"\xff", b"some text"]
+    texts = [b"", b"\n\r\n", b"title", b"\r\n\ntitle\r\nA\r\nA\r\n\r", b'\xef\xbb\xbf"a\nb",\n,']
+    texts += [b"".join(draw.choices(fragments, k=2000)) for _ in range(4)]
+    for index, text in enumerate(texts):
+        for extension, pack in PACKERS.items():
+            (tmp_path / f"{index}.{extension}").write_bytes(pack(text))
+    found = {extension: [] for extension in PACKERS}
+    records = exports.read_records(spark, [str(tmp_path)], 0, max_breaks)
+    for path, header, record in records.collect():
+        index, extension = Path(path).name.split(".", 1)
+        found[extension].append((index, repr(header), record))
+    assert len(found["csv"]) > 500
+    assert sorted(found["csv.gz"]) == sorted(found["csv.bz2"]) == sorted(found["csv"])
+
+
 def test_a_huge_field_and_stray_quotes_do_not_stop_the_read(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(samples.csv_text(["title"], [AWKWARD_TEXTS[-1:]]) + '5" disk\n"open\nlast')
