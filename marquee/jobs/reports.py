@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.concurrency import side_by_side
 from marquee.plans import reports
 from marquee.plans.listings import clean_listings, movie_figures, work_figures
+from marquee.session import observed
 from marquee.sources import files
-from marquee.sources.csv_files import read_csv, write_csv
+from marquee.sources.csv_files import read_csv, write_csv, written_columns
 from marquee.sources.exports import read_exports, unpack_exports
 from marquee.sources.scratch import ScratchTable, checkpoint, new_folder, scratch_folder
 from marquee.sources.tables import read_table
@@ -31,6 +32,11 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _stored_gems(listings: DataFrame) -> DataFrame:
+    """A sort reads its input twice, so it is given the few gems instead of all listings."""
+    return checkpoint(reports.gem_listings(listings))
+
+
 @dataclass(frozen=True)
 class Output:
     """One folder of the job, holding ``finish(stage(listings))``.
@@ -55,7 +61,7 @@ OUTPUTS = (
         reports.actor_collaborations,
         grows=True,
     ),
-    Output("task4_hidden_gems", "votes", reports.hidden_gems, grows=True),
+    Output("task4_hidden_gems", "votes", _stored_gems, reports.hidden_gems, grows=True),
     Output("task5_word_frequency", "word_frequency", reports.title_word_frequency),
     Output("task6_genre_diversity", "movie_count", movie_figures, reports.genre_rating_diversity),
     Output("task7_certification_rating", "movies_certificate_count", reports.certificate_ratings),
@@ -123,9 +129,9 @@ def write_reports(
     ``single_files`` makes one file even of the outputs that grow with the catalogue.
     """
     spark = raw.sparkSession
-    cleaned = ScratchTable(clean_listings(raw))
+    cleaned, digest = _store_with_digest(clean_listings(raw))
     log = _RunLog(spark, output_dir)
-    log.begin(resume, _digest(cleaned.rows))
+    log.begin(resume, digest)
     pending = defaultdict(list)
     for output in outputs:
         if log.written_in(output) is None:
@@ -144,12 +150,14 @@ def write_reports(
     cleaned.discard()
 
 
-def _digest(rows: DataFrame) -> str:
-    """A checksum of all rows that does not depend on their order."""
+def _store_with_digest(rows: DataFrame) -> tuple[ScratchTable, str]:
+    """Store rows, and in the same pass take a checksum that does not depend on their order."""
     # A hash skips nulls, so their places are hashed too.
     gaps = (rows[name].isNull() for name in rows.columns)
     hashes = F.xxhash64("*", *gaps).cast("decimal(38)")
-    return f"{int(rows.agg(F.sum(hashes)).first()[0] or 0) % 2**64:016x}"
+    written = Observation()
+    table = ScratchTable(observed(rows, written, F.sum(hashes).alias("checksum")))
+    return table, f"{int(written.get['checksum'] or 0) % 2**64:016x}"
 
 
 def summarize_reports(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -157,7 +165,9 @@ def summarize_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     log = _RunLog(spark, output_dir)
 
     def checked_values(output: Output) -> DataFrame:
-        return read_csv(spark, f"{output_dir}/{output.name}").select(
+        folder = f"{output_dir}/{output.name}"
+        columns = written_columns(spark, folder) if log.written_in(output) else None
+        return read_csv(spark, folder, columns).select(
             F.lit(output.name).alias("output_name"),
             F.col(output.checked).cast("bigint").alias("value"),
         )

@@ -58,14 +58,21 @@ def actor_collaborations(listings: DataFrame) -> DataFrame:
     return links.sort(F.desc("collaboration_count"), "Actor1", "Actor2")
 
 
+def gem_listings(
+    listings: DataFrame, above_rating: float = GEM_RATING, below_votes: int = GEM_VOTES
+) -> DataFrame:
+    """Movie listings with a high rating and few votes, in no order."""
+    is_gem = is_hidden_gem(F.col("rating"), F.col("votes"), above_rating, below_votes)
+    return movies_only(listings).where(is_gem)
+
+
 def hidden_gems(
     listings: DataFrame, above_rating: float = GEM_RATING, below_votes: int = GEM_VOTES
 ) -> DataFrame:
     """Movie listings with a high rating and few votes, best first."""
-    is_gem = is_hidden_gem(F.col("rating"), F.col("votes"), above_rating, below_votes)
     # The last key lets the sort share a flood of copies of one listing between its partitions.
     order = [F.desc("rating"), F.desc("votes"), "title", F.spark_partition_id()]
-    return movies_only(listings).where(is_gem).sort(*order)
+    return gem_listings(listings, above_rating, below_votes).sort(*order)
 
 
 def title_word_frequency(listings: DataFrame, limit: int = 20) -> DataFrame:

@@ -1,8 +1,12 @@
 """CSV folders whose files share one header: UTF-8, doubled quotes, quoted line breaks."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from marquee.sources import files
 
 # Spark's defaults escape quotes with a backslash and trim values, which damages text.
 _DIALECT = {
@@ -36,6 +40,20 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.csv(path, schema=schema, multiLine=True, lineSep="\n", **_DIALECT)
 
 
+def written_columns(spark: SparkSession, path: str) -> StructType | None:
+    """The columns that :func:`write_csv` wrote to a folder, as text, without running a job.
+
+    ``None`` if the folder has no plain file to take them from.
+    """
+    names = (name for name in files.child_names(spark, path) if name.startswith("part-"))
+    name = next((name for name in names if name.endswith(".csv")), None)
+    if name is None:
+        return None
+    with files.text_lines(spark, f"{path}/{name}") as lines:
+        header = next(csv.reader(lines), None)
+    return StructType([StructField(column, StringType()) for column in header]) if header else None
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a folder with CSV. The files, taken by name, hold the rows in their order.
 

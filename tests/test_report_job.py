@@ -4,15 +4,20 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from marquee.cli import main
 from marquee.jobs.reports import OUTPUTS, summarize_reports, write_reports
 from marquee.jobs.reports_sql import output_totals
+from marquee.plans.listings import clean_listings
 from marquee.schema import CATALOGUE
 from marquee.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.faults import stopping_at
-from tests.samples import csv_text, frame, read_parquet
+from tests.samples import csv_text, frame, listing, read_parquet
+from tests.task_log import logged_tasks
 
 
 def records(folder, task):
@@ -96,3 +101,44 @@ def test_a_resumed_run_on_changed_input_starts_afresh(spark, odd_dir, tmp_path):
     write_reports(catalogue, str(tmp_path), resume=True)
     summary = summarize_reports(spark, str(tmp_path)).drop("written_in_run")
     assert_matches_sql(summary, output_totals("catalogue"), odd_dir)
+
+
+def test_the_checksum_and_the_sort_of_gems_need_no_scan_of_their_own(spark, small_dir, tmp_path):
+    catalogue = read_table(spark, small_dir, "catalogue")
+    with logged_tasks(spark, tmp_path) as log:
+        write_reports(catalogue, str(tmp_path / "out"), outputs=OUTPUTS[3:4])
+    assert records(tmp_path / "out", 4)
+    assert log.scanned <= 2 * catalogue.count()
+
+
+def test_the_summary_runs_no_job_to_find_the_columns(spark, written, tmp_path):
+    with logged_tasks(spark, tmp_path) as log:
+        summary = summarize_reports(spark, str(written))
+    assert log.scanned == 0
+    counts = {row.output_name: row.row_count for row in summary.collect()}
+    assert counts == {out.name: len(records(written, task)) for task, out in enumerate(OUTPUTS, 1)}
+
+
+@pytest.mark.parametrize("titles", [[], [None, "", "Twice", "Twice"]])
+def test_the_checksum_covers_null_empty_and_repeated_rows(spark, tmp_path, titles):
+    raw = frame(spark, [listing(title) for title in titles])
+    write_reports(raw, str(tmp_path), outputs=[])
+    write_reports(raw.repartition(3), str(tmp_path), resume=True, outputs=[])
+    rows = clean_listings(raw)
+    hashes = rows.select(F.xxhash64("*", *map(F.isnull, rows.columns))).collect()
+    digest = f"{sum(value for (value,) in hashes) % 2**64:016x}"
+    markers = {path.name for path in tmp_path.glob("_runs/[0-9]*")}
+    assert markers == {f"1.fresh.{digest}", f"2.resumed.{digest}"}
+
+
+def test_a_filter_that_leaves_no_listings_is_an_empty_catalogue(spark, small_dir, tmp_path):
+    catalogue = read_table(spark, small_dir, "catalogue")
+    for nothing in (catalogue.where("false"), catalogue.where("rating > 99").distinct()):
+        write_reports(nothing, str(tmp_path), resume=True, outputs=OUTPUTS[:1])
+    assert (tmp_path / "_runs" / f"2.resumed.{0:016x}").exists() and not records(tmp_path, 1)
+
+
+def test_models_still_work_in_a_session_that_wrote_reports(spark, written):
+    points = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(9))
+    model = LinearRegression(labelCol="id").fit(points)
+    assert len(model.transform(points).collect()) == 9
